@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from chainfold.functions.columns import seq
 from chainfold.operators.decode import decode_params, malformed, with_words
-from chainfold.operators.logs import LOG_COLUMNS, canonical_logs, flag_canonical, lower_hex
+from chainfold.operators.logs import LOG_COLUMNS, canonical_logs, flag_canonical, lower_hex, mark_canonical
 from chainfold.sources.catalogue import Catalogue
 from chainfold.sources.feed import Feed
 
@@ -66,7 +66,10 @@ def filter_contract_logs(canonical: DataFrame, fixed: DataFrame) -> DataFrame:
 
 
 def _factory_creations(flagged: DataFrame, cat: Catalogue, spark: SparkSession) -> DataFrame:
-    """Accepted factory creation logs, decoded, joined to their template."""
+    """Accepted factory creation logs, decoded, joined to their template.
+
+    `flagged` may be the whole feed or only the factories' rows (see `factory_rows`).
+    """
     templates = cat.templates_frame(spark).select(
         "chain_id",
         F.col("alias").alias("child_alias"),
@@ -112,6 +115,18 @@ def discover_vaults(flagged: DataFrame, cat: Catalogue, spark: SparkSession) ->
     )
 
 
+def factory_rows(logs: DataFrame, blocks: DataFrame, cat: Catalogue, spark: SparkSession) -> DataFrame:
+    """Feed rows of factory contracts only, lower-cased and flagged canonical.
+
+    The manifest is broadcast, so the feed is narrowed before the header join and
+    vault discovery costs a scan, not a shuffle of the whole feed.
+    """
+    factories = {t[3] for t in cat.templates}
+    fixed = cat.fixed_frame(spark).where(F.col("alias").isin(*factories)).select("chain_id", "address")
+    narrowed = lower_hex(logs).join(F.broadcast(fixed), ["chain_id", "address"], "left_semi")
+    return mark_canonical(narrowed, blocks)
+
+
 def watch_list(registry: DataFrame, cat: Catalogue, spark: SparkSession) -> DataFrame:
     """Every watched (chain_id, address): fixed contracts and registered vaults, with start block."""
     fixed = cat.fixed_frame(spark).select(
@@ -126,8 +141,14 @@ def watch_list(registry: DataFrame, cat: Catalogue, spark: SparkSession) -> Data
 
 
 def classify(flagged: DataFrame, watch: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Rows of watched addresses with their layout and the first rejection reason (NULL = accepted)."""
-    rows = flagged.join(watch, ["chain_id", "address"])
+    """Rows of watched addresses with their layout and the first rejection reason (NULL = accepted).
+
+    `flagged` carries `canonical` (see `mark_canonical`).
+    """
+    return _classify_joined(flagged.join(watch, ["chain_id", "address"]), layouts)
+
+
+def _classify_joined(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     rows = attach_layout(rows, layouts, child_events=True)
     rows = with_words(rows)
     reason = (
@@ -163,21 +184,30 @@ class IndexRun:
     def of(cls, spark: SparkSession, feed: Feed) -> "IndexRun":
         return cls(feed, Catalogue.load(feed.contracts, feed.signatures), spark)
 
+    def raw(self) -> DataFrame:
+        """Feed rows with their original values kept as `raw_*` columns, hex lower-cased."""
+        return lower_hex(
+            self.feed.logs.select(*[F.col(c).alias(f"raw_{c}") for c in RAW_COLUMNS], *RAW_COLUMNS)
+        )
+
     def flagged(self) -> DataFrame:
-        raw = self.feed.logs.select(*[F.col(c).alias(f"raw_{c}") for c in RAW_COLUMNS], *RAW_COLUMNS)
-        return flag_canonical(raw, self.feed.blocks)
+        return mark_canonical(self.raw(), self.feed.blocks)
 
     def canonical(self) -> DataFrame:
         return canonical_logs(self.feed.logs, self.feed.blocks)
 
     def registry(self, flagged: DataFrame | None = None) -> DataFrame:
-        flagged = flagged if flagged is not None else flag_canonical(self.feed.logs, self.feed.blocks)
+        if flagged is None:
+            flagged = factory_rows(self.feed.logs, self.feed.blocks, self.catalogue, self.spark)
         return discover_vaults(flagged, self.catalogue, self.spark)
 
-    def classified(self) -> DataFrame:
-        flagged = self.flagged()
-        watch = watch_list(self.registry(flagged), self.catalogue, self.spark)
-        return classify(flagged, watch, self.catalogue.layouts_frame(self.spark))
+    def classified(self, registry: DataFrame | None = None) -> DataFrame:
+        """Watched rows classified; the watch join runs before the header join."""
+        registry = registry if registry is not None else self.registry()
+        watch = watch_list(registry, self.catalogue, self.spark)
+        watched = self.raw().join(watch, ["chain_id", "address"])
+        flagged = mark_canonical(watched, self.feed.blocks)
+        return _classify_joined(flagged, self.catalogue.layouts_frame(self.spark))
 
     def quarantine(self, classified: DataFrame | None = None) -> DataFrame:
         classified = classified if classified is not None else self.classified()
@@ -201,6 +231,6 @@ def route_vault_logs(canonical: DataFrame, registry: DataFrame, layouts: DataFra
 
 
 __all__ = [
-    "IndexRun", "LOG_COLUMNS", "REASONS", "accepted_events", "attach_layout", "classify",
+    "IndexRun", "LOG_COLUMNS", "REASONS", "factory_rows", "flag_canonical", "accepted_events", "attach_layout", "classify",
     "discover_vaults", "filter_contract_logs", "lower_hex", "route_vault_logs", "watch_list",
 ]

@@ -51,10 +51,14 @@ def flag_canonical(logs: DataFrame, blocks: DataFrame) -> DataFrame:
     Row count and multiplicity are unchanged, so rejected rows can be reported one
     for one.
     """
+    return mark_canonical(lower_hex(logs), blocks)
+
+
+def mark_canonical(lowered: DataFrame, blocks: DataFrame) -> DataFrame:
+    """`flag_canonical` for rows whose hex is already lower-cased."""
     headers = canonical_headers(blocks).select(
         "chain_id", "block_number", F.col("block_hash").alias("_hdr_hash"), "block_timestamp"
     )
-    lowered = lower_hex(logs)
     joined = lowered.join(headers, ["chain_id", "block_number"], "left")
     canonical = (F.col("_hdr_hash") == F.col("block_hash")) & ~F.coalesce(F.col("removed"), F.lit(False))
     return joined.withColumn("canonical", F.coalesce(canonical, F.lit(False))).withColumn(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from chainfold.operators.index import IndexRun, classify, watch_list
+from chainfold.operators.index import IndexRun
 from chainfold.operators.logs import canonical_headers, flag_canonical
 from chainfold.sources.catalogue import Catalogue
 from chainfold.sources.feed import Feed
@@ -66,11 +66,9 @@ def ingest_event_tables(spark: SparkSession, feed: Feed, out: str) -> DataFrame:
     quarantine and the event store. Overwrite semantics make reruns idempotent.
     """
     run = IndexRun.of(spark, feed)
-    flagged = run.flagged()
-    run.registry(flag_canonical(feed.logs, feed.blocks)).write.mode("overwrite").parquet(f"{out}/registry")
+    run.registry().write.mode("overwrite").parquet(f"{out}/registry")
     registry = spark.read.parquet(f"{out}/registry")
-    classified = classify(flagged, watch_list(registry, run.catalogue, spark), run.catalogue.layouts_frame(spark))
-    classified = classified.checkpoint(eager=True)
+    classified = run.classified(registry).checkpoint(eager=True)
     run.quarantine(classified).write.mode("overwrite").partitionBy("chain_id").parquet(f"{out}/quarantine")
     write_events(run.events(classified), f"{out}/events")
     tables = EventTables.read(spark, f"{out}/events", run.catalogue)
@@ -182,8 +180,7 @@ def backfill_by_block_windows(
         )
         sub = feed.with_logs(part)
         run = IndexRun(sub, cat, spark)
-        flagged = run.flagged()
-        found = run.registry(flag_canonical(part, feed.blocks))
+        found = run.registry()
         known = _read_or_none(spark, registry_path, None)
         if known is not None:
             found = known.unionByName(found).groupBy("chain_id", "vault", "alias", "abi_name", "child_events").agg(
@@ -193,7 +190,7 @@ def backfill_by_block_windows(
         staged = f"{out}/registry_next"
         found.write.mode("overwrite").parquet(staged)
         registry = spark.read.parquet(staged)
-        events = run.events(classify(flagged, watch_list(registry, cat, spark), cat.layouts_frame(spark)))
+        events = run.events(run.classified(registry))
         events = events.withColumn("window_id", F.floor(
             (F.col("block_number") - F.lit(b[chain][0])) / window).cast("bigint"))
         (events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
