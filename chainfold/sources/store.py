@@ -13,6 +13,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,13 +96,22 @@ class EventTables:
 
 
 def write_events(events: DataFrame, path: str) -> None:
-    """Write decoded events partitioned by table and chain, position-sorted within files."""
+    """Write decoded events partitioned by table and chain, position-sorted within files.
+
+    With no events at all, a partitioned write leaves no file to carry the schema,
+    so an empty unpartitioned file is written instead; readers see the same columns.
+    """
     (
         events.sortWithinPartitions("table_name", "chain_id", "block_number", "log_index")
         .write.mode("overwrite")
         .partitionBy("table_name", "chain_id")
         .parquet(path)
     )
+    spark = events.sparkSession
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:
+        spark.createDataFrame([], events.schema).coalesce(1).write.mode("overwrite").parquet(path)
 
 
 def fingerprint(root: str, names) -> tuple:
