@@ -110,6 +110,11 @@ def backfill_by_block_windows(spark, root, window: int = 4000):
     return J.backfill_by_block_windows(spark, Feed.from_dir(spark, root), new_run_dir(spark, "backfill"), window)
 
 
+def incremental_ingest_merge(spark, root, cutoff_micros: int | None = None):
+    """Two deliveries split at the median fetch time (or `cutoff_micros`), merged by log identity."""
+    return J.incremental_ingest_merge(spark, Feed.from_dir(spark, root), new_run_dir(spark, "merge"), cutoff_micros)
+
+
 def index_status(spark, root):
     feed = Feed.from_dir(spark, root)
     return J.index_status(feed.blocks, feed.heads)

@@ -292,3 +292,30 @@ def log_quality_report(
         z("mixed_case_rows").alias("mixed_case_rows"), z("late_logs").alias("late_logs"),
         z("quarantined_rows").alias("quarantined_rows"), z("accepted_logs").alias("accepted_logs"),
     )
+
+
+# ---------------------------------------------------------------------------- incremental merge
+def median_fetch_time(logs: DataFrame):
+    """Median fetch time of the feed (a sketch; any cutoff yields the same merged tables)."""
+    row = logs.agg(F.percentile_approx(F.unix_micros("fetched_at"), 0.5, 100_000).alias("m")).first()
+    return None if row is None or row.m is None else row.m
+
+
+def incremental_ingest_merge(spark: SparkSession, feed: Feed, out: str, cutoff_micros: int | None = None) -> DataFrame:
+    """Ingest the feed in two deliveries split at a fetch time, merging the second into the first.
+
+    The second delivery is merged by log identity (chain, block hash, log index):
+    new events are inserted, repeats change nothing, vaults first created in it
+    join the registry, and their earlier logs from the first delivery are routed
+    and written then. Rejected rows are appended to the quarantine.
+    """
+    from chainfold.streaming.indexer import StreamIndexer
+
+    cutoff = cutoff_micros if cutoff_micros is not None else median_fetch_time(feed.logs)
+    fetched = F.unix_micros("fetched_at")
+    first = feed.logs.where(fetched < F.lit(cutoff)) if cutoff is not None else feed.logs.limit(0)
+    second = feed.logs.where(fetched >= F.lit(cutoff)) if cutoff is not None else feed.logs
+    indexer = StreamIndexer(spark, feed, out)
+    indexer.process(first, 0)
+    indexer.process(second, 1)
+    return table_summary(spark, indexer.events(), indexer.catalogue)
