@@ -214,11 +214,26 @@ def _read_or_none(spark: SparkSession, path: str, empty_schema: str | None):
 
 
 # ---------------------------------------------------------------------------- feed reports
+# Address-hash slices per selector for distinct counting; slices are disjoint, so their counts add up.
+DISTINCT_SLICES = 64
+
+
 def topic_coverage(canonical: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Observed selectors per chain with log and address counts, flagged when undeclared."""
+    """Observed selectors per chain with log and address counts, flagged when undeclared.
+
+    One selector (a token's Transfer) can carry a third of the feed, so distinct
+    addresses are counted per (selector, address-hash slice) and the slice counts
+    summed: exact, and no selector's addresses meet in a single task.
+    """
     declared = F.broadcast(signatures.select(F.lower("topic0").alias("topic0")).distinct().withColumn("declared", F.lit(True)))
-    seen = canonical.groupBy("chain_id", F.get(F.col("topics"), 0).alias("topic0")).agg(
-        F.count(F.lit(1)).alias("log_count"), F.countDistinct("address").alias("address_count")
+    per_address = canonical.groupBy(
+        "chain_id", F.get(F.col("topics"), 0).alias("topic0"), "address"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    seen = (
+        per_address.groupBy("chain_id", "topic0", F.pmod(F.xxhash64("address"), F.lit(DISTINCT_SLICES)).alias("_slice"))
+        .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("a"))
+        .groupBy("chain_id", "topic0")
+        .agg(F.sum("n").cast("bigint").alias("log_count"), F.sum("a").cast("bigint").alias("address_count"))
     )
     return seen.join(declared, "topic0", "left").select(
         "chain_id", "topic0", "log_count", "address_count", F.coalesce("declared", F.lit(False)).alias("declared")

@@ -117,7 +117,8 @@ def next_in_order(df: DataFrame, keys: list[str], value: str, bucket_blocks: int
     b = df.withColumn("_bucket", F.floor(F.col("block_number") / bucket_blocks))
     w = Window.partitionBy(*keys, "_bucket").orderBy("_seq")
     local = b.withColumn("_next", F.lead(value).over(w))
-    firsts = b.groupBy(*keys, "_bucket").agg(F.min_by(value, "_seq").alias("_first"))
+    # derived from `local` so the rows are shuffled once for both
+    firsts = local.groupBy(*keys, "_bucket").agg(F.min_by(value, "_seq").alias("_first"))
     wb = Window.partitionBy(*keys).orderBy("_bucket")
     following = firsts.withColumn("_after", F.lead("_first").over(wb)).drop("_first")
     j = local.join(following, [*keys, "_bucket"])

@@ -330,9 +330,12 @@ def running_balances(moves: DataFrame, bucket_blocks: int = BUCKET_BLOCKS) -> Da
         .withColumn("_e", F.sum("d_exposure").over(w_in))
         .withColumn("_en", F.count("d_exposure").over(w_in))
     )
-    totals = m.groupBy(*keys, "_bucket").agg(
-        F.sum("d_liquid").alias("_bl"), F.count("d_liquid").alias("_bln"),
-        F.sum("d_exposure").alias("_be"), F.count("d_exposure").alias("_ben"),
+    # A bucket's total is its last running value; reading it from `local` reuses the
+    # window's partitioning, so the movements are scanned and shuffled once.
+    last = F.max_by(F.struct("_l", "_ln", "_e", "_en"), "_seq")
+    totals = local.groupBy(*keys, "_bucket").agg(last.alias("t")).select(
+        *keys, "_bucket", F.col("t._l").alias("_bl"), F.col("t._ln").alias("_bln"),
+        F.col("t._e").alias("_be"), F.col("t._en").alias("_ben"),
     )
     w_prev = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(

@@ -1,8 +1,8 @@
 """The event store: decoded events written once, read by every view and report.
 
 Events are stored in long form (one row per event with a `params` map),
-partitioned by table name and chain, sorted by chain position inside each file
-so block filters prune row groups. ``EventTables`` serves the typed
+partitioned by table name, sorted by chain and position inside each file so
+block filters prune row groups. ``EventTables`` serves the typed
 `alias__event` tables from it: envelope columns plus each parameter under its
 ABI name, with exact text and a decimal(38,0) companion for uint256.
 """
@@ -96,7 +96,11 @@ class EventTables:
 
 
 def write_events(events: DataFrame, path: str) -> None:
-    """Write decoded events partitioned by table and chain, position-sorted within files.
+    """Write decoded events partitioned by table, sorted by chain and position within files.
+
+    Chain stays an ordinary (sorted) column: every view reads all chains, and a
+    chain partition column would only invite dynamic pruning subqueries into each
+    join with a per-chain side, multiplying scans for no pruning.
 
     With no events at all, a partitioned write leaves no file to carry the schema,
     so an empty unpartitioned file is written instead; readers see the same columns.
@@ -104,7 +108,7 @@ def write_events(events: DataFrame, path: str) -> None:
     (
         events.sortWithinPartitions("table_name", "chain_id", "block_number", "log_index")
         .write.mode("overwrite")
-        .partitionBy("table_name", "chain_id")
+        .partitionBy("table_name")
         .parquet(path)
     )
     spark = events.sparkSession
