@@ -259,3 +259,80 @@ class Model:
                 "fee_bps": int(e["params"]["feeBps"]), "block_number": e["block_number"], "log_index": e["log_index"],
             }
         return out
+
+
+def _first(rows):
+    return min(rows, key=lambda e: (e["block_number"], e["log_index"])) if rows else None
+
+
+def settlements(model: Model) -> dict:
+    outcomes = {"lp_reimbursed": ("LP_REIMBURSED", "vault", "vault"),
+                "recipient_paid_by_fallback": ("RECIPIENT_FALLBACK", "recipient", None),
+                "held_for_vault": ("HELD_FOR_VAULT", "vault", "vault")}
+    proofs = defaultdict(list)
+    for e in model.events:
+        if e["table_name"].endswith("__settled_with_proof") and e["table_name"].startswith("settlement_receiver"):
+            proofs[(e["chain_id"], e["params"]["intentId"])].append(e)
+    out = {}
+    for e in model.events:
+        alias, _, ev = e["table_name"].partition("__")
+        if not alias.startswith("settlement_receiver") or ev not in outcomes:
+            continue
+        outcome, cp, held = outcomes[ev]
+        p = e["params"]
+        pr = proofs.get((e["chain_id"], p["intentId"]), [])
+        out[(e["chain_id"], f"{e['transaction_hash']}-{e['log_index']}")] = {
+            "intent_id": p["intentId"], "outcome": outcome, "counterparty": p[cp],
+            "held_for_vault": p[held] if held else None, "amount": num(p["amount"]), "via_proof": bool(pr),
+            "cctp_nonce": _first(pr)["params"]["cctpNonce"] if pr else None, "receiver": e["address"],
+            "timestamp": e["block_timestamp"],
+        }
+    return out
+
+
+def intents(model: Model) -> dict:
+    fills = defaultdict(list)
+    for e in model.table("liquidity_vault__fast_filled"):
+        fills[(e["chain_id"], e["params"]["intentId"])].append(e)
+    setts = defaultdict(list)
+    for e in model.events:
+        alias, _, ev = e["table_name"].partition("__")
+        if alias.startswith("settlement_receiver") and ev in ("lp_reimbursed", "recipient_paid_by_fallback", "held_for_vault"):
+            setts[(e["chain_id"], e["params"]["intentId"])].append(e)
+    out = {}
+    for e in model.table("intent_router__intent_created"):
+        k = (e["chain_id"], e["params"]["intentId"])
+        f, s = _first(fills.get(k, [])), _first(setts.get(k, []))
+        out[k] = {
+            "fill": f"{f['transaction_hash']}-{f['log_index']}" if f else None,
+            "fill_vault": f["address"] if f else None,
+            "settlement": f"{s['transaction_hash']}-{s['log_index']}" if s else None,
+            "fast_status": "FAST_FILLED" if f else "PENDING", "canonical_status": "SETTLED" if s else "PENDING",
+            "amount": num(e["params"]["amount"]), "nonce": e["params"]["nonce"],
+            "deadline": Decimal(e["params"]["deadline"]),
+        }
+    return out
+
+
+def utilisation(liquid: Decimal, exposure: Decimal) -> tuple[int, str]:
+    """(utilisation_bps, tier) by exact fractions."""
+    from fractions import Fraction
+
+    capital = liquid + exposure
+    if capital <= 0:
+        return 0, "BASE"
+    r = Fraction(int(exposure) * 10000, int(capital))
+    return round(r), r
+
+
+def vault_fee(policy: list[int], r) -> int:
+    base, mid, high, crit, mid_t, high_t, crit_t = policy
+    if isinstance(r, str):
+        return base
+    if r >= crit_t:
+        return crit
+    if r >= high_t:
+        return high
+    if r >= mid_t:
+        return mid
+    return base

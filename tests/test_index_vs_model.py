@@ -78,3 +78,41 @@ def test_pending_plus_filled_is_all_intents(both):
     counts = {r.chain_id: r["count"] for r in intents.groupBy("chain_id").count().collect()}
     for chain, n in state.items():
         assert counts.get(chain, 0) == n
+
+
+def test_settlements_match(both):
+    from .model import settlements
+
+    spark, root, model = both
+    got = {(r.chain_id, r.id): r.asDict() for r in jobs.settlements(spark, root).collect()}
+    want = settlements(model)
+    assert got.keys() == want.keys()
+    for k, w in want.items():
+        for col, v in w.items():
+            assert got[k][col] == v, (k, col)
+
+
+def test_intents_match(both):
+    from .model import intents
+
+    spark, root, model = both
+    got = {(r.chain_id, r.id): r.asDict() for r in jobs.intents(spark, root).collect()}
+    want = intents(model)
+    assert got.keys() == want.keys()
+    for k, w in want.items():
+        for col, v in w.items():
+            assert got[k][col] == v, (k, col)
+
+
+def test_vault_fee_ladder_matches(both):
+    from .model import utilisation, vault_fee
+
+    spark, root, model = both
+    flows = model.vault_flows()
+    for r in jobs.vaults(spark, root).collect():
+        f = flows[(r.chain_id, r.id)]
+        util, ratio = utilisation(f["liquid_balance"], f["outstanding_exposure"])
+        policy = [r.policy_baseFeeBps, r.policy_midFeeBps, r.policy_highFeeBps, r.policy_criticalFeeBps,
+                  r.policy_midThresholdBps, r.policy_highThresholdBps, r.policy_criticalThresholdBps]
+        assert r.utilisation_bps == util
+        assert r.current_fee_bps == vault_fee(policy, ratio)
