@@ -299,7 +299,10 @@ def log_quality_report(
     q = quarantine.groupBy("chain_id").agg(F.count(F.lit(1)).alias("quarantined_rows"))
     acc = events.groupBy("chain_id").agg(F.count(F.lit(1)).alias("accepted_logs"))
     j = reduce(lambda a, b: a.join(b, "chain_id", "left"), [raw, distinct_rows, orphans, canon, q, acc])
-    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+
+    def z(c: str) -> F.Column:
+        return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+
     return j.select(
         "chain_id", z("input_rows").alias("input_rows"),
         (z("input_rows") - z("_distinct")).alias("exact_repeats"),

@@ -74,7 +74,10 @@ def cumulative_protocol_daily(t: EventTables, fills_df: DataFrame, settlements_d
         sum0(F.col("clr")).alias("clr"),
     )
     w = Window.partitionBy("chain_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    run = lambda c: F.sum(c).over(w)
+
+    def run(c: str) -> Column:
+        return F.sum(c).over(w)
+
     return per_day.select(
         "chain_id", "day", "active",
         run("intents").cast("bigint").alias("intents_to_date"),
@@ -270,7 +273,10 @@ def router_settings(t: EventTables, chains: DataFrame) -> DataFrame:
     limits = t.table(f"{ROUTER}__limits_configured").select(
         *base, F.struct(F.col("maxIntentAmount_dec").alias("a"), F.col("maxInFlightValue_dec").alias("f")).alias("lim")
     )
-    latest = lambda c: F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("_seq"))).alias(c)
+
+    def latest(c: str) -> Column:
+        return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("_seq"))).alias(c)
+
     flags = union_all([paused, trade, limits]).groupBy("chain_id").agg(
         latest("paused_t"), latest("trade_t"), latest("lim")
     )

@@ -260,7 +260,10 @@ def vault_flows(t: EventTables, policy: DataFrame | None = None) -> DataFrame:
     joined = policy.select("chain_id", "vault", "created_at_block", "created_at_timestamp").join(
         agg, ["chain_id", "vault"], "left"
     )
-    z = lambda c: F.coalesce(F.col(c), F.lit(0).cast(NUM_TYPE))
+
+    def z(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(0).cast(NUM_TYPE))
+
     return joined.select(
         "chain_id",
         "vault",
@@ -471,10 +474,7 @@ def protocol_state(
     fa = t.table(f"{VAULT}__fees_accrued").select(
         *c, (F.col("toProtocol_dec") + F.col("toLps_dec")).alias("fee_total")
     )
-    # Rows that move updated_at: all but fills rows and fallbacks.
-    stamped = F.col("intent").isNotNull() | F.col("out").isNotNull() | F.col("fill_ts").isNotNull() \
-        | F.col("settle_row").isNotNull() | F.col("vault").isNotNull() | F.col("clr").isNotNull() \
-        | F.col("fee_total").isNotNull() | F.col("_stamp").isNotNull()
+    # `_stamp` marks the rows that move updated_at: all but fills rows and fallbacks.
     parts = [
         ic.withColumn("_stamp", F.lit(1)), ff.withColumn("_stamp", F.lit(1)), fl, st.withColumn("_stamp", F.lit(1)),
         fb, vc.withColumn("_stamp", F.lit(1)), rr.withColumn("_stamp", F.lit(1)), fa.withColumn("_stamp", F.lit(1)),
@@ -492,7 +492,6 @@ def protocol_state(
         F.max(F.when(F.col("_stamp").isNotNull(), F.col("block_number"))).alias("updated_at_block"),
         F.max(F.when(F.col("_stamp").isNotNull(), F.col("block_timestamp"))).alias("updated_at_timestamp"),
     )
-    del stamped
     j = t.chains(spark).join(agg, "chain_id", "left")
     zero = F.lit(0).cast(NUM_TYPE)
     pending = F.coalesce(F.col("pending_settlement_value"), zero)

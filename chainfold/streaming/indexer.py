@@ -315,7 +315,10 @@ def _merge_vault_partials(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def _flows_from_partials(created: DataFrame, partials: DataFrame) -> DataFrame:
     j = created.join(partials, ["chain_id", "vault"], "left")
-    z = lambda c: F.coalesce(F.col(c), F.lit(0).cast(NUM_TYPE))
+
+    def z(c: str) -> F.Column:
+        return F.coalesce(F.col(c), F.lit(0).cast(NUM_TYPE))
+
     return j.select(
         "chain_id", "vault",
         (z("dep") - z("wd") - z("adv") + z("recv")).cast(NUM_TYPE).alias("liquid_balance"),
@@ -374,7 +377,10 @@ def _protocol_from_partials(chains: DataFrame, p: DataFrame, protocol_id: str) -
     j = chains.join(p, "chain_id", "left")
     zero = F.lit(0).cast(NUM_TYPE)
     pending = (F.coalesce("out_sum", zero) - F.coalesce("clr_sum", zero)).cast(NUM_TYPE)
-    n = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+
+    def n(c: str) -> F.Column:
+        return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+
     return j.select(
         "chain_id", F.lit(protocol_id).alias("id"), n("intents").alias("intents_created"),
         n("trades").alias("trade_intents_created"), n("fills").alias("intents_filled"),

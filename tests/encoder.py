@@ -56,10 +56,8 @@ class FeedBuilder:
 
     def __init__(self, spark: SparkSession, config_root: str):
         self.spark = spark
-        self.sigs = {
-            (r.abi_name, r.event_name): r.asDict()
-            for r in spark.read.parquet(f"{config_root}/event_signatures.parquet").collect()
-        }
+        self.signatures_df = spark.read.parquet(f"{config_root}/event_signatures.parquet")
+        self.sigs = {(r.abi_name, r.event_name): r.asDict() for r in self.signatures_df.collect()}
         self.contracts_df = spark.read.parquet(f"{config_root}/watched_contracts.parquet")
         self.fixed = {
             (r.chain_id, r.alias): r.address for r in self.contracts_df.collect() if r.address is not None
@@ -97,18 +95,4 @@ class FeedBuilder:
         logs = s.createDataFrame(self.logs, self.logs_schema)
         blocks = s.createDataFrame(list(self.blocks.values()), self.blocks_schema)
         heads_df = s.createDataFrame(heads or [], self.heads_schema)
-        sigs = s.read.parquet  # noqa: F841
-        return Feed(logs, blocks, heads_df, self.contracts_df, self._sig_df())
-
-    def _sig_df(self) -> DataFrame:
-        rows = list(self.sigs.values())
-        return self.spark.createDataFrame(rows, self.spark.createDataFrame(rows[:1]).schema) if False else \
-            self.spark.createDataFrame([tuple(r[c] for c in self._sig_cols()) for r in rows], self._sig_schema())
-
-    def _sig_cols(self):
-        return ["event_key", "abi_name", "event_name", "signature", "topic0", "param_names", "param_types",
-                "param_indexed"]
-
-    def _sig_schema(self):
-        return ("event_key string, abi_name string, event_name string, signature string, topic0 string, "
-                "param_names array<string>, param_types array<string>, param_indexed array<boolean>")
+        return Feed(logs, blocks, heads_df, self.contracts_df, self.signatures_df)
