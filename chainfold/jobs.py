@@ -412,6 +412,17 @@ def fee_tier_durations(spark, root):
     return R.fee_tier_durations(V.snapshots(ix.tables), ix.feed.blocks)
 
 
+def fee_tier_transitions(spark, root):
+    """Every movement at which a vault's fee tier changed."""
+    return R.fee_tier_transitions(V.snapshots(_ix(spark, root).tables))
+
+
+def vault_fees_daily(spark, root):
+    """Daily fills, volume and fees per vault."""
+    t = _ix(spark, root).tables
+    return R.vault_fees_daily(t, V.vault_policy(t))
+
+
 def vault_ledger(spark, root):
     t = _ix(spark, root).tables
     return R.vault_ledger(t, V.vault_policy(t))

@@ -321,3 +321,44 @@ def intent_timeline(events: DataFrame, intent: str) -> DataFrame:
         F.row_number().over(w).cast("bigint").alias("position"), "chain_id", "block_number", "log_index",
         F.col("block_timestamp").alias("timestamp"), "table_name", "address", "transaction_hash",
     )
+
+
+def fee_tier_transitions(snaps: DataFrame, bucket_blocks: int = 10_000) -> DataFrame:
+    """Movements at which a vault's fee tier changed, with the tiers before and after.
+
+    Uses the bucketed next-row lookup, so a hot vault's history is not sorted in one task.
+    """
+    state = F.struct(
+        F.col("tier").alias("tier"), F.col("block_number").alias("block_number"),
+        F.col("log_index").alias("log_index"), F.col("block_timestamp").alias("timestamp"),
+        F.col("utilisation_bps").alias("utilisation_bps"), F.col("fee_bps").alias("fee_bps"),
+    )
+    nxt = next_in_order(snaps.withColumn("_state", state), ["chain_id", "vault"], "_state", bucket_blocks, "_following")
+    return nxt.where(F.col("_following").isNotNull() & (F.col("_following.tier") != F.col("tier"))).select(
+        "chain_id", "vault",
+        F.col("_following.block_number").alias("block_number"), F.col("_following.log_index").alias("log_index"),
+        F.col("_following.timestamp").alias("timestamp"),
+        F.col("tier").alias("from_tier"), F.col("_following.tier").alias("to_tier"),
+        F.col("fee_bps").alias("from_fee_bps"), F.col("_following.fee_bps").alias("to_fee_bps"),
+        F.col("_following.utilisation_bps").alias("utilisation_bps"),
+    )
+
+
+def vault_fees_daily(t: EventTables, policy: DataFrame) -> DataFrame:
+    """Per vault and UTC day: fills, fill volume and fees accrued to the protocol and to LPs."""
+    base = ["chain_id", F.col("address").alias("vault"), utc_day(F.col("block_timestamp")).alias("day")]
+    fills = t.table(f"{VAULT}__fast_filled").select(*base, F.lit(1).alias("fill"), F.col("outputAmount_dec").alias("vol"))
+    fees = t.table(f"{VAULT}__fees_accrued").select(
+        *base, F.col("toProtocol_dec").alias("prot"), F.col("toLps_dec").alias("lps"), F.lit(1).alias("accrual")
+    )
+    known = policy.select("chain_id", "vault")
+    return (
+        fills.unionByName(fees, allowMissingColumns=True)
+        .join(known, ["chain_id", "vault"], "left_semi")
+        .groupBy("chain_id", "vault", "day")
+        .agg(
+            F.count("fill").alias("fills"), sum0(F.col("vol")).alias("fill_volume"),
+            F.count("accrual").alias("accruals"), sum0(F.col("prot")).alias("protocol_fees"),
+            sum0(F.col("lps")).alias("lp_fees"),
+        )
+    )

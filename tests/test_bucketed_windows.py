@@ -62,3 +62,24 @@ def test_next_in_order_any_bucket_size(moves, bucket_blocks):
         for r in next_in_order(moves, ["chain_id", "vault"], "block_timestamp", bucket_blocks, "next_ts").collect()
     }
     assert got == want
+
+
+def test_fee_tier_transitions_match_python(spark):
+    from chainfold.plans.reports import fee_tier_transitions
+
+    t = open_index(spark, data_dir("sf0.01")).tables
+    snaps = V.snapshots(t).collect()
+    by_vault = defaultdict(list)
+    for r in snaps:
+        by_vault[(r.chain_id, r.vault)].append(r)
+    want = set()
+    for (chain, vault), rs in by_vault.items():
+        rs = sorted(rs, key=lambda r: r._seq)
+        for a, b in zip(rs, rs[1:]):
+            if a.tier != b.tier:
+                want.add((chain, vault, b.block_number, b.log_index, a.tier, b.tier))
+    got = {
+        (r.chain_id, r.vault, r.block_number, r.log_index, r.from_tier, r.to_tier)
+        for r in fee_tier_transitions(V.snapshots(t), bucket_blocks=97).collect()
+    }
+    assert got == want
