@@ -388,6 +388,11 @@ def vault_cross_chain_summary(spark, root):
     return X.vault_cross_chain_summary(V.vaults(_ix(spark, root).tables))
 
 
+def stacked_vaults(spark, roots: dict[str, str]):
+    """The vaults view of several deployments (feed folders), stacked and tagged by name."""
+    return X.union_deployments({name: V.vaults(_ix(spark, root).tables) for name, root in roots.items()})
+
+
 # ---------------------------------------------------------------------------- reports
 def daily_protocol_activity(spark, root):
     t = _ix(spark, root).tables

@@ -129,3 +129,15 @@ def vault_cross_chain_summary(vaults_df: DataFrame) -> DataFrame:
         F.sum("fill_count").cast("bigint").alias("fill_count"),
         F.bool_or("paused").alias("paused_anywhere"),
     )
+
+
+def union_deployments(frames: dict[str, DataFrame]) -> DataFrame:
+    """Stack one view from several deployments (chains or index versions), tagged by name.
+
+    Columns missing from a deployment's schema (older versions) come back as NULL.
+    """
+    tagged = [df.withColumn("deployment", F.lit(name)) for name, df in frames.items()]
+    out = tagged[0]
+    for df in tagged[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out

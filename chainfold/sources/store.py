@@ -61,16 +61,20 @@ class EventTables:
     def __init__(self, events: DataFrame, catalogue: Catalogue):
         self.events = events
         self.catalogue = catalogue
+        self._specs = {s.name: s for s in catalogue.table_specs()}
+        self._typed: dict[str, DataFrame] = {}
 
     @classmethod
     def read(cls, spark: SparkSession, path: str, catalogue: Catalogue) -> "EventTables":
         return cls(spark.read.parquet(path), catalogue)
 
     def names(self) -> list[str]:
-        return [s.name for s in self.catalogue.table_specs()]
+        return list(self._specs)
 
     def spec(self, name: str) -> TableSpec:
-        return self.catalogue.spec(name)
+        if name not in self._specs:
+            raise KeyError(f"no event table named {name!r}")
+        return self._specs[name]
 
     def rows(self, name: str) -> DataFrame:
         """Decoded rows of one table in long form (params map)."""
@@ -78,9 +82,15 @@ class EventTables:
         return self.events.where(F.col("table_name") == F.lit(name))
 
     def table(self, name: str) -> DataFrame:
-        """One typed event table; empty, with its full schema, when it has no events."""
-        spec = self.spec(name)
-        return self.rows(name).select(*envelope(self.events), *spec.typed_columns())
+        """One typed event table; empty, with its full schema, when it has no events.
+
+        Frames are immutable, so each table's plan is built once and shared by every
+        view that reads it.
+        """
+        if name not in self._typed:
+            spec = self.spec(name)
+            self._typed[name] = self.rows(name).select(*envelope(self.events), *spec.typed_columns())
+        return self._typed[name]
 
     def tables_of(self, abi_name: str, event_name: str) -> list[tuple[str, DataFrame]]:
         """(alias, typed table) for every alias whose ABI declares the event."""
