@@ -134,11 +134,14 @@ class StreamIndexer:
         fresh = accepted_events(classified)
         stored = self._history("events", batch_id)
         if stored is not None:
+            candidates = _block_ranges(classified.where(F.col("reason").isNull()))
             fresh = fresh.join(
-                stored.select("chain_id", "block_number", "log_index", "block_hash"),
+                stored.where(candidates).select("chain_id", "block_number", "log_index", "block_hash"),
                 ["chain_id", "block_number", "log_index", "block_hash"], "left_anti",
             )
-        fresh.write.mode("overwrite").partitionBy("table_name").parquet(self._path("events", batch_id))
+        fresh.sortWithinPartitions("table_name", "chain_id", "block_number", "log_index").write.mode(
+            "overwrite"
+        ).partitionBy("table_name").parquet(self._path("events", batch_id))
         new_events = self._read(self._path("events", batch_id))
         new_events = (
             new_events if new_events is not None and "table_name" in new_events.columns
@@ -276,6 +279,20 @@ _EMPTY_EVENTS = (
 )
 
 
+def _block_ranges(rows: DataFrame) -> F.Column:
+    """A filter matching each chain's block range in `rows` (one small row per chain).
+
+    Pushed into the event store scan, it lets row-group statistics skip history
+    outside the blocks a batch touches, so the identity check does not reread
+    everything stored so far.
+    """
+    bounds = rows.groupBy("chain_id").agg(F.min("block_number").alias("lo"), F.max("block_number").alias("hi")).collect()
+    cond = F.lit(False)
+    for b in bounds:
+        cond = cond | ((F.col("chain_id") == b.chain_id) & F.col("block_number").between(b.lo, b.hi))
+    return cond
+
+
 # ---------------------------------------------------------------------- partial aggregates
 def _vault_partials(t: EventTables) -> DataFrame:
     base = ["chain_id", F.col("address").alias("vault"), "_seq", "block_number", "block_timestamp"]
