@@ -64,9 +64,10 @@ def open_index(spark: SparkSession, root: str) -> Index:
 
 
 def lazy_index(spark: SparkSession, feed: Feed) -> Index:
-    """An index over a feed without writing it (tests, small inputs, streaming batches)."""
+    """An index over a feed without a named store: events are checkpointed once (to the
+    session's checkpoint folder), so views over it do not decode again per table."""
     run = IndexRun.of(spark, feed)
-    return Index(spark, feed, run.catalogue, EventTables(run.events(), run.catalogue), "")
+    return Index(spark, feed, run.catalogue, EventTables(run.events().checkpoint(eager=True), run.catalogue), "")
 
 
 def events_frame(index: Index) -> DataFrame:
