@@ -41,16 +41,19 @@ def _ix(spark: SparkSession, root: str) -> Index:
 
 # ---------------------------------------------------------------------------- index stages
 def normalize_chain_logs(spark, root):
+    """The validated feed: canonical logs only, hex lower-cased, one row per log with its first fetch time."""
     feed = Feed.from_dir(spark, root)
     from chainfold.operators.logs import normalize_chain_logs as run
     return run(feed.logs, feed.blocks)
 
 
 def quarantine_chain_logs(spark, root):
+    """Rows of watched contracts the index rejects, each with the first reason (orphaned, before start, unknown event, malformed)."""
     return _ix(spark, root).run.quarantine()
 
 
 def filter_contract_logs(spark, root):
+    """Canonical logs of the manifest's fixed contracts from each start block on, tagged with the alias."""
     ix = _ix(spark, root)
     from chainfold.operators.index import filter_contract_logs as run
     return run(ix.run.canonical(), ix.catalogue.fixed_frame(spark)).select(
@@ -59,12 +62,14 @@ def filter_contract_logs(spark, root):
 
 
 def discover_vaults(spark, root):
+    """The vault registry: every vault the factory created on each chain, at its earliest creation log."""
     return _ix(spark, root).run.registry().select(
         "chain_id", "vault", "created_block", "created_log_index", "created_tx_hash"
     )
 
 
 def route_vault_logs(spark, root):
+    """Canonical logs of discovered vaults from their creation block on, limited to the events a vault may emit."""
     ix = _ix(spark, root)
     from chainfold.operators.index import route_vault_logs as run
     return run(ix.run.canonical(), ix.run.registry(), ix.catalogue.layouts_frame(spark)).select(
@@ -73,33 +78,40 @@ def route_vault_logs(spark, root):
 
 
 def decode_event_logs(spark, root):
+    """Every accepted log decoded into named parameter text, tagged with its typed table name."""
     return _ix(spark, root).tables.events.select(*EVENT_COLUMNS)
 
 
 def attach_block_timestamps(spark, root):
+    """The block time of every decoded event, from the stored canonical header."""
     return _ix(spark, root).tables.events.select("table_name", "chain_id", "block_number", "log_index", "block_timestamp")
 
 
 def filter_finalized(spark, root):
+    """Decoded events in blocks at or below their chain's finalized head."""
     ix = _ix(spark, root)
     return J.filter_finalized(ix.tables.events, ix.feed.heads).select("table_name", "chain_id", "block_number", "log_index")
 
 
 def ingest_event_tables(spark, root):
+    """The index job: registry, quarantine and the typed event tables written to the work folder; returns per-table counts."""
     return J.ingest_event_tables(spark, Feed.from_dir(spark, root), new_run_dir(spark, "ingest"))
 
 
 def topic_coverage(spark, root):
+    """Observed event selectors per chain with log and address counts, flagged when the catalogue does not declare them."""
     ix = _ix(spark, root)
     return J.topic_coverage(ix.run.canonical(), ix.feed.signatures)
 
 
 def seal_event_history(spark, root):
+    """Split the event store at each chain's finalized head into sealed and hot tiers; returns per-chain counts."""
     ix = _ix(spark, root)
     return J.seal_event_history(spark, ix.tables.events, ix.feed.heads, ix.catalogue, new_run_dir(spark, "tiers"))
 
 
 def read_hot_and_sealed(spark, root, table: str = DEFAULT_TABLE):
+    """One event table read back as the union of its sealed and hot tiers, each row tagged with its tier."""
     ix = _ix(spark, root)
     out = new_run_dir(spark, "tiers")
     J.seal_event_history(spark, ix.tables.events, ix.feed.heads, ix.catalogue, out).collect()
@@ -107,6 +119,7 @@ def read_hot_and_sealed(spark, root, table: str = DEFAULT_TABLE):
 
 
 def backfill_by_block_windows(spark, root, window: int = 4000):
+    """Cold catch-up in consecutive block windows, committing per window; returns per-table counts."""
     return J.backfill_by_block_windows(spark, Feed.from_dir(spark, root), new_run_dir(spark, "backfill"), window)
 
 
@@ -116,67 +129,82 @@ def incremental_ingest_merge(spark, root, cutoff_micros: int | None = None):
 
 
 def index_status(spark, root):
+    """Per chain: last stored block, sealed boundary, chain tip and lag in blocks."""
     feed = Feed.from_dir(spark, root)
     return J.index_status(feed.blocks, feed.heads)
 
 
 def read_event_table(spark, root, table: str = "vault_factory__vault_created"):
+    """One typed event table by name; a table without events returns no rows but all its columns."""
     return _ix(spark, root).tables.table(table)
 
 
 def log_quality_report(spark, root):
+    """Per chain counts of what the feed held (repeats, orphans, mixed case, late rows) and what the index did with it."""
     ix = _ix(spark, root)
     return J.log_quality_report(ix.feed.logs, ix.feed.blocks, ix.run.canonical(), ix.run.quarantine(), ix.tables.events)
 
 
 def late_log_report(spark, root):
+    """How long after its block each canonical log was fetched, in four delay buckets per chain."""
     feed = Feed.from_dir(spark, root)
     from chainfold.operators.logs import canonical_logs
     return J.late_log_report(canonical_logs(feed.logs, feed.blocks))
 
 
 def header_link_audit(spark, root):
+    """Whether stored headers chain together where consecutive blocks are both present."""
     return J.header_link_audit(Feed.from_dir(spark, root).blocks)
 
 
 # ---------------------------------------------------------------------------- views
 def vault_policy(spark, root):
+    """Each vault's current fee ladder, fill limits and reserve floor."""
     return V.vault_policy(_ix(spark, root).tables)
 
 
 def fills(spark, root):
+    """One row per vault fast fill, with how the output reached the recipient."""
     return V.fills(_ix(spark, root).tables).select(*FILL_COLUMNS)
 
 
 def settlements(spark, root):
+    """Settlement outcomes of both receivers, with proof details."""
     return V.settlements(_ix(spark, root).tables).select(*SETTLEMENT_COLUMNS)
 
 
 def vault_flows(spark, root):
+    """Per vault: balances, fees, fill count and pause state folded from its events."""
     return V.vault_flows(_ix(spark, root).tables)
 
 
 def vaults(spark, root):
+    """Each vault's policy, balances, utilisation and the fee its ladder implies now."""
     return V.vaults(_ix(spark, root).tables)
 
 
 def fee_snapshots(spark, root):
+    """Running balances, utilisation and fee of each vault after every movement, priced with the current policy."""
     return V.fee_snapshots(_ix(spark, root).tables)
 
 
 def intents(spark, root):
+    """Each intent created on a chain, with its fill and settlement status on that chain."""
     return V.intents(_ix(spark, root).tables)
 
 
 def pending_intents(spark, root):
+    """Intents with no fill on their own chain, oldest first."""
     return V.pending_intents(V.intents(_ix(spark, root).tables))
 
 
 def protocol_state(spark, root, protocol_id: str = V.PROTOCOL_ID):
+    """One row of protocol-wide totals per chain."""
     return V.protocol_state(_ix(spark, root).tables, spark, protocol_id)
 
 
 def first_vault(spark, root):
+    """The first vault created on each chain, with its full state."""
     return V.first_vault(V.vaults(_ix(spark, root).tables))
 
 
@@ -213,22 +241,27 @@ def entity_by_id(spark, root, entity: str | None = None):
 
 
 def recent_rows(spark, root, table: str = DEFAULT_TABLE, n: int = 10):
+    """The newest n events of one table per chain."""
     return L.recent_rows(_ix(spark, root).tables, table, n)
 
 
 def oldest_pending(spark, root, n: int = 50):
+    """The first page of pending intents per chain, oldest first."""
     return L.oldest_pending(V.pending_intents(V.intents(_ix(spark, root).tables)), n)
 
 
 def list_vaults(spark, root):
+    """Vault summary per chain in creation order: what fee each vault charges now."""
     return L.list_vaults(V.vaults(_ix(spark, root).tables))
 
 
 def capped_pending_page(spark, root, max_rows: int = 1000):
+    """Pending intents of all chains capped at max_rows, reporting whether the cap cut the list short."""
     return L.capped_pending_page(V.pending_intents(V.intents(_ix(spark, root).tables)), max_rows)
 
 
 def all_views(t, spark) -> dict[str, DataFrame]:
+    """The ten entity views over one set of event tables, sharing policy, fills and settlements."""
     policy = V.vault_policy(t)
     flows = V.vault_flows(t, policy)
     vaults_df = V.vaults(t, policy, flows)
@@ -252,15 +285,18 @@ DEFAULT_SQL = (
 
 
 def sql_over_views(spark, root, query: str = DEFAULT_SQL):
+    """Run a read-only SQL query over the typed event tables and the ten views."""
     t = _ix(spark, root).tables
     return L.sql_over_views(spark, t, all_views(t, spark), query)
 
 
 def holder_balances(spark, root):
+    """Settlement-asset balance of every holder from its Transfer events."""
     return L.holder_balances(_ix(spark, root).tables)
 
 
 def top_holders(spark, root, n: int = 20):
+    """The n largest settlement-asset balances per chain."""
     return L.top_holders(L.holder_balances(_ix(spark, root).tables), n)
 
 
@@ -275,11 +311,13 @@ def balance_of(spark, root, address: str | None = None):
 
 
 def top_vaults_by_exposure(spark, root, n: int = 10):
+    """The n vaults carrying the most outstanding exposure per chain, with their share of the total."""
     return L.top_vaults_by_exposure(V.vaults(_ix(spark, root).tables), n)
 
 
 # ---------------------------------------------------------------------------- audits
 def check_invariants(spark, root):
+    """Violations of the ledger's invariants per chain and rule, written as a table and read back."""
     ix = _ix(spark, root)
     t = ix.tables
     policy = V.vault_policy(t)
@@ -312,36 +350,43 @@ def check_parity(spark, root):
 
 
 def amount_overflow_audit(spark, root):
+    """uint256 values too wide for the decimal companion, counted per table and parameter."""
     ix = _ix(spark, root)
     return A.amount_overflow_audit(spark, ix.tables.events, ix.catalogue)
 
 
 def fill_route_audit(spark, root):
+    """Fills whose intent is unknown on every chain or addressed only to other chains."""
     t = _ix(spark, root).tables
     return A.fill_route_audit(t, V.fills(t))
 
 
 def multi_filled_intents(spark, root):
+    """Intents fast-filled more than once on a chain."""
     return A.multi_filled_intents(V.fills(_ix(spark, root).tables))
 
 
 def settlement_vault_mismatch(spark, root):
+    """Settlements that repay or hold for a vault other than the one that filled the intent."""
     t = _ix(spark, root).tables
     return A.settlement_vault_mismatch(V.settlements(t), V.fills(t))
 
 
 def fill_fee_over_max(spark, root):
+    """Fills charging a higher fee rate than the intent addressed to that chain allowed."""
     t = _ix(spark, root).tables
     return A.fill_fee_over_max(t, V.fills(t))
 
 
 def expired_pending_intents(spark, root):
+    """Intents past their deadline with no fill and no settlement on any chain."""
     ix = _ix(spark, root)
     t = ix.tables
     return A.expired_pending_intents(t, ix.feed.blocks, V.fills(t), V.settlements(t))
 
 
 def held_for_vault_open(spark, root):
+    """Funds held for a vault and not yet released to it by a later reimbursement."""
     return A.held_for_vault_open(V.settlements(_ix(spark, root).tables))
 
 
@@ -353,38 +398,47 @@ def _merged(spark, root):
 
 
 def merge_cross_chain(spark, root):
+    """Each intent resolved against fills and settlements on the chain it is addressed to."""
     return _merged(spark, root).select(*X.MERGE_COLUMNS)
 
 
 def fill_latency(spark, root):
+    """Seconds from intent creation on the source chain to its first fill on the destination."""
     return X.fill_latency(_merged(spark, root))
 
 
 def settlement_latency(spark, root):
+    """Seconds from an intent's first fill to its first settlement on the destination."""
     return X.settlement_latency(_merged(spark, root))
 
 
 def route_volume(spark, root):
+    """Intent counts and money moved per source and destination chain pair."""
     return X.route_volume(_merged(spark, root))
 
 
 def sender_activity(spark, root):
+    """Per sender: intents created, amounts, and how many were filled across chains."""
     return X.sender_activity(_merged(spark, root))
 
 
 def intent_status_summary(spark, root):
+    """Intent counts and amounts per combination of cross-chain fill and settlement status."""
     return X.intent_status_summary(_merged(spark, root))
 
 
 def approx_fill_latency_quantiles(spark, root):
+    """Sketch-based median and 95th percentile of fill latency per route."""
     return X.approx_fill_latency_quantiles(X.fill_latency(_merged(spark, root)))
 
 
 def approx_fill_amount_quantiles(spark, root):
+    """Sketch-based median, 90th and 99th percentile of fill output per vault."""
     return X.approx_fill_amount_quantiles(V.fills(_ix(spark, root).tables))
 
 
 def vault_cross_chain_summary(spark, root):
+    """Vault states of all chains rolled up per vault address."""
     return X.vault_cross_chain_summary(V.vaults(_ix(spark, root).tables))
 
 
@@ -395,24 +449,29 @@ def stacked_vaults(spark, roots: dict[str, str]):
 
 # ---------------------------------------------------------------------------- reports
 def daily_protocol_activity(spark, root):
+    """Daily intents, fills, settlements, volumes, fees and liquidity moves per chain."""
     t = _ix(spark, root).tables
     return R.daily_protocol_activity(t, V.fills(t), V.settlements(t))
 
 
 def cumulative_protocol_daily(spark, root):
+    """Running protocol totals at the end of each active day per chain."""
     t = _ix(spark, root).tables
     return R.cumulative_protocol_daily(t, V.fills(t), V.settlements(t))
 
 
 def approx_distinct_senders_daily(spark, root):
+    """Estimated distinct intent senders per chain and day, with exact intent counts."""
     return R.approx_distinct_senders_daily(_ix(spark, root).tables)
 
 
 def vault_daily_close(spark, root):
+    """Each vault's balances, utilisation and fee at its last movement of each day."""
     return R.vault_daily_close(V.snapshots(_ix(spark, root).tables))
 
 
 def fee_tier_durations(spark, root):
+    """Seconds each vault spent in each fee tier by block time."""
     ix = _ix(spark, root)
     return R.fee_tier_durations(V.snapshots(ix.tables), ix.feed.blocks)
 
@@ -429,31 +488,37 @@ def vault_fees_daily(spark, root):
 
 
 def vault_ledger(spark, root):
+    """The signed ledger of vault money movements, one line per event."""
     t = _ix(spark, root).tables
     return R.vault_ledger(t, V.vault_policy(t))
 
 
 def vault_policy_history(spark, root):
+    """Every version of each vault's policy and limits with the block range it was in force."""
     t = _ix(spark, root).tables
     return R.vault_policy_history(t, V.vault_policy(t))
 
 
 def lp_share_balances(spark, root):
+    """Liquidity-provider share positions per vault and holder."""
     t = _ix(spark, root).tables
     return R.lp_share_balances(t, V.vault_policy(t))
 
 
 def contract_owners(spark, root):
+    """Current owner of each fixed contract and vault."""
     ix = _ix(spark, root)
     return R.contract_owners(spark, ix.tables, ix.catalogue, V.vault_policy(ix.tables))
 
 
 def router_settings(spark, root):
+    """The intent router's current switches, limits and destinations per chain."""
     t = _ix(spark, root).tables
     return R.router_settings(t, t.chains(spark))
 
 
 def receiver_reporters(spark, root):
+    """Each settlement receiver's reporters and whether they are allowed now."""
     return R.receiver_reporters(_ix(spark, root).tables)
 
 
