@@ -44,7 +44,7 @@ PROTOCOL_PARTIAL = "chain_id bigint, intents bigint, trades bigint, fills bigint
     "vaults bigint, out_sum decimal(38,0), clr_sum decimal(38,0), min_fill_ts bigint, fee_sum decimal(38,0), " \
     "max_block bigint, max_ts bigint"
 HOURLY_PARTIAL = "chain_id bigint, window_start timestamp, vault string, fills bigint, volume decimal(38,0)"
-ADVANCE = "chain_id bigint, as_of bigint, refreshes bigint"
+ADVANCE = "chain_id bigint, as_of bigint, refreshes bigint, moved boolean, dirty boolean"
 VIEW_NAMES = (
     "vault_policy", "fills", "settlements", "vault_flows", "vaults", "fee_snapshots", "intents",
     "pending_intents", "protocol_state", "vault",
@@ -164,19 +164,23 @@ class StreamIndexer:
         )
         self._upsert_balances(batch_id, t_new, vault_state)
 
-        # 5. refresh on advance
+        # 5. refresh on advance; late events below the last block mark the chain dirty
         canon_blocks = flagged.where("canonical").groupBy("chain_id").agg(F.max("block_number").alias("b"))
+        touched = new_events.select("chain_id").distinct().withColumn("touched", F.lit(True))
         prev = self._state("advance", ADVANCE, batch_id)
-        adv = prev.join(canon_blocks, "chain_id", "full_outer").select(
+        adv = prev.join(canon_blocks, "chain_id", "full_outer").join(touched, "chain_id", "left").select(
             "chain_id",
             F.greatest(F.col("as_of"), F.col("b")).alias("as_of"),
             F.coalesce("refreshes", F.lit(0)).alias("refreshes"),
             (F.col("b") > F.coalesce(F.col("as_of"), F.lit(-1))).alias("moved"),
+            (F.coalesce("dirty", F.lit(False)) | F.coalesce("touched", F.lit(False))).alias("dirty"),
         )
+        adv = adv.withColumn("moved", F.coalesce("moved", F.lit(False)))
         adv = adv.withColumn("refreshes", F.col("refreshes") + F.when(F.col("moved"), 1).otherwise(0))
+        adv = adv.withColumn("dirty", F.col("dirty") & ~F.col("moved"))
         adv = self._write_version(adv, "advance", batch_id)
         if self.refresh_views:
-            self._refresh(batch_id, adv)
+            self._refresh(batch_id, adv.where("moved"))
 
         # 6. commit
         self.spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("overwrite").parquet(
@@ -206,10 +210,11 @@ class StreamIndexer:
             return self.spark.createDataFrame([], _EMPTY_EVENTS)
         return df.where(F.col("batch_id") <= through).drop("batch_id")
 
-    def _refresh(self, batch_id: int, adv: DataFrame) -> None:
+    def _refresh(self, batch_id: int, chains: DataFrame) -> None:
+        """Recompute the ten views of `chains` (chain_id, as_of) from events up to as_of."""
         from chainfold.jobs import all_views
 
-        moved = adv.where("moved").select("chain_id", "as_of")
+        moved = chains.select("chain_id", "as_of")
         if not moved.take(1):
             return
         events = self._all_events(batch_id).join(F.broadcast(moved), "chain_id").where(
@@ -229,12 +234,29 @@ class StreamIndexer:
         query = writer.trigger(availableNow=True).start()
         if stop_after_batches is None:
             query.awaitTermination()
+            self.flush()
             return
         start = self.last
         while query.isActive and self._last_committed() < start + stop_after_batches:
             query.awaitTermination(0.5)
         query.stop()
 
+    def flush(self) -> None:
+        """After the stream is drained, refresh chains that got late events since their last refresh."""
+        if not self.refresh_views or self.last < 0:
+            return
+        adv = self._read(self._path("advance", self.last), ADVANCE)
+        dirty = adv.where("dirty")
+        if not dirty.take(1):
+            return
+        self._refresh(self.last, dirty)
+        done = adv.withColumn("refreshes", F.col("refreshes") + F.when(F.col("dirty"), 1).otherwise(0)).withColumn(
+            "dirty", F.lit(False)
+        )
+        flushed = f"{self.out}/advance_flushed"
+        done.write.mode("overwrite").parquet(flushed)
+        self.spark.read.parquet(flushed).write.mode("overwrite").parquet(self._path("advance", self.last))
+
     # ------------------------------------------------------------------ outputs
     def events(self) -> DataFrame:
         return self._all_events(self._last_committed())
@@ -257,8 +279,14 @@ class StreamIndexer:
             F.count("vault").cast("bigint").alias("vaults"),
         )
 
+    def current_view(self, name: str) -> DataFrame:
+        """A refreshed view as of each chain's latest refresh."""
+        written = self.spark.read.parquet(f"{self.out}/views/{name}")
+        latest = self.advance().select("chain_id", "as_of")
+        return written.join(latest, ["chain_id", "as_of"], "left_semi").drop("as_of")
+
     def advance(self) -> DataFrame:
-        a = self._read(self._path("advance", self._last_committed()), ADVANCE + ", moved boolean")
+        a = self._read(self._path("advance", self._last_committed()), ADVANCE)
         return a.select("chain_id", "as_of", F.col("refreshes").cast("bigint").alias("refreshes"))
 
 
