@@ -49,7 +49,7 @@ def normalize_chain_logs(spark, root):
 
 def quarantine_chain_logs(spark, root):
     """Rows of watched contracts the index rejects, each with the first reason (orphaned, before start, unknown event, malformed)."""
-    return _ix(spark, root).run.quarantine()
+    return _ix(spark, root).rejected()
 
 
 def filter_contract_logs(spark, root):
@@ -63,7 +63,7 @@ def filter_contract_logs(spark, root):
 
 def discover_vaults(spark, root):
     """The vault registry: every vault the factory created on each chain, at its earliest creation log."""
-    return _ix(spark, root).run.registry().select(
+    return _ix(spark, root).vault_registry().select(
         "chain_id", "vault", "created_block", "created_log_index", "created_tx_hash"
     )
 
@@ -72,7 +72,7 @@ def route_vault_logs(spark, root):
     """Canonical logs of discovered vaults from their creation block on, limited to the events a vault may emit."""
     ix = _ix(spark, root)
     from chainfold.operators.index import route_vault_logs as run
-    return run(ix.run.canonical(), ix.run.registry(), ix.catalogue.layouts_frame(spark)).select(
+    return run(ix.run.canonical(), ix.vault_registry(), ix.catalogue.layouts_frame(spark)).select(
         "chain_id", "block_number", "log_index", "transaction_hash", "address", "topics", "data", "event_name"
     )
 
@@ -142,7 +142,7 @@ def read_event_table(spark, root, table: str = "vault_factory__vault_created"):
 def log_quality_report(spark, root):
     """Per chain counts of what the feed held (repeats, orphans, mixed case, late rows) and what the index did with it."""
     ix = _ix(spark, root)
-    return J.log_quality_report(ix.feed.logs, ix.feed.blocks, ix.run.canonical(), ix.run.quarantine(), ix.tables.events)
+    return J.log_quality_report(ix.feed.logs, ix.feed.blocks, ix.run.canonical(), ix.rejected(), ix.tables.events)
 
 
 def late_log_report(spark, root):

@@ -26,25 +26,41 @@ _BUILT: dict[tuple, "Index"] = {}
 
 @dataclass
 class Index:
-    """A built index: catalogue, typed event tables and the feed it came from."""
+    """A built index: catalogue, typed event tables, registry, quarantine and the feed."""
 
     spark: SparkSession
     feed: Feed
     catalogue: Catalogue
     tables: EventTables
     path: str
+    registry: DataFrame | None = None
+    quarantine: DataFrame | None = None
 
     @property
     def run(self) -> IndexRun:
         return IndexRun(self.feed, self.catalogue, self.spark)
 
+    def vault_registry(self) -> DataFrame:
+        return self.registry if self.registry is not None else self.run.registry()
+
+    def rejected(self) -> DataFrame:
+        return self.quarantine if self.quarantine is not None else self.run.quarantine()
+
 
 def build_index(spark: SparkSession, feed: Feed, path: str) -> Index:
-    """Run the index job over `feed` and write its events under `path`."""
+    """Run the index job over `feed` and write registry, quarantine and events under `path`.
+
+    The registry is written and read back before classification; the classified
+    rows are checkpointed once and feed both the quarantine and the event store.
+    """
     run = IndexRun.of(spark, feed)
-    write_events(run.events(), f"{path}/events")
+    run.registry().write.mode("overwrite").parquet(f"{path}/registry")
+    registry = spark.read.parquet(f"{path}/registry")
+    classified = run.classified(registry).checkpoint(eager=True)
+    run.quarantine(classified).write.mode("overwrite").parquet(f"{path}/quarantine")
+    write_events(run.events(classified), f"{path}/events")
     tables = EventTables.read(spark, f"{path}/events", run.catalogue)
-    return Index(spark, feed, run.catalogue, tables, path)
+    return Index(spark, feed, run.catalogue, tables, path, registry, spark.read.parquet(f"{path}/quarantine"))
 
 
 def open_index(spark: SparkSession, root: str) -> Index:

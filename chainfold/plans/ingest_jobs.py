@@ -59,24 +59,19 @@ def read_typed_table(spark: SparkSession, out: str, name: str) -> DataFrame:
 
 
 def ingest_event_tables(spark: SparkSession, feed: Feed, out: str) -> DataFrame:
-    """The index job: registry, quarantine and 36 typed tables written under `out`.
+    """The index job: registry, quarantine, event store and 36 typed tables written under `out`.
 
-    The registry is written first and read back, so classification joins a
-    materialised table; classified rows are checkpointed once and feed both the
-    quarantine and the event store. Overwrite semantics make reruns idempotent.
+    Overwrite semantics make reruns idempotent. Returns row counts and block
+    ranges per (chain, table), zeros included.
     """
-    run = IndexRun.of(spark, feed)
-    run.registry().write.mode("overwrite").parquet(f"{out}/registry")
-    registry = spark.read.parquet(f"{out}/registry")
-    classified = run.classified(registry).checkpoint(eager=True)
-    run.quarantine(classified).write.mode("overwrite").partitionBy("chain_id").parquet(f"{out}/quarantine")
-    write_events(run.events(classified), f"{out}/events")
-    tables = EventTables.read(spark, f"{out}/events", run.catalogue)
-    summary = table_summary(spark, tables.events, run.catalogue)
+    from chainfold.plans.index import build_index
+
+    index = build_index(spark, feed, out)
+    summary = table_summary(spark, index.tables.events, index.catalogue)
     summary.write.mode("overwrite").parquet(f"{out}/summary")
     summary = spark.read.parquet(f"{out}/summary")
     non_empty = {r.table_name for r in summary.where("row_count > 0").select("table_name").distinct().collect()}
-    write_typed_tables(spark, tables, f"{out}/tables", non_empty)
+    write_typed_tables(spark, index.tables, f"{out}/tables", non_empty)
     return summary
 
 
