@@ -18,4 +18,5 @@ REFERENCE = {
     "late_log_report": "late_log_report",
     "header_link_audit": "header_link_audit",
     "filter_contract_logs": "filter_contract_logs",
+    "holder_balances": "holder_balances",
 }

@@ -36,7 +36,7 @@ def duck(root: str, sql: str, cols: list[str]):
     return sorted((tuple(norm(v) for v in row) for row in rel.fetchall()), key=repr)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("query", sorted(REFERENCE))
 def test_query_matches_reference_sql(spark, scale, query):
     root = data_dir(scale)
