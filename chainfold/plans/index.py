@@ -9,7 +9,6 @@ queries.
 
 from __future__ import annotations
 
-import os
 import threading
 from dataclasses import dataclass
 
@@ -67,8 +66,8 @@ def open_index(spark: SparkSession, root: str) -> Index:
     """The index of the feed folder `root`, built on first use in this application."""
     key = (
         spark.sparkContext.applicationId,
-        os.path.abspath(root),
-        fingerprint(root, FEED_TABLES),
+        root.rstrip("/"),
+        fingerprint(spark, root, FEED_TABLES),
         spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", ""),
     )
     with _LOCK:

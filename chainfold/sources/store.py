@@ -9,7 +9,6 @@ ABI name, with exact text and a decimal(38,0) companion for uint256.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -128,14 +127,19 @@ def write_events(events: DataFrame, path: str) -> None:
         spark.createDataFrame([], events.schema).coalesce(1).write.mode("overwrite").parquet(path)
 
 
-def fingerprint(root: str, names) -> tuple:
-    """Identity of an input folder: sizes and modification times of its tables."""
+def fingerprint(spark: SparkSession, root: str, names) -> tuple:
+    """Identity of an input folder: total size and latest modification time of each table,
+    read through Hadoop's FileSystem so it works for local, HDFS and object-store paths."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
     out = []
     for n in names:
-        p = f"{root.rstrip('/')}/{n}.parquet"
+        path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{n}.parquet")
         try:
-            st = os.stat(p)
-            out.append((n, st.st_size, int(st.st_mtime)))
-        except OSError:
-            out.append((n, None, None))
+            fs = path.getFileSystem(conf)
+            summary = fs.getContentSummary(path)
+            status = fs.getFileStatus(path)
+            out.append((n, summary.getLength(), summary.getFileCount(), status.getModificationTime()))
+        except Exception:  # a missing table is part of the identity too
+            out.append((n, None, None, None))
     return tuple(out)
