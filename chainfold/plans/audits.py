@@ -73,8 +73,11 @@ def check_invariants(
         DataFrame.unionByName,
         [last_bad, exposure_bad, fill_bad, partition_bad, dup_pos, dup_vault],
     )
-    rules = spark.createDataFrame([(r,) for r in INVARIANT_RULES], "rule string")
-    spine = chains.crossJoin(F.broadcast(rules))
+    # one row per (manifest chain, rule): configuration only
+    chain_ids = [r.chain_id for r in chains.collect()]
+    spine = F.broadcast(spark.createDataFrame(
+        [(c, rule) for c in chain_ids for rule in INVARIANT_RULES], "chain_id bigint, rule string"
+    ))
     return spine.join(found, ["chain_id", "rule"], "left").select(
         "chain_id", "rule", F.coalesce(F.col("v"), F.lit(0)).cast("bigint").alias("violations")
     )

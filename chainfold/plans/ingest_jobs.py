@@ -31,8 +31,11 @@ def filter_finalized(events: DataFrame, heads: DataFrame) -> DataFrame:
 
 def table_summary(spark: SparkSession, events: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Row count and block range per (chain of the manifest, typed table), zeros included."""
-    names = spark.createDataFrame([(s.name,) for s in catalogue.table_specs()], "table_name string")
-    spine = catalogue.chains_frame(spark).crossJoin(F.broadcast(names))
+    # one row per (manifest chain, table): configuration only, tens of rows
+    spine = F.broadcast(spark.createDataFrame(
+        [(c, spec.name) for c in catalogue.chains() for spec in catalogue.table_specs()],
+        "chain_id bigint, table_name string",
+    ))
     counts = events.groupBy("chain_id", "table_name").agg(
         F.count(F.lit(1)).alias("row_count"), F.min("block_number").alias("min_block"),
         F.max("block_number").alias("max_block"),
