@@ -42,3 +42,12 @@ def test_union_deployments_tags_and_pads(spark):
     assert len(rows) == 2 * vaults.count()
     assert {r.deployment for r in rows} == {"current", "previous"}
     assert all(r.paused is None for r in rows if r.deployment == "previous")
+
+
+def test_views_never_gather_into_one_partition(spark):
+    root = data_dir("sf0.001")
+    for name in ("vaults", "fills", "settlements", "intents", "fee_snapshots", "protocol_state", "list_vaults",
+                 "holder_balances", "merge_cross_chain", "fee_tier_durations", "topic_coverage"):
+        plan = getattr(jobs, name)(spark, root)._jdf.queryExecution().executedPlan().toString()
+        assert "SinglePartition" not in plan, name
+        assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan, name
