@@ -152,6 +152,12 @@ def late_log_report(spark, root):
     return J.late_log_report(canonical_logs(feed.logs, feed.blocks))
 
 
+def reorg_report(spark, root):
+    """Per chain and block, logs fetched under hashes the stored headers do not hold."""
+    feed = Feed.from_dir(spark, root)
+    return J.reorg_report(feed.logs, feed.blocks)
+
+
 def header_link_audit(spark, root):
     """Whether stored headers chain together where consecutive blocks are both present."""
     return J.header_link_audit(Feed.from_dir(spark, root).blocks)

@@ -335,3 +335,21 @@ def incremental_ingest_merge(spark: SparkSession, feed: Feed, out: str, cutoff_m
     indexer.process(first, 0)
     indexer.process(second, 1)
     return table_summary(spark, indexer.events(), indexer.catalogue)
+
+
+def reorg_report(logs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Per chain and block: logs fetched under a hash the stored header does not hold.
+
+    Counts distinct orphaned logs (by hash and log index), the foreign hashes seen,
+    retraction rows, and the fetch-time span, so reorganised ranges can be audited.
+    Blocks whose only non-canonical rows are retractions of canonical logs appear too.
+    """
+    flagged = flag_canonical(logs, blocks).where(~F.col("canonical"))
+    return flagged.groupBy("chain_id", "block_number").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("block_hash", "log_index").alias("orphaned_logs"),
+        F.count_distinct("block_hash").alias("foreign_hashes"),
+        F.count(F.when(F.col("removed"), 1)).alias("retractions"),
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"),
+    )

@@ -116,3 +116,23 @@ def test_vault_fee_ladder_matches(both):
                   r.policy_midThresholdBps, r.policy_highThresholdBps, r.policy_criticalThresholdBps]
         assert r.utilisation_bps == util
         assert r.current_fee_bps == vault_fee(policy, ratio)
+
+
+def test_reorg_report_matches(both):
+    spark, root, model = both
+    want = {}
+    for r in model.logs:
+        if model.canonical(r):
+            continue
+        k = (r["chain_id"], r["block_number"])
+        w = want.setdefault(k, {"rows": 0, "logs": set(), "hashes": set(), "retractions": 0})
+        w["rows"] += 1
+        w["logs"].add((r["block_hash"].lower(), r["log_index"]))
+        w["hashes"].add(r["block_hash"].lower())
+        w["retractions"] += 1 if r["removed"] else 0
+    got = {(r.chain_id, r.block_number): r for r in jobs.reorg_report(spark, root).collect()}
+    assert got.keys() == want.keys()
+    for k, w in want.items():
+        g = got[k]
+        assert (g.rows, g.orphaned_logs, g.foreign_hashes, g.retractions) == (
+            w["rows"], len(w["logs"]), len(w["hashes"]), w["retractions"])
