@@ -160,11 +160,32 @@ def _classify_joined(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     return rows.withColumn("reason", reason)
 
 
-def accepted_events(classified: DataFrame) -> DataFrame:
-    """Decoded events, one per accepted log: the `decode_event_logs` rows with envelope."""
+NARROW_COLUMNS = (
+    "chain_id", "block_number", "block_hash", "log_index", "transaction_hash", "address", "topics", "data",
+    "block_timestamp", "alias", "abi_name", "event_name", "reason",
+)
+
+
+def narrow(classified: DataFrame) -> DataFrame:
+    """Classified rows without decode layouts or word arrays: what is worth materialising."""
+    raw = [c for c in classified.columns if c.startswith("raw_")]
+    return classified.select(*raw, *NARROW_COLUMNS)
+
+
+def accepted_events(classified: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
+    """Decoded events, one per accepted log: the `decode_event_logs` rows with envelope.
+
+    `classified` may be narrowed (see `narrow`); layouts are then re-attached from
+    the broadcast catalogue by (abi_name, event_name) for the accepted rows only.
+    """
     accepted = classified.where(F.col("reason").isNull()).dropDuplicates(
         ["chain_id", "block_number", "block_hash", "log_index"]
     )
+    if "param_names" not in accepted.columns:
+        lay = layouts.drop("topic0").withColumnRenamed("abi_name", "_abi").withColumnRenamed("event_name", "_ev")
+        accepted = accepted.join(
+            lay, (F.col("abi_name") == F.col("_abi")) & (F.col("event_name") == F.col("_ev"))
+        ).drop("_abi", "_ev")
     decoded = decode_params(accepted)
     return decoded.select(
         F.concat("alias", F.lit("__"), "event_snake").alias("table_name"),
@@ -217,7 +238,7 @@ class IndexRun:
 
     def events(self, classified: DataFrame | None = None) -> DataFrame:
         classified = classified if classified is not None else self.classified()
-        return accepted_events(classified)
+        return accepted_events(classified, self.catalogue.layouts_frame(self.spark))
 
 
 def route_vault_logs(canonical: DataFrame, registry: DataFrame, layouts: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainfold.operators.index import IndexRun
+from chainfold.operators.index import IndexRun, narrow
 from chainfold.sources.catalogue import Catalogue
 from chainfold.sources.feed import FEED_TABLES, Feed
 from chainfold.sources.store import EventTables, fingerprint, new_run_dir, write_events
@@ -55,7 +55,7 @@ def build_index(spark: SparkSession, feed: Feed, path: str) -> Index:
     run = IndexRun.of(spark, feed)
     run.registry().write.mode("overwrite").parquet(f"{path}/registry")
     registry = spark.read.parquet(f"{path}/registry")
-    classified = run.classified(registry).checkpoint(eager=True)
+    classified = narrow(run.classified(registry)).checkpoint(eager=True)
     run.quarantine(classified).write.mode("overwrite").parquet(f"{path}/quarantine")
     write_events(run.events(classified), f"{path}/events")
     tables = EventTables.read(spark, f"{path}/events", run.catalogue)
