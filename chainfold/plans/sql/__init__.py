@@ -19,4 +19,5 @@ REFERENCE = {
     "header_link_audit": "header_link_audit",
     "filter_contract_logs": "filter_contract_logs",
     "holder_balances": "holder_balances",
+    "reorg_report": "reorg_report",
 }
