@@ -307,9 +307,10 @@ def vaults(t: EventTables, policy: DataFrame | None = None, flows: DataFrame | N
 
 
 def first_vault(vaults_df: DataFrame) -> DataFrame:
-    """Per chain, the vault created first (ties by id)."""
-    w = Window.partitionBy("chain_id").orderBy("created_at_block", "id")
-    return vaults_df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    """Per chain, the vault created first (ties by id): one aggregate, no sort of the vaults."""
+    cols = [c for c in vaults_df.columns if c != "chain_id"]
+    first = F.min_by(F.struct(*cols), F.struct("created_at_block", "id"))
+    return vaults_df.groupBy("chain_id").agg(first.alias("_v")).select("chain_id", *[F.col(f"_v.{c}") for c in cols])
 
 
 # ---------------------------------------------------------------------------- snapshots
