@@ -12,7 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainfold.llm.decontamination import find_contamination
 from chainfold.llm.packing import pack_documents
+from chainfold.llm.personal_data import BASE_KINDS, find_personal_data
+from chainfold.llm.quality import judge
+from chainfold.llm.simhash import near_duplicates
 from chainfold.llm.token_counts import count_tokens
 from chainfold.llm.token_files import read_token_files, write_token_files
 from chainfold.sources.store import new_run_dir
@@ -47,3 +51,41 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 2048 tokens."""
     counted = count_tokens(table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"), limit=2048)
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def simhash_components(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate components of all documents: 3-word shingles, up to 3 differing bits."""
+    return near_duplicates(table(spark, root, "documents"), shingle=3, distance=3)
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and the verdict of the base and the risk-controlled quality rules for all documents."""
+    judged = judge(table(spark, root, "documents"), table(spark, root, "labels"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that benchmark passages cover, and a digest of the items they are from."""
+    found = find_contamination(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    n_hit = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"])
+    ids = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(ids, 256).alias("items_sha256"), (F.size("items") > 0).alias("contaminated"),
+    )
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in all documents: counts and a digest of the base kinds, and every span."""
+    found = find_personal_data(table(spark, root, "documents"))
+
+    def written(spans: str):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["first"], s["last"])), ",")
+
+    def how_many(kind: str):
+        return F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = map(how_many, BASE_KINDS)
+    return found.select("doc_id", *counts, F.sha2(written("base_spans"), 256).alias("base_sha256"), written("spans").alias("spans"))

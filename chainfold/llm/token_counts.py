@@ -13,7 +13,7 @@ from heapq import heapify, heappop, heappush
 from pyspark.sql import DataFrame
 
 from chainfold.llm.batches import add_columns
-from chainfold.llm.tokens import Vocabulary, WordValues
+from chainfold.llm.tokens import Gap, Vocabulary, WordValues
 
 
 def count_after_merges(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
@@ -53,19 +53,19 @@ class Counter:
             return count_after_merges([*unit[:-1], unit[-1] + suffix], ranks)
 
         self.words = WordValues(self.vocabulary, count, 0)
-        self.marks = [s for s in self.vocabulary.special]
 
     def count(self, text: str | None) -> int:
         """Tokens of a text; special tokens written in it count as one each."""
         if not text:
             return 0
-        for mark in self.marks:
+        for mark in self.vocabulary.special:
             if mark in text:
                 return text.count(mark) + sum(map(self.count, text.split(mark)))
-        if self.vocabulary.needs_whole(text):
-            return self.words.total(self.vocabulary.units(text, after_space=False))
         first, *rest = text.split(" ")
-        n = self.words.first(first) + sum(map(self.words.__getitem__, rest))
+        try:
+            n = self.words.first(first) + sum(map(self.words.__getitem__, rest))
+        except Gap:
+            return self.words.first(text)
         self.words.trim()
         return n
 

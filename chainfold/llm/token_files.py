@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,14 +36,23 @@ BLOCK = (
 )
 
 
+@lru_cache(maxsize=1)
+def codecs() -> tuple:
+    return zstandard.ZstdCompressor(1), zstandard.ZstdDecompressor()
+
+
 def squeeze(ids: bytes) -> bytes:
     """32-bit ids with equal-rank bytes side by side, compressed: small ids take little space."""
-    return zstandard.compress(np.frombuffer(ids, np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    return codecs()[0].compress(np.frombuffer(ids, np.uint8).reshape(-1, 4).T.tobytes())
 
 
 def unsqueeze(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+    planes = np.frombuffer(codecs()[1].decompress(packed), np.uint8).reshape(4, -1)
+    ids = np.empty(planes.shape[1], "<u4")
+    parts = ids.view(np.uint8).reshape(-1, 4)
+    for k in range(4):
+        parts[:, k] = planes[k]
+    return ids
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
@@ -71,8 +81,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
 
 def count_ids(rows: Iterator[tuple]) -> Iterator[tuple]:
     counts = np.zeros(0, np.int64)
-    for (ids,) in rows:
-        more = np.bincount(unsqueeze(ids))
+    while some := [unsqueeze(ids) for (ids,) in islice(rows, 500)]:
+        more = np.bincount(np.concatenate(some))
         if len(more) > len(counts):
             counts = np.pad(counts, (0, len(more) - len(counts)))
         counts[: len(more)] += more

@@ -11,20 +11,22 @@ from __future__ import annotations
 
 import json
 import re
-from array import array
+import struct
 from collections.abc import Callable
 from functools import lru_cache, reduce
 from operator import add
 
-import numpy as np
 from tokenizers import Tokenizer
 
-#: A space that belongs to a longer run of white space, where units may span the cut.
-GAP = re.compile(r" (?=\s)|\s \Z")
 #: Letters followed by punctuation, which both split rules cut into exactly these two units.
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
-#: Words kept per worker; beyond it the cache starts afresh, so memory stays bounded.
-CACHED_WORDS = 700_000
+#: Words in a cache's current generation. A full one becomes the previous generation, from
+#: which words still in use return; memory stays bounded by two.
+CACHED_WORDS = 350_000
+
+
+class Gap(Exception):
+    """A space next to other white space, where units may span the cut."""
 
 
 def _byte_characters() -> list[str]:
@@ -49,6 +51,7 @@ class Vocabulary:
         with open(path, encoding="utf-8") as f:
             self.spec = json.load(f)
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.size = self.tokenizer.get_vocab_size()
         self.special = [t["content"] for t in self.spec["added_tokens"]]
         pre = self.spec["pre_tokenizer"] or {"type": None}
@@ -62,10 +65,6 @@ class Vocabulary:
     def whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def needs_whole(self, text: str) -> bool:
-        """Whether cutting the text at its spaces could change its units."""
-        return GAP.search(text) is not None or any(s in text for s in self.special)
-
     def units(self, word: str, after_space: bool = True) -> list[str]:
         """The units of a space-free word, spelt as in the vocabulary."""
         text = " " + word if after_space and self.keeps_space else word
@@ -86,18 +85,21 @@ class WordValues(dict):
         super().__init__()
         self.vocabulary, self.value, self.nothing = vocabulary, value, nothing
         self.space = BYTE_CHARACTERS[32] if vocabulary.keeps_space else ""
-        self.marks: dict[str, object] = {}
+        self.previous: dict[str, object] = {}
 
     def __missing__(self, word: str):
+        if (found := self.previous.get(word)) is not None:
+            self[word] = found
+            return found
+        if not word or word[0].isspace():
+            raise Gap
         if word.isascii() and word.isalpha():
             small = word.lower() if self.vocabulary.lowers else word
             found = self.value(self.space + word) if small == word else self[small]
         elif (m := PLAIN.fullmatch(word)) is None:
             found = self.total(self.vocabulary.units(word))
         elif m[2]:
-            if m[2] not in self.marks:
-                self.marks[m[2]] = self.value(m[2])
-            found = self[m[1]] + self.marks[m[2]]
+            found = self[m[1]] + self.value(m[2])
         else:
             found = self.value(self.space + written(word.lower() if self.vocabulary.lowers else word))
         self[word] = found
@@ -112,8 +114,8 @@ class WordValues(dict):
 
     def trim(self) -> None:
         if len(self) > CACHED_WORDS:
+            self.previous = dict(self)
             self.clear()
-            self.marks.clear()
 
 
 class Encoder:
@@ -121,25 +123,26 @@ class Encoder:
 
     def __init__(self, path: str):
         self.vocabulary = Vocabulary(path)
-        model = self.vocabulary.tokenizer.model
-        self.words = WordValues(
-            self.vocabulary, lambda unit: array("I", [t.id for t in model.tokenize(unit)]).tobytes(), b""
-        )
+        tokenize = self.vocabulary.model.tokenize
+        self.words = WordValues(self.vocabulary, lambda unit: as_bytes([t.id for t in tokenize(unit)]), b"")
 
     def encode(self, text: str | None) -> bytes:
         """Little-endian unsigned 32-bit ids of a text; none for a null or empty text."""
         if not text:
             return b""
-        if self.vocabulary.needs_whole(text):
+        if any(s in text for s in self.vocabulary.special):
             return as_bytes(self.vocabulary.whole(text))
         first, *rest = text.split(" ")
-        ids = self.words.first(first) + b"".join(map(self.words.__getitem__, rest))
+        try:
+            ids = self.words.first(first) + b"".join(map(self.words.__getitem__, rest))
+        except Gap:
+            return as_bytes(self.vocabulary.whole(text))
         self.words.trim()
         return ids
 
 
-def as_bytes(ids) -> bytes:
-    return np.asarray(ids, dtype="<u4").tobytes()
+def as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=2)
