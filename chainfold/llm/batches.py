@@ -9,8 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-#: Rows and (roughly) bytes after which a batch is handed on.
-BATCH_ROWS, BATCH_BYTES = 5_000, 16 << 20
+#: Rows taken and handed on at a time, and (roughly) bytes after which made rows are handed on.
+BATCH_ROWS, BATCH_BYTES = 1_000, 8 << 20
+
+
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that few are held as Python objects at once."""
+    for batch in batches:
+        yield from (batch.slice(at, BATCH_ROWS) for at in range(0, batch.num_rows, BATCH_ROWS))
 
 
 def add_columns(df: DataFrame, inputs: list[str], make: Callable, ddl: str) -> DataFrame:
@@ -28,8 +34,8 @@ def add_columns(df: DataFrame, inputs: list[str], make: Callable, ddl: str) -> D
     arrow, n_kept = to_arrow_schema(schema), len(keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            made = list(zip(*map(make, *(batch.column(i).to_pylist() for i in read)))) or [()] * len(added)
+        for batch in slices(batches):
+            made = list(zip(*map(make, *(batch.column(i).to_pylist() for i in read))))
             new = [pa.array(values, arrow.field(n_kept + k).type) for k, values in enumerate(made)]
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in keep), *new], names=schema.names)
 
@@ -42,7 +48,7 @@ def map_rows(df: DataFrame, make: Callable[[Iterator[tuple]], Iterator[tuple]],
     arrow = to_arrow_schema(schema)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
+        for batch in slices(batches):
             yield from zip(*(c.to_pylist() for c in batch.columns))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,9 +16,11 @@ from chainfold.llm.decontamination import find_contamination
 from chainfold.llm.packing import pack_documents
 from chainfold.llm.personal_data import BASE_KINDS, find_personal_data
 from chainfold.llm.quality import judge
+from chainfold.llm.sharding import hilbert_shards
 from chainfold.llm.simhash import near_duplicates
 from chainfold.llm.token_counts import count_tokens
 from chainfold.llm.token_files import read_token_files, write_token_files
+from chainfold.llm.toxicity import score_toxicity
 from chainfold.sources.store import new_run_dir
 
 
@@ -89,3 +91,18 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 
     counts = map(how_many, BASE_KINDS)
     return found.select("doc_id", *counts, F.sha2(written("base_spans"), 256).alias("base_sha256"), written("spans").alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of all documents, learned from labels outside the held-out quarter."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    scored = score_toxicity(table(spark, root, "documents"), table(spark, root, "labels").where(~held_out))
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def curve_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in 24 shards of equally many rows, near each other in size, source, language and id."""
+    placed = hilbert_shards(table(spark, root, "documents"), 24, ["size", "source", "lang", "doc_id"])
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )

@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 #: Words in a cache's current generation. A full one becomes the previous generation, from
 #: which words still in use return; memory stays bounded by two.
-CACHED_WORDS = 350_000
+CACHED_WORDS = 220_000
 
 
 class Gap(Exception):
