@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,9 +50,48 @@ def entity_id(block: Column | str = "block_number", log_index: Column | str = "l
     return F.format_string("%012d-%06d", block, log_index)
 
 
+def negated(c: Column) -> Column:
+    """-c to the last digit: Spark's unary minus rounds decimals to 34 digits."""
+    return F.lit(0) - c
+
+
 def sum0(c: Column) -> Column:
-    """Exact sum that skips NULLs and is 0 over no values (or only NULLs)."""
-    return F.coalesce(F.sum(c), F.lit(0).cast(NUM_TYPE)).cast(NUM_TYPE)
+    """Exact sum that skips NULLs and is 0 over no values; NULL when it needs more than 38 digits."""
+    return F.when(F.count(c) == 0, F.lit(0).cast(NUM_TYPE)).otherwise(F.try_sum(c)).cast(NUM_TYPE)
+
+
+# Amounts below this leave room in 38 digits for the products of the ladder; larger ones are
+# compared in two parts of 19 digits.
+ROOMY, PART = Decimal(10**33), Decimal(10**19)
+
+
+def _roomy(liquid: Column, exposure: Column) -> Column:
+    return liquid.between(-ROOMY, ROOMY) & exposure.between(-ROOMY, ROOMY)
+
+
+def _parts(n: Column) -> tuple[Column, Column]:
+    """n as high * 10^19 + low, both of n's sign."""
+    digits, sign = F.lpad(F.ltrim(n.cast("string"), F.lit("-")), 38, "0"), F.when(n < 0, -1).otherwise(1)
+    return tuple(F.substring(digits, at, 19).cast(UINT64_TYPE) * sign for at in (1, 20))
+
+
+def _sign(high: Column, low: Column) -> Column:
+    """Sign of high * 10^19 + low, where low may exceed 19 digits."""
+    carry = F.call_function("div", low, F.lit(PART))
+    return F.signum(F.when(high + carry != 0, high + carry).otherwise(low - carry * F.lit(PART)))
+
+
+def _wide(liquid: Column, exposure: Column, f: Callable) -> Column:
+    """`f` of the parts of exposure and capital (liquid + exposure), each computed once."""
+    (lh, ll), (eh, el) = _parts(liquid), _parts(exposure)
+    parts = F.struct(eh.alias("eh"), el.alias("el"), (lh + eh).alias("ch"), (ll + el).alias("cl"))
+    return F.transform(F.array(parts), lambda p: f((p["eh"], p["el"]), (p["ch"], p["cl"])))[0]
+
+
+def capital_is_positive(liquid: Column, exposure: Column) -> Column:
+    """Whether liquid + exposure > 0; NULL if either is unknown."""
+    wide = _wide(liquid, exposure, lambda _, capital: _sign(*capital) > 0)
+    return F.when(_roomy(liquid, exposure), liquid + exposure > 0).otherwise(wide)
 
 
 def _floor_div_mod(n: Column, d: Column) -> tuple[Column, Column]:
@@ -64,8 +106,29 @@ def _floor_div_mod(n: Column, d: Column) -> tuple[Column, Column]:
 
 def utilisation_ratio_at_least(liquid: Column, exposure: Column, threshold_bps: Column) -> Column:
     """exposure * 10000 / capital >= threshold, decided exactly (capital > 0 assumed)."""
-    capital = liquid + exposure
-    return exposure * F.lit(10000) >= threshold_bps.cast(NUM_TYPE) * capital
+    threshold = threshold_bps.cast("decimal(10,0)")
+    near = exposure * F.lit(10000) >= threshold * (liquid + exposure)
+    wide = _wide(
+        liquid, exposure,
+        lambda exposed, capital: _sign(*(e * F.lit(10000) - threshold * c for e, c in zip(exposed, capital))) >= 0,
+    )
+    return F.when(_roomy(liquid, exposure), near).otherwise(wide)
+
+
+def _wide_utilisation_bps(liquid: Column, exposure: Column) -> Column:
+    """`utilisation_bps` for amounts of up to 38 digits; NULL from 10^12 basis points."""
+    ratio = F.try_divide(exposure.cast("double") * 10000, liquid.cast("double") + exposure.cast("double"))
+    guess = F.when(F.abs(ratio) < 1e12, F.floor(ratio).cast("decimal(14,0)"))
+
+    def rounds_up(q: Column) -> Column:
+        def beyond_half(exposed: tuple, capital: tuple) -> Column:
+            side = _sign(*(e * F.lit(20000) - (q * 2 + 1) * c for e, c in zip(exposed, capital)))
+            return (side > 0) | ((side == 0) & (F.pmod(q, F.lit(2)) == 1))
+
+        return _wide(liquid, exposure, beyond_half).cast("int")
+
+    # the quotient in doubles is off by one at most, so the result is one of four neighbours
+    return guess - 1 + rounds_up(guess - 1) + rounds_up(guess) + rounds_up(guess + 1)
 
 
 def utilisation_bps(liquid: Column, exposure: Column) -> Column:
@@ -79,8 +142,9 @@ def utilisation_bps(liquid: Column, exposure: Column) -> Column:
         .otherwise(q)
     )
     return (
-        F.when(capital.isNull() | (capital <= 0), F.lit(0))
-        .otherwise(rounded)
+        F.when(~F.coalesce(capital_is_positive(liquid, exposure), F.lit(False)), F.lit(0))
+        .when(_roomy(liquid, exposure), rounded)
+        .otherwise(_wide_utilisation_bps(liquid, exposure))
         .cast("bigint")
     )
 
@@ -91,9 +155,8 @@ def tier_of(liquid: Column, exposure: Column, mid_t: Column, high_t: Column, cri
     Rungs are tested highest first with >= on the unrounded ratio, even when the
     thresholds are out of order; no positive capital means BASE.
     """
-    capital = liquid + exposure
     return (
-        F.when(capital.isNull() | (capital <= 0), F.lit("BASE"))
+        F.when(~F.coalesce(capital_is_positive(liquid, exposure), F.lit(False)), F.lit("BASE"))
         .when(utilisation_ratio_at_least(liquid, exposure, crit_t), F.lit("CRITICAL"))
         .when(utilisation_ratio_at_least(liquid, exposure, high_t), F.lit("HIGH"))
         .when(utilisation_ratio_at_least(liquid, exposure, mid_t), F.lit("MID"))

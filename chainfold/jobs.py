@@ -253,7 +253,7 @@ def recent_rows(spark, root, table: str = DEFAULT_TABLE, n: int = 10):
 
 def oldest_pending(spark, root, n: int = 50):
     """The first page of pending intents per chain, oldest first."""
-    return L.oldest_pending(V.pending_intents(V.intents(_ix(spark, root).tables)), n)
+    return L.oldest_pending(V.unfilled(V.intents(_ix(spark, root).tables)), n)
 
 
 def list_vaults(spark, root):
@@ -263,7 +263,7 @@ def list_vaults(spark, root):
 
 def capped_pending_page(spark, root, max_rows: int = 1000):
     """Pending intents of all chains capped at max_rows, reporting whether the cap cut the list short."""
-    return L.capped_pending_page(V.pending_intents(V.intents(_ix(spark, root).tables)), max_rows)
+    return L.capped_pending_page(V.unfilled(V.intents(_ix(spark, root).tables)), max_rows)
 
 
 def all_views(t, spark) -> dict[str, DataFrame]:
@@ -453,6 +453,18 @@ def stacked_vaults(spark, roots: dict[str, str]):
     return X.union_deployments({name: V.vaults(_ix(spark, root).tables) for name, root in roots.items()})
 
 
+def vaults_by_deployment(spark, root):
+    """Every vault's state, tagged with the factory whose contracts on that chain it belongs to."""
+    ix = _ix(spark, root)
+    factory = ix.vault_registry().select("chain_id", F.col("vault").alias("id"), F.concat_ws("-", "alias", "chain_id").alias("deployment"))
+    return V.vaults(ix.tables).join(factory, ["chain_id", "id"], "left")
+
+
+def intent_lifecycle_sla(spark, root, latencies: tuple[int, ...] = (60, 300, 3600, 86400)):
+    """Per route and day, the share of intents filled and settled within each of `latencies` seconds."""
+    return X.intent_lifecycle_sla(_merged(spark, root), latencies)
+
+
 # ---------------------------------------------------------------------------- reports
 def daily_protocol_activity(spark, root):
     """Daily intents, fills, settlements, volumes, fees and liquidity moves per chain."""

@@ -27,7 +27,7 @@ def with_words(df: DataFrame) -> DataFrame:
     topic_words = F.transform(
         F.slice("topics", 2, F.greatest(F.size("topics") - 1, F.lit(0))), lambda t: F.substring(t, 3, 64)
     )
-    data_hex = F.substring("data", 3, 1 << 30)
+    data_hex = F.expr("substring(data, 3)")
     data_words = F.when(
         F.col("data_words") > 0,
         F.transform(F.sequence(F.lit(0), F.col("data_words") - 1), lambda i: _word_hex(data_hex, i)),
@@ -78,7 +78,7 @@ def _param_text(ty: Column, slot: Column, words: Column, decs: Column, data_hex:
     )
     str_len = F.element_at(decs, F.col("n_indexed") + F.col("head_words") + 1).try_cast("bigint")
     str_start = (F.col("head_words") + 1) * 64 + 1
-    string_text = F.decode(F.unhex(F.substring(data_hex, str_start, str_len * 2)), "UTF-8")
+    string_text = F.unhex(F.substring(data_hex, str_start, str_len * 2)).cast("string")  # bytes unchanged
     return (
         F.when(ty == "address", F.concat(F.lit("0x"), F.substring(word, 25, 40)))
         .when(ty == "bytes32", F.concat(F.lit("0x"), word))
@@ -93,7 +93,7 @@ def decode_params(df: DataFrame) -> DataFrame:
     """Add `params`, a map of parameter name to text, for well-formed rows with a layout."""
     df = df if "_words" in df.columns else with_words(df)
     df = df.withColumn("_decs", words_to_decimal(F.col("_words")))
-    data_hex = F.substring("data", 3, 1 << 30)
+    data_hex = F.expr("substring(data, 3)")
     values = F.transform(
         F.col("param_types"),
         lambda ty, j: _param_text(ty, F.element_at("param_slots", j + 1), F.col("_words"), F.col("_decs"), data_hex),

@@ -222,7 +222,7 @@ def held_for_vault_open(settlements_df: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "INVARIANT_RULES", "Window", "amount_overflow_audit", "check_invariants", "check_parity",
+    "INVARIANT_RULES", "amount_overflow_audit", "check_invariants", "check_parity",
     "expired_pending_intents", "fill_fee_over_max", "fill_route_audit", "held_for_vault_open",
     "multi_filled_intents", "settlement_vault_mismatch",
 ]

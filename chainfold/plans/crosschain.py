@@ -78,6 +78,28 @@ def route_volume(merged: DataFrame) -> DataFrame:
     )
 
 
+def intent_lifecycle_sla(merged: DataFrame, latencies: tuple[int, ...]) -> DataFrame:
+    """Shares of a route's intents of a day that were filled and settled within given seconds.
+
+    Both run from creation; a missing fill or settlement never counts as within. One
+    grouping counts all latencies, which then become rows.
+    """
+    def within(event: str, seconds: int) -> F.Column:
+        taken = F.col(f"{event}_timestamp") - F.col("created_at_timestamp")
+        return F.count_if(taken <= seconds) / F.count(F.lit(1))
+
+    rows = F.array(*(
+        F.struct(
+            F.lit(s).cast("bigint").alias("within_seconds"), F.count(F.lit(1)).alias("intents"),
+            within("fill", s).alias("filled_share"), within("settlement", s).alias("settled_share"),
+        )
+        for s in latencies
+    ))
+    day = F.to_date(F.date_from_unix_date(F.floor(F.col("created_at_timestamp") / 86_400).cast("int"))).alias("day")
+    grouped = merged.groupBy("source_chain_id", "destination_chain_id", day).agg(rows.alias("r"))
+    return grouped.select("source_chain_id", "destination_chain_id", "day", F.inline("r"))
+
+
 def sender_activity(merged: DataFrame) -> DataFrame:
     return merged.groupBy("source_chain_id", "sender").agg(
         F.count(F.lit(1)).alias("intents"),

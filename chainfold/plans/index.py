@@ -83,7 +83,3 @@ def lazy_index(spark: SparkSession, feed: Feed) -> Index:
     session's checkpoint folder), so views over it do not decode again per table."""
     run = IndexRun.of(spark, feed)
     return Index(spark, feed, run.catalogue, EventTables(run.events().checkpoint(eager=True), run.catalogue), "")
-
-
-def events_frame(index: Index) -> DataFrame:
-    return index.tables.events

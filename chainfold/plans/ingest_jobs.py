@@ -3,7 +3,11 @@ coverage, status and quality reports."""
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import reduce
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
@@ -15,6 +19,8 @@ from chainfold.sources.catalogue import Catalogue
 from chainfold.sources.feed import Feed
 from chainfold.sources.store import EventTables, write_events
 
+#: Backfill windows whose events are written at the same time.
+WINDOWS_AT_ONCE = 8
 SUMMARY_SCHEMA = "chain_id bigint, table_name string, row_count bigint, min_block bigint, max_block bigint"
 
 
@@ -57,10 +63,6 @@ def write_typed_tables(spark: SparkSession, tables: EventTables, out: str, non_e
             spark.createDataFrame([], spec.schema).coalesce(1).write.mode("overwrite").parquet(path)
 
 
-def read_typed_table(spark: SparkSession, out: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/{name}")
-
-
 def ingest_event_tables(spark: SparkSession, feed: Feed, out: str) -> DataFrame:
     """The index job: registry, quarantine, event store and 36 typed tables written under `out`.
 
@@ -127,78 +129,45 @@ def _windows(spark, feed: Feed, catalogue: Catalogue, window: int) -> DataFrame:
 
 
 def backfill_by_block_windows(
-    spark: SparkSession,
-    feed: Feed,
-    out: str,
-    window: int = 4000,
-    rows_per_commit: int = 2_000_000,
-    stop_after_commits: int | None = None,
+    spark: SparkSession, feed: Feed, out: str, window: int = 4000, stop_after_commits: int | None = None
 ) -> DataFrame:
     """Cold catch-up in consecutive block windows per chain, committing each window.
 
-    Windows run in order. A commit covers one or more consecutive windows (up to
-    `rows_per_commit` feed rows), writes their events under their window id with
-    dynamic overwrite, merges newly discovered vaults into the registry, then
-    records the last committed window per chain in a `progress` table. A restart
-    resumes after it. A vault found in a window routes that window's logs and all
-    later ones, since later windows read the merged registry.
+    The vault registry is found first, with one narrow scan of the factories' logs, and kept
+    under a new version; a vault's creation block says from where on its logs count. Every
+    window with logs is then one job over its own block range, which the scan filters by,
+    and adds a row to `progress` once its events are written. A restart goes on with the
+    first window without such a row; what a stopped job left of a window is overwritten.
     """
     cat = Catalogue.load(feed.contracts, feed.signatures)
-    bounds = _windows(spark, feed, cat, window).collect()  # one row per chain
-    progress = {r.chain_id: r.window_id for r in _read_or_none(spark, f"{out}/progress", "chain_id bigint, window_id bigint").collect()}
-    b = {r.chain_id: (r.first_block, r.last_block) for r in bounds}
-    widx = F.floor((F.col("block_number") - F.col("first_block")) / window).cast("bigint")
-    bdf = spark.createDataFrame([(c, f, l) for c, (f, l) in b.items()], "chain_id bigint, first_block bigint, last_block bigint")
-    logs = feed.logs.join(F.broadcast(bdf), "chain_id").where(
-        (F.col("block_number") >= F.col("first_block")) & (F.col("block_number") <= F.col("last_block"))
-    ).withColumn("window_id", widx)
-    # Rows per window decide how windows group into commits (one row per non-empty window).
-    sizes = logs.groupBy("chain_id", "window_id").count().orderBy("chain_id", "window_id").collect()
-    plan: list[tuple[int, int, int]] = []  # (chain, first window, last window)
-    for chain in sorted(b):
-        done = progress.get(chain, -1)
-        run_start, run_rows = None, 0
-        for r in (s for s in sizes if s.chain_id == chain and s.window_id > done):
-            if run_start is None:
-                run_start = r.window_id
-            run_rows += r["count"]
-            if run_rows >= rows_per_commit:
-                plan.append((chain, run_start, r.window_id))
-                run_start, run_rows = None, 0
-        last_w = (b[chain][1] - b[chain][0]) // window
-        if last_w > done:
-            plan.append((chain, done + 1 if run_start is None else run_start, last_w))
-    registry_path = f"{out}/registry"
-    commits = 0
-    for chain, w0, w1 in plan:
-        if stop_after_commits is not None and commits >= stop_after_commits:
-            break
-        part = logs.where((F.col("chain_id") == chain) & F.col("window_id").between(w0, w1)).drop(
-            "first_block", "last_block", "window_id"
+    versions = f"{out}/registry/{uuid.uuid4().hex}"
+    IndexRun(feed, cat, spark).registry().write.parquet(versions)
+    registry = spark.read.parquet(versions)
+    bounds = _windows(spark, feed, cat, window)
+    done = _read_or_none(spark, f"{out}/progress", "chain_id bigint, window_id bigint")
+    number = F.floor((F.col("block_number") - F.col("first_block")) / window).cast("bigint")
+    inside = F.col("block_number").between(F.col("first_block"), F.col("last_block"))
+    todo = (
+        feed.logs.select("chain_id", "block_number").join(F.broadcast(bounds), "chain_id").where(inside)  # a row per chain
+        .select("chain_id", number.alias("window_id"), "first_block", "last_block").distinct()
+        .join(done, ["chain_id", "window_id"], "left_anti").orderBy("chain_id", "window_id")
+    )
+
+    def write(w) -> tuple[int, int]:
+        first = w.first_block + w.window_id * window
+        here = (F.col("chain_id") == w.chain_id) & F.col("block_number").between(first, min(first + window - 1, w.last_block))
+        run = IndexRun(replace(feed, logs=feed.logs.where(here), blocks=feed.blocks.where(here)), cat, spark)
+        run.events(run.classified(registry)).coalesce(1).write.mode("overwrite").parquet(
+            f"{out}/events/chain={w.chain_id}/window={w.window_id}"
         )
-        sub = feed.with_logs(part)
-        run = IndexRun(sub, cat, spark)
-        found = run.registry()
-        known = _read_or_none(spark, registry_path, None)
-        if known is not None:
-            found = known.unionByName(found).groupBy("chain_id", "vault", "alias", "abi_name", "child_events").agg(
-                F.min_by(F.struct("created_block", "created_log_index", "created_tx_hash"),
-                         F.struct("created_block", "created_log_index")).alias("c")
-            ).select("chain_id", "vault", "c.*", "alias", "abi_name", "child_events")
-        staged = f"{out}/registry_next"
-        found.write.mode("overwrite").parquet(staged)
-        registry = spark.read.parquet(staged)
-        events = run.events(run.classified(registry))
-        events = events.withColumn("window_id", F.floor(
-            (F.col("block_number") - F.lit(b[chain][0])) / window).cast("bigint"))
-        (events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("chain_id", "window_id").parquet(f"{out}/events"))
-        registry.write.mode("overwrite").parquet(registry_path)
-        progress[chain] = w1
-        spark.createDataFrame(sorted(progress.items()), "chain_id bigint, window_id bigint").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(f"{out}/progress")
-        commits += 1
+        return w.chain_id, w.window_id
+
+    # a few windows are written at a time; they are committed in order
+    with ThreadPoolExecutor(WINDOWS_AT_ONCE) as pool:
+        for chain_id, window_id in pool.map(write, islice(todo.toLocalIterator(), stop_after_commits)):
+            spark.range(1).select(F.lit(chain_id).alias("chain_id"), F.lit(window_id).alias("window_id")).coalesce(1).write.mode(
+                "append"
+            ).parquet(f"{out}/progress")
     written = _read_or_none(spark, f"{out}/events", "chain_id bigint, table_name string, block_number bigint")
     return table_summary(spark, written, cat)
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainfold.functions.columns import NUM_TYPE, sum0, text_flag
+from chainfold.functions.columns import NUM_TYPE, negated, sum0, text_flag
 from chainfold.plans.views import (
     FACTORY, LIMIT_FIELDS, POLICY_FIELDS, RECEIVER_ABI, ROUTER, VAULT, _policy_fields, union_all, vault_movements,
 )
@@ -213,7 +213,7 @@ def lp_share_balances(t: EventTables, policy: DataFrame) -> DataFrame:
     )
     wd = t.table(f"{VAULT}__withdraw").select(
         "chain_id", F.col("address").alias("vault"), F.col("shareOwner").alias("holder"),
-        (-F.col("shares_dec")).alias("d_shares"), F.lit(None).cast(NUM_TYPE).alias("a_in"),
+        negated(F.col("shares_dec")).alias("d_shares"), F.lit(None).cast(NUM_TYPE).alias("a_in"),
         F.col("assets_dec").alias("a_out"), "block_number",
     )
     known = policy.select("chain_id", "vault")

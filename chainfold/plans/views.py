@@ -18,6 +18,7 @@ from chainfold.functions.columns import (
     ZERO_ADDRESS,
     event_id,
     fee_for_tier,
+    negated,
     sum0,
     text_flag,
     tier_of,
@@ -208,16 +209,16 @@ def movements(t: EventTables) -> DataFrame:
         zero.alias("d_exposure"), F.lit(None).cast("string").alias("intent_id"),
     )
     wd = t.table(f"{VAULT}__withdraw").select(
-        *cols, F.lit("WITHDRAW").alias("kind"), (-F.col("assets_dec")).alias("d_liquid"),
+        *cols, F.lit("WITHDRAW").alias("kind"), negated(F.col("assets_dec")).alias("d_liquid"),
         zero.alias("d_exposure"), F.lit(None).cast("string").alias("intent_id"),
     )
     fill = t.table(f"{VAULT}__fast_filled").select(
-        *cols, F.lit("FILL").alias("kind"), (-F.col("outputAmount_dec")).alias("d_liquid"),
+        *cols, F.lit("FILL").alias("kind"), negated(F.col("outputAmount_dec")).alias("d_liquid"),
         F.col("outputAmount_dec").alias("d_exposure"), F.col("intentId").alias("intent_id"),
     )
     reimb = t.table(f"{VAULT}__reimbursement_recorded").select(
         *cols, F.lit("REIMBURSEMENT").alias("kind"), F.col("amountReceived_dec").alias("d_liquid"),
-        (-F.col("exposureCleared_dec")).alias("d_exposure"), F.col("intentId").alias("intent_id"),
+        negated(F.col("exposureCleared_dec")).alias("d_exposure"), F.col("intentId").alias("intent_id"),
     )
     return union_all([dep, wd, fill, reimb]).withColumnRenamed("address", "vault")
 
@@ -441,7 +442,12 @@ def intents(t: EventTables, fills_df: DataFrame | None = None, settlements_df: D
 
 def pending_intents(intents_df: DataFrame) -> DataFrame:
     """Intents with no fill on their own chain, oldest first."""
-    return intents_df.where(F.col("fast_status") == "PENDING").orderBy("created_at_timestamp", "id", "chain_id")
+    return unfilled(intents_df).orderBy("created_at_timestamp", "id", "chain_id")
+
+
+def unfilled(intents_df: DataFrame) -> DataFrame:
+    """The same intents in no order, for callers that rank or page them."""
+    return intents_df.where(F.col("fast_status") == "PENDING")
 
 
 # ---------------------------------------------------------------------------- protocol state

@@ -18,8 +18,6 @@ from pyspark.sql import types as T
 from chainfold.functions.columns import NUM_TYPE, UINT64_TYPE
 
 TEMPLATE_COLUMNS = ("factory_alias", "factory_event", "child_param", "child_events")
-# A manifest or catalogue with more rows than this is not configuration.
-MAX_CONFIG_ROWS = 100_000
 
 ENVELOPE = T.StructType(
     [
@@ -150,10 +148,7 @@ class Catalogue:
 
     @classmethod
     def load(cls, contracts: DataFrame, signatures: DataFrame) -> "Catalogue":
-        sig_rows = signatures.limit(MAX_CONFIG_ROWS + 1).collect()
-        con_rows = contracts.limit(MAX_CONFIG_ROWS + 1).collect()
-        if len(sig_rows) > MAX_CONFIG_ROWS or len(con_rows) > MAX_CONFIG_ROWS:
-            raise ValueError("manifest or ABI catalogue is too large to be configuration")
+        sig_rows, con_rows = signatures.collect(), contracts.collect()
         layouts = tuple(
             sorted(
                 (

@@ -9,7 +9,6 @@ ABI name, with exact text and a decimal(38,0) companion for uint256.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -23,22 +22,13 @@ from chainfold.sources.catalogue import Catalogue, TableSpec
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables: the session's checkpoint directory.
 
-    On a cluster it must be configured (a folder every executor can reach); a local
-    session without one gets a private folder on this machine.
+    Without one it is a folder in the warehouse, which all executors reach as well.
     """
-    d = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    d = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d and spark.sparkContext.master.startswith("local"):
-        # Local mode: every executor runs on this machine, so a private folder is shared.
-        d = tempfile.mkdtemp(prefix="chainfold-")
-        spark.sparkContext.setCheckpointDir(d)
-        d = spark.sparkContext.getCheckpointDir() or d
-    if not d:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a location every executor can reach"
-        )
+        context.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/chainfold-work")
+        d = context.getCheckpointDir()
     return d.rstrip("/")
 
 

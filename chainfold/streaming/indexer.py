@@ -45,8 +45,6 @@ PROTOCOL_PARTIAL = "chain_id bigint, intents bigint, trades bigint, fills bigint
     "max_block bigint, max_ts bigint"
 HOURLY_PARTIAL = "chain_id bigint, window_start timestamp, vault string, fills bigint, volume decimal(38,0)"
 ADVANCE = "chain_id bigint, as_of bigint, refreshes bigint, moved boolean, dirty boolean"
-# Newly found vaults per batch up to which earlier rows are re-read with a pushed-down IN filter.
-RESCAN_LIST_MAX = 10_000
 VIEW_NAMES = (
     "vault_policy", "fills", "settlements", "vault_flows", "vaults", "fee_snapshots", "intents",
     "pending_intents", "protocol_state", "vault",
@@ -124,21 +122,9 @@ class StreamIndexer:
         rows = raw
         prior = self._history("bronze", batch_id)
         if prior is not None:
-            found_now = [
-                (r.chain_id, r.vault)
-                for r in new_vaults.select("chain_id", "vault").limit(RESCAN_LIST_MAX + 1).collect()
-            ]
-            if len(found_now) <= RESCAN_LIST_MAX:
-                # few new vaults: an IN filter on the sorted address column prunes row groups
-                wanted = F.lit(False)
-                for chain in sorted({c for c, _ in found_now}):
-                    addrs = [v for c, v in found_now if c == chain]
-                    wanted = wanted | ((F.col("chain_id") == chain) & F.col("_address").isin(addrs))
-                rescan = prior.where(wanted)
-            else:
-                rescan = prior.join(
-                    new_vaults.select("chain_id", F.col("vault").alias("_address")), ["chain_id", "_address"], "left_semi"
-                )
+            rescan = prior.join(
+                new_vaults.select("chain_id", F.col("vault").alias("_address")), ["chain_id", "_address"], "left_semi"
+            )
             rows = raw.unionByName(rescan.select(*RAW_COLUMNS))
         flagged = flag_canonical(
             rows.select(*[F.col(c).alias(f"raw_{c}") for c in RAW_COLUMNS], *RAW_COLUMNS), blocks
@@ -473,4 +459,4 @@ def log_stream(spark: SparkSession, landing: str, schema, files_per_batch: int =
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
-__all__ = ["StreamIndexer", "log_stream", "reduce", "seq"]
+__all__ = ["StreamIndexer", "log_stream"]
