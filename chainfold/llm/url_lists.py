@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainfold.sources.store import new_run_dir
+
 HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
 
 
@@ -27,6 +29,17 @@ def intervals(entries: DataFrame) -> DataFrame:
     return known.withColumn("until", following).where("listed").select("domain", F.col("dated").alias("since"), "until")
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """The same rows, written and read back.
+
+    A grouped table keeps its grouping in a join, and Spark then cannot split the rows of a
+    popular host or domain on the other side among tasks. A written table has none.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def listed_at_fetch(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """`captures` (`url`, `fetched_at`) with `host`, `listed_domain` and `blocked`.
 
@@ -40,7 +53,8 @@ def listed_at_fetch(captures: DataFrame, entries: DataFrame) -> DataFrame:
     parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     hosts = captures.where("host is not null").select("host").distinct().withColumn("domain", F.explode(parents))
     listing = F.struct(F.length("domain").alias("n"), "domain", "since", "until")
-    by_host = hosts.join(intervals(entries), "domain").groupBy("host").agg(F.collect_set(listing).alias("listings"))
+    found = hosts.join(stored(intervals(entries), "listings"), "domain")
+    by_host = stored(found.groupBy("host").agg(F.collect_set(listing).alias("listings")), "listings-by-host")
     time = F.col("fetched_at")
     active = F.filter("listings", lambda x: (x["since"] <= time) & (x["until"].isNull() | (time < x["until"])))
     found = captures.join(by_host, "host", "left").withColumn("listed_domain", F.array_max(active)["domain"])
