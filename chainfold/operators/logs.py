@@ -46,7 +46,7 @@ def canonical_headers(blocks: DataFrame) -> DataFrame:
 
 
 def flag_canonical(logs: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Lower-cased feed rows with `canonical` and the header's `block_timestamp` (NULL if orphaned).
+    """Lower-cased feed rows with `has_header`, `canonical` and the header's `block_timestamp` (NULL if orphaned).
 
     Row count and multiplicity are unchanged, so rejected rows can be reported one
     for one.
@@ -61,9 +61,9 @@ def mark_canonical(lowered: DataFrame, blocks: DataFrame) -> DataFrame:
     )
     joined = lowered.join(headers, ["chain_id", "block_number"], "left")
     canonical = (F.col("_hdr_hash") == F.col("block_hash")) & ~F.coalesce(F.col("removed"), F.lit(False))
-    return joined.withColumn("canonical", F.coalesce(canonical, F.lit(False))).withColumn(
-        "block_timestamp", F.when(F.col("canonical"), F.col("block_timestamp"))
-    ).drop("_hdr_hash")
+    return joined.withColumns(
+        {"has_header": F.col("_hdr_hash").isNotNull(), "canonical": F.coalesce(canonical, F.lit(False))}
+    ).withColumn("block_timestamp", F.when(F.col("canonical"), F.col("block_timestamp"))).drop("_hdr_hash")
 
 
 def canonical_logs(logs: DataFrame, blocks: DataFrame) -> DataFrame:

@@ -2,17 +2,20 @@
 
 Each micro-batch of raw feed rows is handled idempotently under its batch id:
 
-1. The rows land in the bronze table (``bronze/batch_id=N``), kept so logs of a
-   vault seen before its creation log can be routed once the vault is found.
+1. The rows are checked against the stored headers and land in the bronze table
+   (``bronze/batch_id=N``), kept so logs of a vault seen before its creation log can
+   be routed once the vault is found. Rows whose block has no header yet wait: they
+   join every following batch until it has one.
 2. New vault creations are merged into the registry (a new version per batch).
-3. The batch's rows, plus earlier bronze rows of newly found vaults, are
-   validated and classified; rejected rows go to the quarantine, accepted logs
-   not already stored are decoded into the event store (``events/batch_id=N``).
+3. The rows with a header, plus earlier ones of vaults newly found or now known to be
+   older, are classified; rejected rows go to the quarantine, accepted logs not
+   already stored are decoded into the event store (``events/batch_id=N``).
 4. Mergeable partial aggregates (vault flows, protocol totals, hourly fills) are
    updated from the new events only, and the vault balance table is upserted
    for the vaults that changed.
-5. Optionally, for chains whose last indexed block moved, the ten views are
-   recomputed at that block and written with their ``as_of``.
+5. Optionally, for chains whose last block moved, the ten views are recomputed at that
+   block and written with their ``as_of``. The last block is the greatest among the
+   headers fetched no later than the logs received so far.
 6. A commit marker records the batch. A replayed batch (after a crash) rewrites
    the same folders, and state is always read from the last committed batch,
    so restarts neither lose nor double count.
@@ -23,7 +26,7 @@ the number of logs; only bronze and the event store grow with the feed.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +34,7 @@ from pyspark.sql import functions as F
 
 from chainfold.functions.columns import NUM_TYPE, ZERO_ADDRESS, seq, sum0, text_flag
 from chainfold.operators.index import RAW_COLUMNS, accepted_events, classify, discover_vaults, watch_list
-from chainfold.operators.logs import flag_canonical
+from chainfold.operators.logs import flag_canonical, lower_hex
 from chainfold.plans import views as V
 from chainfold.sources.catalogue import Catalogue
 from chainfold.sources.feed import Feed
@@ -44,7 +47,7 @@ PROTOCOL_PARTIAL = "chain_id bigint, intents bigint, trades bigint, fills bigint
     "vaults bigint, out_sum decimal(38,0), clr_sum decimal(38,0), min_fill_ts bigint, fee_sum decimal(38,0), " \
     "max_block bigint, max_ts bigint"
 HOURLY_PARTIAL = "chain_id bigint, window_start timestamp, vault string, fills bigint, volume decimal(38,0)"
-ADVANCE = "chain_id bigint, as_of bigint, refreshes bigint, moved boolean, dirty boolean"
+ADVANCE = "chain_id bigint, as_of bigint, refreshes bigint, moved boolean, dirty boolean, reached bigint"
 VIEW_NAMES = (
     "vault_policy", "fills", "settlements", "vault_flows", "vaults", "fee_snapshots", "intents",
     "pending_intents", "protocol_state", "vault",
@@ -56,9 +59,17 @@ def _sum_merge(c: str) -> F.Column:
 
 
 class StreamIndexer:
-    """Keeps an event index and its aggregates current from a stream of raw feed rows."""
+    """Keeps an event index and its aggregates current from a stream of raw feed rows.
 
-    def __init__(self, spark: SparkSession, feed: Feed, out: str, refresh_views: bool = False):
+    `headers` returns the block headers stored by now and is called for every batch; without
+    it they are those of `feed`.
+    """
+
+    def __init__(
+        self, spark: SparkSession, feed: Feed, out: str, refresh_views: bool = False,
+        headers: Callable[[], DataFrame] | None = None,
+    ):
+        self.headers = headers or (lambda: feed.blocks)
         self.spark = spark
         self.feed = feed
         self.out = out.rstrip("/")
@@ -102,37 +113,42 @@ class StreamIndexer:
     # ------------------------------------------------------------------ one micro-batch
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark, cat = self.spark, self.catalogue
-        blocks = self.feed.blocks
-        landed = batch.select(*RAW_COLUMNS, F.lower("address").alias("_address"))
-        raw = self._write_version(
-            landed.sortWithinPartitions("chain_id", "_address"), "bronze", batch_id
-        ).select(*RAW_COLUMNS)
+        blocks = self.headers()
+        arrived = batch.select(*RAW_COLUMNS)
+        history = self._history("bronze", batch_id)
+        if history is not None:
+            arrived = arrived.unionByName(_waiting(history, min(self.last, batch_id - 1)))
+        marked = flag_canonical(arrived.select(*_raw_copies(), *RAW_COLUMNS), blocks.where(_block_ranges(arrived)))
+        landed = marked.select(
+            *_originals(), F.col("address").alias("_address"), "has_header", "canonical", "block_timestamp"
+        )
+        landed = self._write_version(landed.sortWithinPartitions("chain_id", "_address"), "bronze", batch_id)
+        rows = landed.where("has_header")
 
         # 2. registry
         old_reg = self._state("registry", _REGISTRY_SCHEMA, batch_id)
-        found = discover_vaults(flag_canonical(raw, blocks), cat, spark)
+        found = discover_vaults(_flagged(rows), cat, spark)
         merged = old_reg.unionByName(found).groupBy("chain_id", "vault", "alias", "abi_name", "child_events").agg(
             F.min_by(F.struct("created_block", "created_log_index", "created_tx_hash"),
                      F.struct("created_block", "created_log_index")).alias("c")
         ).select("chain_id", "vault", "c.*", "alias", "abi_name", "child_events")
         reg = self._write_version(merged, "registry", batch_id)
-        new_vaults = reg.join(old_reg.select("chain_id", "vault"), ["chain_id", "vault"], "left_anti")
-
-        # 3. classify this batch plus earlier rows of new vaults
-        rows = raw
-        prior = self._history("bronze", batch_id)
-        if prior is not None:
-            rescan = prior.join(
-                new_vaults.select("chain_id", F.col("vault").alias("_address")), ["chain_id", "_address"], "left_semi"
+
+        # 3. classify the rows plus earlier ones of new vaults, and of older vaults from their new start on
+        if history is not None:
+            known = old_reg.select("chain_id", "vault", F.col("created_block").alias("known_from"))
+            changed = reg.join(known, ["chain_id", "vault"], "left").where(
+                "known_from is null or created_block < known_from"
+            ).select("chain_id", F.col("vault").alias("_address"), "created_block", "known_from")
+            rescan = history.where("has_header").join(changed, ["chain_id", "_address"]).where(
+                "known_from is null or (canonical and block_number >= created_block and block_number < known_from)"
             )
-            rows = raw.unionByName(rescan.select(*RAW_COLUMNS))
-        flagged = flag_canonical(
-            rows.select(*[F.col(c).alias(f"raw_{c}") for c in RAW_COLUMNS], *RAW_COLUMNS), blocks
-        )
+            rows = rows.unionByName(rescan.select(*rows.columns))
+        flagged = _flagged(rows)
         classified = classify(flagged, watch_list(reg, cat, spark), cat.layouts_frame(spark))
         classified = classified.checkpoint(eager=True)
         classified.where(F.col("reason").isNotNull()).select(
-            *[F.col(f"raw_{c}").alias(c) for c in RAW_COLUMNS], "reason"
+            *_originals(), "reason"
         ).write.mode("overwrite").parquet(self._path("quarantine", batch_id))
         fresh = accepted_events(classified)
         stored = self._history("events", batch_id)
@@ -168,19 +184,16 @@ class StreamIndexer:
         self._upsert_balances(batch_id, t_new, vault_state)
 
         # 5. refresh on advance; late events below the last block mark the chain dirty
-        canon_blocks = flagged.where("canonical").groupBy("chain_id").agg(F.max("block_number").alias("b"))
         touched = new_events.select("chain_id").distinct().withColumn("touched", F.lit(True))
-        prev = self._state("advance", ADVANCE, batch_id)
-        adv = prev.join(canon_blocks, "chain_id", "full_outer").join(touched, "chain_id", "left").select(
-            "chain_id",
-            F.greatest(F.col("as_of"), F.col("b")).alias("as_of"),
-            F.coalesce("refreshes", F.lit(0)).alias("refreshes"),
-            (F.col("b") > F.coalesce(F.col("as_of"), F.lit(-1))).alias("moved"),
-            (F.coalesce("dirty", F.lit(False)) | F.coalesce("touched", F.lit(False))).alias("dirty"),
+        prev = self._advance(batch_id)
+        times = landed.select(F.unix_micros("fetched_at").alias("reached")).unionByName(prev.select("reached"))
+        reached = times.agg(F.max("reached").alias("reached")).first().reached
+        seen = blocks.where(F.unix_micros("fetched_at") <= F.lit(reached).cast("bigint"))
+        adv = _advanced(prev, seen).join(touched, "chain_id", "left").select(
+            "chain_id", "as_of", "refreshes", "moved",
+            (~F.col("moved") & (F.col("dirty") | F.coalesce("touched", F.lit(False)))).alias("dirty"),
+            F.lit(reached).cast("bigint").alias("reached"),
         )
-        adv = adv.withColumn("moved", F.coalesce("moved", F.lit(False)))
-        adv = adv.withColumn("refreshes", F.col("refreshes") + F.when(F.col("moved"), 1).otherwise(0))
-        adv = adv.withColumn("dirty", F.col("dirty") & ~F.col("moved"))
         adv = self._write_version(adv, "advance", batch_id)
         if self.refresh_views:
             self._refresh(batch_id, adv.where("moved"))
@@ -245,28 +258,42 @@ class StreamIndexer:
         query.stop()
 
     def flush(self) -> None:
-        """After the stream is drained, refresh chains that got late events since their last refresh."""
+        """After the stream is drained, when all headers are seen, refresh every chain whose last
+        block moved or that got events since its last refresh."""
         if not self.refresh_views or self.last < 0:
             return
-        adv = self._read(self._path("advance", self.last), ADVANCE)
-        dirty = adv.where("dirty")
-        if not dirty.take(1):
-            return
-        self._refresh(self.last, dirty)
-        done = adv.withColumn("refreshes", F.col("refreshes") + F.when(F.col("dirty"), 1).otherwise(0)).withColumn(
-            "dirty", F.lit(False)
-        )
-        flushed = f"{self.out}/advance_flushed"
-        done.write.mode("overwrite").parquet(flushed)
-        self.spark.read.parquet(flushed).write.mode("overwrite").parquet(self._path("advance", self.last))
+        adv = _advanced(self._advance(self.last + 1), self.headers())
+        adv = adv.withColumn("refreshes", F.col("refreshes") + (F.col("dirty") & ~F.col("moved")).cast("int"))
+        adv = adv.withColumns({"moved": F.col("moved") | F.col("dirty"), "dirty": F.lit(False)})
+        rows = adv.select(*self._advance(self.last + 1).columns).collect()  # one row per chain
+        if any(r.moved for r in rows):
+            adv = self.spark.createDataFrame(rows, ADVANCE)
+            self._refresh(self.last, adv.where("moved"))
+            self._write_version(adv, "advance_drained", self.last)
+
+    def _advance(self, before: int) -> DataFrame:
+        """Each chain's last block and refreshes: as drained after the last batch, else as that batch left them."""
+        drained = self._read(self._path("advance_drained", min(self.last, before - 1)))
+        return self._state("advance", ADVANCE, before) if drained is None else drained
 
     # ------------------------------------------------------------------ outputs
     def events(self) -> DataFrame:
         return self._all_events(self._last_committed())
 
     def quarantine(self) -> DataFrame:
-        df = self._read(self._path("quarantine"))
-        return df.where(F.col("batch_id") <= self._last_committed()).drop("batch_id")
+        """Rejected rows, with those that still wait for a header counted as orphaned."""
+        last = self._last_committed()
+        reg = self._read(self._path("registry", last), _REGISTRY_SCHEMA)
+        rejected = self._read(self._path("quarantine")).where(F.col("batch_id") <= last).drop("batch_id")
+        older = reg.select(F.col("chain_id").alias("_chain"), "vault", "created_block")
+        now_valid = (
+            (F.col("reason") == "BEFORE_START") & (F.col("chain_id") == F.col("_chain"))
+            & (F.lower("address") == F.col("vault")) & (F.col("block_number") >= F.col("created_block"))
+        )
+        watched = watch_list(reg, self.catalogue, self.spark).select("chain_id", F.col("address").alias("_address"))
+        waiting = _waiting(self._read(self._path("bronze")), last).withColumn("_address", F.lower("address"))
+        waiting = waiting.join(watched, ["chain_id", "_address"], "left_semi").drop("_address")
+        return rejected.join(older, now_valid, "left_anti").unionByName(waiting.withColumn("reason", F.lit("ORPHANED")))
 
     def vault_balances(self) -> DataFrame:
         return self._read(self._path("balances", self._last_committed()), _BALANCE_SCHEMA)
@@ -289,8 +316,7 @@ class StreamIndexer:
         return written.join(latest, ["chain_id", "as_of"], "left_semi").drop("as_of")
 
     def advance(self) -> DataFrame:
-        a = self._read(self._path("advance", self._last_committed()), ADVANCE)
-        return a.select("chain_id", "as_of", F.col("refreshes").cast("bigint").alias("refreshes"))
+        return self._advance(self._last_committed() + 1).select("chain_id", "as_of", F.col("refreshes").cast("bigint").alias("refreshes"))
 
 
 _REGISTRY_SCHEMA = (
@@ -310,6 +336,35 @@ _EMPTY_EVENTS = (
 )
 
 
+def _raw_copies() -> list[F.Column]:
+    return [F.col(c).alias(f"raw_{c}") for c in RAW_COLUMNS]
+
+
+def _originals() -> list[F.Column]:
+    return [F.col(f"raw_{c}").alias(c) for c in RAW_COLUMNS]
+
+
+def _waiting(bronze: DataFrame, batch_id: int) -> DataFrame:
+    """Rows that had no header when batch `batch_id` was processed."""
+    return bronze.where((F.col("batch_id") == batch_id) & ~F.col("has_header")).select(*RAW_COLUMNS)
+
+
+def _flagged(bronze: DataFrame) -> DataFrame:
+    """Bronze rows as the index takes them: lower-cased, with the originals as `raw_*`."""
+    return lower_hex(bronze.select(*_raw_copies(), *RAW_COLUMNS, "canonical", "block_timestamp"))
+
+
+def _advanced(before: DataFrame, headers: DataFrame) -> DataFrame:
+    """`before` (see ADVANCE) with each chain's last block among `headers` and whether it moved."""
+    last = headers.groupBy("chain_id").agg(F.max("block_number").alias("b"))
+    moved = F.coalesce(F.col("b") > F.coalesce("as_of", F.lit(-1)), F.lit(False))
+    return before.drop("moved").join(last, "chain_id", "full_outer").select(
+        "chain_id", F.greatest("as_of", "b").alias("as_of"),
+        (F.coalesce("refreshes", F.lit(0)) + moved.cast("int")).cast("bigint").alias("refreshes"), moved.alias("moved"),
+        F.coalesce("dirty", F.lit(False)).alias("dirty"), "reached",
+    )
+
+
 def _block_ranges(rows: DataFrame) -> F.Column:
     """A filter matching each chain's block range in `rows` (one small row per chain).
 
