@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainfold.operators.index import IndexRun
+from chainfold.operators.logs import canonical_logs
 from chainfold.plans import audits as A
 from chainfold.plans import crosschain as X
 from chainfold.plans import ingest_jobs as J
@@ -54,9 +56,9 @@ def quarantine_chain_logs(spark, root):
 
 def filter_contract_logs(spark, root):
     """Canonical logs of the manifest's fixed contracts from each start block on, tagged with the alias."""
-    ix = _ix(spark, root)
+    index = IndexRun.of(spark, Feed.from_dir(spark, root))
     from chainfold.operators.index import filter_contract_logs as run
-    return run(ix.run.canonical(), ix.catalogue.fixed_frame(spark)).select(
+    return run(index.canonical(), index.catalogue.fixed_frame(spark)).select(
         "chain_id", "block_number", "log_index", "block_hash", "transaction_hash", "address", "topics", "data", "alias"
     )
 
@@ -100,8 +102,8 @@ def ingest_event_tables(spark, root):
 
 def topic_coverage(spark, root):
     """Observed event selectors per chain with log and address counts, flagged when the catalogue does not declare them."""
-    ix = _ix(spark, root)
-    return J.topic_coverage(ix.run.canonical(), ix.feed.signatures)
+    feed = Feed.from_dir(spark, root)
+    return J.topic_coverage(canonical_logs(feed.logs, feed.blocks), feed.signatures)
 
 
 def seal_event_history(spark, root):
@@ -148,7 +150,6 @@ def log_quality_report(spark, root):
 def late_log_report(spark, root):
     """How long after its block each canonical log was fetched, in four delay buckets per chain."""
     feed = Feed.from_dir(spark, root)
-    from chainfold.operators.logs import canonical_logs
     return J.late_log_report(canonical_logs(feed.logs, feed.blocks))
 
 
