@@ -3,9 +3,11 @@
 Each rule rejects a document when a measure of its text exceeds a cutoff. Cutoffs are chosen
 per stratum from labelled documents: going from lenient to strict, a cutoff is accepted while
 an exact binomial test shows that fewer than `risk` of the good documents exceed it, and the
-search stops at the first that fails, so the order needs no correction. The error level is
-divided by the number of rules and strata tested (Bonferroni): with probability
-1 - `error` no rule rejects more than `risk` of the good documents of any stratum.
+search stops at the first that fails, so the order needs no correction. Strata with too few
+good labelled documents to be tested alone are tested together, as one pooled stratum. The
+error level is divided by the number of rules and strata tested (Bonferroni): with probability
+1 - `error` no rule rejects more than `risk` of the good documents of any tested stratum. For
+the members of the pool this holds of all their documents together, not of each one's.
 """
 
 from __future__ import annotations
@@ -74,47 +76,63 @@ def fewer_than(exceeding: int, n: int, risk: float) -> float:
     return min(1.0, math.exp(top) * sum(math.exp(t - top) for t in terms))
 
 
-def choose_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str, risk: float, error: float) -> dict:
-    """Cutoffs by stratum, one for each measure (infinite: never rejects), from good documents.
+def split_strata(sizes: list[int], risk: float, error: float) -> tuple[int, float]:
+    """How many strata are tested alone, and the error level of each test.
 
-    `labels` has `doc_id` and `quality` (1: good). Only documents that pass the base rule
-    count, as only those meet the cutoffs. The driver gets one row for each stratum.
+    `sizes` are the numbers of good documents, largest first. The rest, at least the smallest
+    stratum, forms the pool, which takes in larger strata until it can be tested itself.
+    """
+    for alone in range(len(sizes) - 1, 0, -1):
+        level = error / ((alone + 1) * len(MEASURES))
+        if fewer_than(0, min(sizes[alone - 1], sum(sizes[alone:])), risk) <= level:
+            return alone, level
+    return 0, error / len(MEASURES)
+
+
+def choose_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str, risk: float, error: float) -> tuple[dict, list]:
+    """Cutoffs of the strata tested alone, and those of the pool, which hold for all others.
+
+    There is one for each measure (infinite: never rejects), from good documents. `labels` has
+    `doc_id` and `quality` (1: good). Only documents that pass the base rule count, as only
+    those meet the cutoffs. The driver gets one row for each stratum.
     """
     good = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1").select("doc_id")
     held = measured.where(~F.col("base_failed")).join(good, "doc_id", "left_semi")
-    exceeding = [
-        F.count_if(F.col("measures")[i] > c).alias(f"m{i}_{j}") for i in range(len(MEASURES)) for j, c in enumerate(CUTOFFS)
-    ]
-    rows = held.groupBy(F.col(stratum).alias("stratum")).agg(F.count(F.lit(1)).alias("n"), *exceeding).collect()
-    level = error / max(1, len(rows) * len(MEASURES))
-    found = {}
-    for r in rows:
-        found[r.stratum] = chosen = []
+    exceeding = [F.count_if(F.col("measures")[i] > c) for i in range(len(MEASURES)) for c in CUTOFFS]
+    rows = held.groupBy(F.col(stratum).alias("stratum")).agg(F.count(F.lit(1)), *exceeding).collect()
+    rows.sort(key=lambda r: (-r[1], r.stratum is None, str(r.stratum)))
+    alone, level = split_strata([r[1] for r in rows], risk, error)
+
+    def strictest(n: int, *exceeding: int) -> list[float]:
+        chosen = []
         for i in range(len(MEASURES)):
             best = math.inf
-            for j, cutoff in enumerate(CUTOFFS):
-                if fewer_than(r[f"m{i}_{j}"], r.n, risk) > level:
+            for cutoff, k in zip(CUTOFFS, exceeding[i * len(CUTOFFS) :]):
+                if fewer_than(k, n, risk) > level:
                     break
                 best = cutoff
             chosen.append(best)
-    return found
+        return chosen
+
+    pool = [sum(counts) for counts in zip(*(r[1:] for r in rows[alone:]))]
+    return {r.stratum: strictest(*r[1:]) for r in rows[:alone]}, strictest(*pool) if pool else [math.inf] * len(MEASURES)
 
 
 def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float = 0.01, error: float = 0.05) -> DataFrame:
     """`docs` with the counts of `measure`, `base_failed` and `kept`.
 
-    Null and empty texts have no words and fail the base rule. A stratum with too few good
-    labelled documents to show anything keeps all that pass the base rule; null is a stratum
-    of its own. Repeated rows are judged alike; columns of the added names are replaced.
+    Null and empty texts have no words and fail the base rule. Strata with few or no good
+    labelled documents share the pool's cutoffs; null is a stratum of its own. If all strata
+    together have too few to show anything, the base rule decides alone. Repeated rows are
+    judged alike; columns of the added names are replaced.
     """
     names = [n for n in ("doc_id", stratum) if n in docs.columns]
     measured = add_columns(docs.select(*dict.fromkeys(names), "text"), ["text"], measure, COUNTS)
-    cutoffs = choose_cutoffs(measured.drop("text"), labels, stratum, risk, error)
-    never = [math.inf] * len(MEASURES)
+    cutoffs, pooled = choose_cutoffs(measured.drop("text"), labels, stratum, risk, error)
 
     def verdict(text: str | None, stratum: str | None) -> tuple:
         *counts, failed, shares = measure(text)
-        kept = not failed and all(s <= c for s, c in zip(shares, cutoffs.get(stratum, never)))
+        kept = not failed and all(s <= c for s, c in zip(shares, cutoffs.get(stratum, pooled)))
         return *counts, failed, kept
 
     kinds = COUNTS.replace("measures array<double>", "kept boolean")

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from chainfold.llm import ans, decontamination, personal_data, simhash
 from chainfold.llm.packing import first_fit_decreasing, pack_documents
-from chainfold.llm.quality import fewer_than, judge
+from chainfold.llm.quality import fewer_than, judge, split_strata
 from chainfold.llm.sharding import hilbert_index, hilbert_shards
 from chainfold.llm.token_counts import count_tokens, counter
 from chainfold.llm.token_files import read_token_files, write_token_files
@@ -136,6 +136,19 @@ def test_binomial_bound_and_verdicts(spark, docs):
     assert len(odd) == docs.count() and all(r.kept != r.base_failed for r in odd)
 
 
+def test_small_strata_are_tested_together(spark):
+    rnd = random.Random(9)  # junk and labels are made up for the test
+    langs = ["en"] * 900 + ["de", "fr", "es"] * 300
+    good = [(i, sentence(rnd, 100), lang) for i, lang in enumerate(langs)]
+    junk = [(i, " ".join(w + "###" for w in sentence(rnd, 100).split()), lang) for i, lang in enumerate(["en", "de", "fr", "es", "it", None], 1800)]
+    labels = spark.createDataFrame([(i, int(i < 1800)) for i in range(1804)], "doc_id long, quality int")
+    judged = judge(spark.createDataFrame(good + junk, "doc_id long, text string, lang string"), labels).collect()
+    assert not any(r.kept for r in judged if r.doc_id >= 1800)
+    assert sum(not r.kept and not r.base_failed for r in judged if r.doc_id < 1800) <= 18
+    assert split_strata([5000, 900, 5], 0.01, 0.05)[0] == 1  # five documents show nothing, so the next stratum joins them
+    assert split_strata([], 0.01, 0.05)[0] == split_strata([20, 5], 0.01, 0.05)[0] == 0
+
+
 def test_links_connect_exactly_what_close_pairs_connect(spark):
     rng = np.random.default_rng(4)
     prints = set(rng.integers(-(2**63), 2**63 - 1, 150).tolist())
