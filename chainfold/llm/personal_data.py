@@ -11,10 +11,12 @@ what looks the same without matching any of these.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainfold.llm.batches import add_columns, map_rows
@@ -32,8 +34,8 @@ SIGN = re.compile(r"[0-9@]")
 UNIT = re.compile(r"[^\W_]+|[^\s]", re.ASCII)
 #: Longest span in units, and characters of context on either side of a digit or @ sign.
 MAX_UNITS, CONTEXT = 16, 24
-#: Bound of the training sample, in stretches and in characters of each.
-SAMPLE, SAMPLE_CHARS = 400, 400
+#: Bound of the training sample, in stretches of each kind (and without any), and in characters of each.
+SAMPLE, SAMPLE_CHARS = 100, 400
 
 Span = tuple[str, int, int]
 
@@ -146,14 +148,18 @@ class SpanModel:
         return sorted(found, key=lambda s: s[1])
 
 
+def labels_of(part: str) -> dict[tuple[int, int], str]:
+    """Kinds of the spans that the patterns label in a training stretch."""
+    return {(a, b): k for k, a, b in base_spans(part)} | {m.span(1): "secret" for m in ASSIGNED.finditer(part)}
+
+
 def train(parts: list[str], rounds: int = 12, rate: float = 0.5, decay: float = 1e-3) -> SpanModel:
     """Maximum likelihood by stochastic gradient, with all segmentations of a stretch in the sum."""
     number: dict[str, int] = {}
     examples = []
     for part in parts:
         units, spans = candidates(part)
-        labels = {(a, b): k for k, a, b in base_spans(part)}
-        labels |= {m.span(1): "secret" for m in ASSIGNED.finditer(part)}
+        labels = labels_of(part)
         gold = [KINDS.index(labels.get((units[i][0], units[j - 1][1]), "")) if (units[i][0], units[j - 1][1]) in labels else -1 for i, j, _ in spans]
         features = np.array([[number.setdefault(f, len(number)) for f in fs] for _, _, fs in spans], np.int64)
         if len(spans):
@@ -185,15 +191,35 @@ def train(parts: list[str], rounds: int = 12, rate: float = 0.5, decay: float =
     return SpanModel({f: weights[i] for f, i in number.items()})
 
 
-def trained_on(docs: DataFrame) -> SpanModel:
-    """A model from at most `SAMPLE` stretches of all documents, chosen by hash."""
+def sample(docs: DataFrame) -> list[str]:
+    """Different stretches of all documents: the first `SAMPLE` by hash of each kind, and of those without any.
+
+    Rare kinds are thus learned however common years, prices or copied texts are.
+    """
 
     def parts(rows: Iterator[tuple]) -> Iterator[tuple]:
+        first: dict[str, set] = defaultdict(set)
         for (text,) in rows:
-            yield from ((text[a:b],) for a, b in stretches(text or "") if b - a <= SAMPLE_CHARS)
+            for a, b in stretches(text or ""):
+                if b - a > SAMPLE_CHARS:
+                    continue
+                part = text[a:b]
+                row = xxhash.xxh64_intdigest(part.encode()) >> 1, part
+                for kind in set(labels_of(part).values()) or {"none"}:
+                    first[kind].add(row)
+                    if len(first[kind]) > 10 * SAMPLE:
+                        first[kind] = set(sorted(first[kind])[:SAMPLE])
+        for kind, found in first.items():
+            yield from ((kind, *row) for row in sorted(found)[:SAMPLE])
+
+    found = map_rows(docs.select("text"), parts, "kind string, hash long, part string").distinct()
+    place = F.row_number().over(Window.partitionBy("kind").orderBy("hash", "part"))
+    chosen = found.withColumn("place", place).where(F.col("place") <= SAMPLE).select("hash", "part").collect()
+    return [part for _, part in sorted(set(map(tuple, chosen)))]
+
 
-    found = map_rows(docs.select("text"), parts, "part string")
-    return train([r.part for r in found.orderBy(F.xxhash64("part"), "part").limit(SAMPLE).collect()])
+def trained_on(docs: DataFrame) -> SpanModel:
+    return train(sample(docs))
 
 
 def find_spans(text: str | None, model: SpanModel) -> tuple[list[Span], list[Span]]:

@@ -229,6 +229,22 @@ def test_personal_data_is_found_and_replaced(spark):
     assert not any("example.com" in r.text or "555-0" in r.text for r in clean) and "[email] or [phone] from [ip]" in clean[0].text
 
 
+def test_rare_secrets_are_learned_among_copies_and_years(spark):
+    rnd = random.Random(10)  # all secrets are made up for the test
+
+    def secret() -> str:
+        return "".join(rnd.choice("0123456789abcdef") for _ in range(40))
+
+    ordinary = [f"{sentence(rnd, 8)} in {rnd.randint(1500, 2020)} {sentence(rnd, 8)}" for _ in range(4000)]
+    assigned = [f'{sentence(rnd, 8)} token = "{secret()}" {sentence(rnd, 8)}' for _ in range(30)]
+    held_out = [secret() for _ in range(50)]  # given to a name that no label covers
+    texts = ordinary + ordinary[:20] * 200 + assigned + [f'{sentence(rnd, 8)} credential = "{s}" {sentence(rnd, 8)}' for s in held_out]
+    model = personal_data.trained_on(spark.createDataFrame([(t,) for t in texts], "text string"))
+    found = [[t[a:b] for _, a, b in personal_data.find_spans(t, model)[1]] for t in texts[-50:]]
+    assert sum(s in f for s, f in zip(held_out, found)) >= 48
+    assert sum(bool(personal_data.find_spans(t, model)[1]) for t in ordinary[:500]) <= 5
+
+
 def test_toxicity_on_held_out_documents(spark):
     rnd = random.Random(8)  # a harmless stand-in word marks the documents that count as toxic
     rows = [(i, sentence(rnd, 80) + (" you gronkle " + sentence(rnd, 30)) * (i % 4 == 0), int(i % 4 == 0)) for i in range(400)]
