@@ -1,11 +1,12 @@
 """Finding personal data: base patterns, and a semi-Markov random field that adds spans.
 
 Emails, IP addresses, payment cards and phone numbers are found by pattern. The model then
-reads the stretches around digits and @ signs. It scores whole candidate spans (shape,
-digits, check digit, neighbours) for every kind, and a dynamic program over spans of bounded
-length chooses boundaries and kinds together. It is trained on a bounded sample of such
-stretches, labelled by the patterns and by secrets that text assigns in quotes, and finds
-what looks the same without matching any of these.
+reads the stretches around digits, @ signs and long runs of letters. It scores whole
+candidate spans (shape, digits, check digit, neighbours) for every kind, and a dynamic
+program over spans of bounded length chooses boundaries and kinds together. It is trained on
+a bounded sample of such stretches, labelled by the patterns and by secrets that text assigns
+in quotes, and finds what looks the same without matching any of these. A run of letters is
+told from a long word by whether a secret's name stands before it.
 """
 
 from __future__ import annotations
@@ -31,10 +32,18 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Labels for training only: a quoted value that a secret's name is given.
 ASSIGNED = re.compile(r"(?:token|secret|password|api_?key) ?[=:] ?[\"']([0-9A-Za-z_-]{16,})[\"']", re.IGNORECASE)
 SIGN = re.compile(r"[0-9@]")
+#: A secret's name and what stands between it and the value.
+NAMED = re.compile(r"(?:token|secret|password|api_?key) ?[=:] ?[\"']?", re.IGNORECASE)
+#: Whole runs of letters, hyphens and underscores that may be a secret without digits.
+LETTERS = re.compile(r"(?<![\w-])(?=[_-]*[A-Za-z])[A-Za-z_-]{16,}+(?![\w-])")
+#: What the model reads around.
+OPENING = re.compile(rf"{SIGN.pattern}|{LETTERS.pattern}")
+#: Training replaces digits by these letters to show secrets without digits.
+AS_LETTERS = str.maketrans("0123456789", "ghjkmnpqrs")
 UNIT = re.compile(r"[^\W_]+|[^\s]", re.ASCII)
-#: Longest span in units, and characters of context on either side of a digit or @ sign.
+#: Longest span in units, and characters of context on either side of an opening.
 MAX_UNITS, CONTEXT = 16, 24
-#: Bound of the training sample, in stretches of each kind (and without any), and in characters of each.
+#: Bound of the training sample, in stretches of each kind (and with none: with digits or without), and in characters of each.
 SAMPLE, SAMPLE_CHARS = 100, 400
 
 Span = tuple[str, int, int]
@@ -74,9 +83,9 @@ def base_spans(text: str) -> list[Span]:
 
 
 def stretches(text: str) -> Iterator[tuple[int, int]]:
-    """Disjoint parts of a text around its digits and @ signs, cut between words."""
+    """Disjoint parts of a text around what may open a span, cut between words."""
     first = last = -1
-    for m in SIGN.finditer(text):
+    for m in OPENING.finditer(text):
         if last < 0 or m.start() - CONTEXT > last:
             if last >= 0:
                 yield first, last
@@ -93,6 +102,19 @@ def candidates(part: str) -> tuple[list[tuple[int, int]], list[tuple[int, int, l
     units = [m.span() for m in UNIT.finditer(part)]
     texts = [part[a:b] for a, b in units]
     found = []
+
+    def features(i: int, j: int, whole: str, digits: str) -> list[str]:
+        longest = max(texts[i:j], key=len)
+        shape = re.sub(r"[A-Za-z]+", "a", re.sub(r"[0-9]+", "9", whole)) if len(longest) < 16 or longest.isdigit() else "long"
+        return [
+            "any", f"shape {shape[:24]}", f"digits {min(len(digits), 20)}", f"units {j - i}",
+            f"longest {min(len(longest), 32) // 4} {longest.isdigit()} {longest.isalpha()}",
+            f"check {len(digits) >= 12 and luhn(digits)} {whole.isdigit()}",
+            f"before {texts[i - 1] if i and not texts[i - 1][0].isalnum() else ''}",
+            f"after {texts[j] if j < len(texts) and not texts[j][0].isalnum() else ''}",
+            f"joined {i > 0 and units[i - 1][1] == units[i][0]} {j < len(units) and units[j][0] == units[j - 1][1]}",
+        ]
+
     for i, start in enumerate(texts):
         if not (start[0].isalnum() or start in "+("):
             continue
@@ -102,19 +124,14 @@ def candidates(part: str) -> tuple[list[tuple[int, int]], list[tuple[int, int, l
             if not texts[j - 1][-1].isalnum():
                 continue
             whole = part[units[i][0] : units[j - 1][1]]
-            digits = digits_of(whole)
-            if not digits:
-                continue
-            longest = max(texts[i:j], key=len)
-            shape = re.sub(r"[A-Za-z]+", "a", re.sub(r"[0-9]+", "9", whole)) if len(longest) < 16 or longest.isdigit() else "long"
-            found.append((i, j, [
-                "any", f"shape {shape[:24]}", f"digits {min(len(digits), 20)}", f"units {j - i}",
-                f"longest {min(len(longest), 32) // 4} {longest.isdigit()} {longest.isalpha()}",
-                f"check {len(digits) >= 12 and luhn(digits)} {whole.isdigit()}",
-                f"before {texts[i - 1] if i and not texts[i - 1][0].isalnum() else ''}",
-                f"after {texts[j] if j < len(texts) and not texts[j][0].isalnum() else ''}",
-                f"joined {i > 0 and units[i - 1][1] == units[i][0]} {j < len(units) and units[j][0] == units[j - 1][1]}",
-            ]))
+            if digits := digits_of(whole):
+                found.append((i, j, features(i, j, whole, digits)))
+    if runs := [m.span() for m in LETTERS.finditer(part)]:
+        named = {m.end() for m in NAMED.finditer(part)}
+        first, end = {a: i for i, (a, _) in enumerate(units)}, {b: j for j, (_, b) in enumerate(units, 1)}
+        for a, b in runs:
+            i, j = first[a], end[b]
+            found.append((i, j, [f"letters {a in named} {f}" for f in features(i, j, part[a:b], "")]))
     return units, found
 
 
@@ -153,11 +170,19 @@ def labels_of(part: str) -> dict[tuple[int, int], str]:
     return {(a, b): k for k, a, b in base_spans(part)} | {m.span(1): "secret" for m in ASSIGNED.finditer(part)}
 
 
+def without_digits(parts: list[str]) -> Iterator[str]:
+    """Stretches with assigned secrets whose digits are letters, as few texts hold such."""
+    for part in parts:
+        changed = ASSIGNED.sub(lambda m: m[0].translate(AS_LETTERS), part)
+        if changed != part:
+            yield changed
+
+
 def train(parts: list[str], rounds: int = 12, rate: float = 0.5, decay: float = 1e-3) -> SpanModel:
     """Maximum likelihood by stochastic gradient, with all segmentations of a stretch in the sum."""
     number: dict[str, int] = {}
     examples = []
-    for part in parts:
+    for part in [*parts, *without_digits(parts)]:
         units, spans = candidates(part)
         labels = labels_of(part)
         gold = [KINDS.index(labels.get((units[i][0], units[j - 1][1]), "")) if (units[i][0], units[j - 1][1]) in labels else -1 for i, j, _ in spans]
@@ -205,7 +230,7 @@ def sample(docs: DataFrame) -> list[str]:
                     continue
                 part = text[a:b]
                 row = xxhash.xxh64_intdigest(part.encode()) >> 1, part
-                for kind in set(labels_of(part).values()) or {"none"}:
+                for kind in set(labels_of(part).values()) or {"none" if SIGN.search(part) else "letters"}:
                     first[kind].add(row)
                     if len(first[kind]) > 10 * SAMPLE:
                         first[kind] = set(sorted(first[kind])[:SAMPLE])
@@ -225,7 +250,7 @@ def trained_on(docs: DataFrame) -> SpanModel:
 def find_spans(text: str | None, model: SpanModel) -> tuple[list[Span], list[Span]]:
     """Base spans, and all spans: the model's are added where they touch no base span."""
     base = base_spans(text or "")
-    if not text or not SIGN.search(text):
+    if not text or not OPENING.search(text):
         return base, base
     more = [s for s in model.find(text) if not any(s[1] < b and a < s[2] for _, a, b in base)]
     return base, sorted(base + more, key=lambda s: (s[1], KINDS.index(s[0])))
@@ -238,7 +263,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """`docs` with `base_spans` and `spans` (kind, first character, end).
 
     Null and empty texts have none. Repeated rows are read alike; columns of the added names
-    are replaced. Where no document holds digits or @ signs the model adds nothing.
+    are replaced. Where no text gives examples the model adds nothing.
     """
     model = trained_on(docs)
     return add_columns(docs, ["text"], lambda text: find_spans(text, model), f"base_spans {SPANS}, spans {SPANS}")

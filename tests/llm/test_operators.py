@@ -245,6 +245,24 @@ def test_rare_secrets_are_learned_among_copies_and_years(spark):
     assert sum(bool(personal_data.find_spans(t, model)[1]) for t in ordinary[:500]) <= 5
 
 
+def test_secrets_without_digits_are_found(spark):
+    rnd = random.Random(11)  # all secrets are made up for the test
+
+    def secret(signs: str, n: int) -> str:
+        return "".join(rnd.choice(signs) for _ in range(n))
+
+    letters = "abcdefghijkmnopqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ"
+    secrets = [secret(letters, rnd.randint(16, 40)) for _ in range(30)] + ["correct-horse-battery-staple", "_tRwqLmZkPvBnHsYd-"]
+    usual = [f'{sentence(rnd, 8)} token = "{secret("0123456789abcdef", 40)}" {sentence(rnd, 8)}' for _ in range(40)]
+    words = [f"{sentence(rnd, 8)} {w} {sentence(rnd, 8)}" for w in ["responsibilities", '"Rechtsschutzversicherung"', "state-of-the-art"] * 20]
+    texts = [f"{sentence(rnd, 8)} password: '{s}' {sentence(rnd, 8)}" for s in secrets]
+    for sample in (usual + words, texts + words):  # learned from secrets with digits, or from these alone
+        model = personal_data.trained_on(spark.createDataFrame([(t,) for t in sample], "text string"))
+        found = [[t[a:b] for _, a, b in personal_data.find_spans(t, model)[1]] for t in texts]
+        assert found == [[s] for s in secrets]
+        assert not any(personal_data.find_spans(t, model)[1] for t in words)
+
+
 def test_toxicity_on_held_out_documents(spark):
     rnd = random.Random(8)  # a harmless stand-in word marks the documents that count as toxic
     rows = [(i, sentence(rnd, 80) + (" you gronkle " + sentence(rnd, 30)) * (i % 4 == 0), int(i % 4 == 0)) for i in range(400)]
