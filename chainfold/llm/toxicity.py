@@ -17,12 +17,12 @@ from functools import lru_cache
 
 import numpy as np
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainfold.llm.batches import add_columns
 
-#: Bound of the training sample: labelled documents of either class, and words from each.
+#: Bound of the training sample: labelled documents of either class, and words that each gives a dictionary.
 SAMPLE, SAMPLE_WORDS = 1500, 1500
 #: Length of character runs; standard errors, and times, by which their shares must differ.
 RUN, CONTRAST, TIMES = 6, 5.0, 10
@@ -108,26 +108,30 @@ def logistic(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> n
 def train(docs: DataFrame, labels: DataFrame) -> tuple[bytes, bytes, list[float]]:
     """Both dictionaries and the score's coefficients, from `labels` (doc_id, toxic).
 
-    Per class, `SAMPLE` documents chosen by hash are used, and `SAMPLE_WORDS` words of each,
-    also by hash. Even ones make the dictionaries, odd ones the score, weighted to the
-    classes' shares among all labels. A document with differing labels counts as toxic.
+    Per class, about `SAMPLE` documents chosen by hash make the dictionaries, with `SAMPLE_WORDS`
+    words of each, also by hash. As many others make the score, weighted to the classes' shares
+    among all labels; they are measured as whole texts, like those to be scored. A document
+    with differing labels counts as toxic.
     """
     known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     shares = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     order = F.xxhash64("doc_id")
     chosen = [known.where(F.col("toxic") == k).orderBy(order, "doc_id").limit(2 * SAMPLE) for k in (0, 1)]
-    chosen = F.broadcast(chosen[0].unionByName(chosen[1]))  # at most four times SAMPLE rows
+    place = F.row_number().over(Window.orderBy(order, "doc_id"))  # of at most four times SAMPLE rows
+    chosen = F.broadcast(chosen[0].unionByName(chosen[1]).withColumn("half", place % 2))
+    known_docs = docs.select("doc_id", "text").join(chosen, "doc_id")
     words = F.array_distinct(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"))
     some = F.slice(F.transform(F.array_sort(F.transform(words, lambda w: F.struct(F.xxhash64(w), w.alias("w")))), lambda s: s["w"]), 1, SAMPLE_WORDS)
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("toxic", order.alias("h"), some.alias("words")).collect()
-    rows = sorted(({"toxic": r.toxic, "words": [w for w in r.words if w], "h": r.h} for r in rows), key=lambda r: (r["h"], r["words"]))
-    first, second = rows[::2], rows[1::2]
-    dictionaries = build_dictionaries(*([r["words"] for r in first if r["toxic"] == k] for k in (1, 0)))
+    first = known_docs.where("half = 1").select("toxic", some.alias("words")).collect()
+    dictionaries = build_dictionaries(*([[w for w in r.words if w] for r in first if r.toxic == k] for k in (1, 0)))
+    measured = add_columns(
+        known_docs.where("half = 0").select("toxic", "text"), ["text"],
+        lambda text: (distance(*dictionaries).features(windows(text)),), "features array<double>",
+    )
+    second = sorted(map(tuple, measured.select("toxic", "features").collect()))
     if not second:
         return *dictionaries, [0.0] * (1 + 2 * len(SAVED))
-    measured = distance(*dictionaries)
-    features = np.array([measured.features(r["words"]) for r in second])
-    toxic = np.array([r["toxic"] for r in second])
+    toxic, features = (np.array(c) for c in zip(*second))
     weights = np.array([shares[k] / max(1, (toxic == k).sum()) for k in toxic])
     return *dictionaries, logistic(features, toxic, weights * len(toxic) / weights.sum()).tolist()
 

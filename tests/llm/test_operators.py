@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from chainfold.llm import ans, decontamination, personal_data, simhash
+from chainfold.llm import ans, decontamination, personal_data, simhash, toxicity
 from chainfold.llm.packing import first_fit_decreasing, pack_documents
 from chainfold.llm.quality import fewer_than, judge, split_strata
 from chainfold.llm.sharding import hilbert_index, hilbert_shards
@@ -272,6 +272,16 @@ def test_toxicity_on_held_out_documents(spark):
     assert sum(r.predicted == r.toxic for r in held) >= 0.95 * len(held) and all(0 <= r.score <= 1 for r in scored)
 
 
+def test_toxicity_is_calibrated_on_whole_texts(spark, monkeypatch):
+    rnd = random.Random(12)  # a harmless stand-in word marks the documents that count as toxic
+    rows = [(i, " ".join(f"{('w', 'gronkle')[i % 2]}{rnd.randrange(10**6)}" for _ in range(2500)), i % 2) for i in range(80)]
+    df, seen = spark.createDataFrame(rows, "doc_id long, text string, toxic int"), []
+    monkeypatch.setattr(toxicity, "logistic", lambda features, *_: seen.extend(features.tolist()) or np.zeros(9))
+    toxic, ordinary, _ = toxicity.train(df, df.select("doc_id", "toxic"))
+    whole = [toxicity.distance(toxic, ordinary).features(toxicity.windows(text)) for _, text, _ in rows]
+    assert len(seen) == 40 and all(f in whole for f in seen)
+
+
 def test_shards_are_even_runs_of_the_curve(spark, docs):
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     path = cells[np.argsort(hilbert_index(cells, 3))]
