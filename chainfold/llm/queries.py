@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainfold.llm.decontamination import find_contamination
+from chainfold.llm.fill_in_middle import fill_in_middle, restored
+from chainfold.llm.lines import without_repeated_lines
 from chainfold.llm.packing import pack_documents
 from chainfold.llm.personal_data import BASE_KINDS, find_personal_data
 from chainfold.llm.quality import judge
@@ -106,3 +108,18 @@ def curve_shards(spark: SparkSession, root: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def middles_to_fill(spark: SparkSession, root: str) -> DataFrame:
+    """All documents rearranged for filling in the middle: form, lengths and digests of the output and of the text restored from it."""
+    made = fill_in_middle(table(spark, root, "documents").select("doc_id", "text"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without lines that an earlier document has: lines before, lines dropped and a digest of the rest."""
+    kept = without_repeated_lines(table(spark, root, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
