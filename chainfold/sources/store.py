@@ -37,6 +37,31 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def last_version(spark: SparkSession, commits: str, before: int | None = None) -> int | None:
+    """The greatest committed `version` (below `before`), None when there is none."""
+    try:
+        done = spark.read.schema("version bigint").parquet(commits)
+    except AnalysisException:
+        return None
+    return done.where("true" if before is None else F.col("version") < before).agg(F.max("version").alias("v")).first().v
+
+
+def _file_system(spark: SparkSession, path: str):
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, where = _file_system(spark, path)
+    file_system.mkdirs(where)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder; only for folders that the caller itself has written before."""
+    file_system, where = _file_system(spark, path)
+    file_system.delete(where, True)
+
+
 def envelope(df: DataFrame) -> list:
     return [
         "chain_id", "block_number", "block_hash", "block_timestamp",

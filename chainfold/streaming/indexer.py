@@ -31,6 +31,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from chainfold.functions.columns import NUM_TYPE, ZERO_ADDRESS, seq, sum0, text_flag
 from chainfold.operators.index import RAW_COLUMNS, accepted_events, classify, discover_vaults, watch_list
@@ -62,12 +63,13 @@ class StreamIndexer:
     """Keeps an event index and its aggregates current from a stream of raw feed rows.
 
     `headers` returns the block headers stored by now and is called for every batch; without
-    it they are those of `feed`.
+    it they are those of `feed`. Without `keep_totals` only the events, the registry and the
+    quarantine are kept, for jobs that follow the events themselves.
     """
 
     def __init__(
         self, spark: SparkSession, feed: Feed, out: str, refresh_views: bool = False,
-        headers: Callable[[], DataFrame] | None = None,
+        headers: Callable[[], DataFrame] | None = None, keep_totals: bool = True,
     ):
         self.headers = headers or (lambda: feed.blocks)
         self.spark = spark
@@ -75,6 +77,7 @@ class StreamIndexer:
         self.out = out.rstrip("/")
         self.catalogue = Catalogue.load(feed.contracts, feed.signatures)
         self.refresh_views = refresh_views
+        self.keep_totals = keep_totals
         self.last = self._last_committed()
 
     # ------------------------------------------------------------------ storage helpers
@@ -168,7 +171,19 @@ class StreamIndexer:
         )
         t_new = EventTables(new_events, cat)
 
-        # 4. mergeable aggregates
+        if self.keep_totals:
+            self._aggregate(batch_id, t_new)
+        if self.keep_totals or self.refresh_views:
+            self._advance_to(batch_id, landed, new_events, blocks)
+
+        # 6. commit
+        self.spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("overwrite").parquet(
+            self._path("commits", batch_id)
+        )
+        self.last = batch_id
+
+    def _aggregate(self, batch_id: int, t_new: EventTables) -> None:
+        """4. Update the mergeable aggregates and vault balances from the batch's new events."""
         vault_state = self._write_version(
             _merge_vault_partials(self._state("vault_partials", VAULT_PARTIAL, batch_id), _vault_partials(t_new)),
             "vault_partials", batch_id,
@@ -183,7 +198,8 @@ class StreamIndexer:
         )
         self._upsert_balances(batch_id, t_new, vault_state)
 
-        # 5. refresh on advance; late events below the last block mark the chain dirty
+    def _advance_to(self, batch_id: int, landed: DataFrame, new_events: DataFrame, blocks: DataFrame) -> None:
+        """5. Refresh on advance; late events below the last block mark the chain dirty."""
         touched = new_events.select("chain_id").distinct().withColumn("touched", F.lit(True))
         prev = self._advance(batch_id)
         times = landed.select(F.unix_micros("fetched_at").alias("reached")).unionByName(prev.select("reached"))
@@ -198,12 +214,6 @@ class StreamIndexer:
         if self.refresh_views:
             self._refresh(batch_id, adv.where("moved"))
 
-        # 6. commit
-        self.spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("overwrite").parquet(
-            self._path("commits", batch_id)
-        )
-        self.last = batch_id
-
     def _upsert_balances(self, batch_id: int, t_new: EventTables, vault_state: DataFrame) -> None:
         """Rewrite the balance rows of vaults touched by this batch; keep the others."""
         spine = self._all_events(batch_id).where(F.col("table_name") == "vault_factory__vault_created")
@@ -244,10 +254,15 @@ class StreamIndexer:
             ).parquet(f"{self.out}/views/{name}")
 
     # ------------------------------------------------------------------ driving the stream
+    def follow(self, log_stream: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
+        """Start indexing new deliveries `every` so often (as "30 seconds") until the returned query is
+        stopped; without `every`, index what is there now and end."""
+        writer = log_stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
+        return writer.trigger(**({"processingTime": every} if every else {"availableNow": True})).start()
+
     def run(self, log_stream: DataFrame, checkpoint: str, stop_after_batches: int | None = None) -> None:
         """Drain the stream (available-now trigger), optionally stopping after some batches."""
-        writer = log_stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
-        query = writer.trigger(availableNow=True).start()
+        query = self.follow(log_stream, checkpoint)
         if stop_after_batches is None:
             query.awaitTermination()
             self.flush()
@@ -329,11 +344,11 @@ _BALANCE_SCHEMA = (
     "total_withdrawn decimal(38,0), fill_count bigint, paused boolean, updated_at_block bigint, "
     "updated_at_timestamp bigint"
 )
-_EMPTY_EVENTS = (
+EVENT_SCHEMA = (
     "chain_id bigint, block_number bigint, block_hash string, block_timestamp bigint, log_index bigint, "
-    "transaction_hash string, address string, alias string, event_name string, params map<string,string>, "
-    "table_name string"
+    "transaction_hash string, address string, alias string, event_name string, params map<string,string>"
 )
+_EMPTY_EVENTS = f"{EVENT_SCHEMA}, table_name string"
 
 
 def _raw_copies() -> list[F.Column]:
@@ -511,7 +526,12 @@ def _merge_hourly(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def log_stream(spark: SparkSession, landing: str, schema, files_per_batch: int = 1) -> DataFrame:
     """The raw feed as a file stream over a landing folder of Parquet deliveries."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    return file_stream(spark, schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+
+
+def file_stream(spark: SparkSession, schema) -> DataStreamReader:
+    """A reader that takes up every file: by default those a week older than the newest are passed over."""
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
 
 
-__all__ = ["StreamIndexer", "log_stream"]
+__all__ = ["StreamIndexer", "file_stream", "log_stream"]
