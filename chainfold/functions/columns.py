@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -60,13 +61,21 @@ def sum0(c: Column) -> Column:
     return F.when(F.count(c) == 0, F.lit(0).cast(NUM_TYPE)).otherwise(F.try_sum(c)).cast(NUM_TYPE)
 
 
-# Amounts below this leave room in 38 digits for the products of the ladder; larger ones are
-# compared in two parts of 19 digits.
-ROOMY, PART = Decimal(10**33), Decimal(10**19)
+def plus(*amounts: Column) -> Column:
+    """Their sum, NULL if one is unknown or the sum needs more than 38 digits."""
+    return reduce(F.try_add, amounts).cast(NUM_TYPE)
+
 
+def minus(amount: Column, *less: Column) -> Column:
+    """`amount` without the others, NULL if one is unknown or the result needs more than 38 digits."""
+    return reduce(F.try_subtract, less, amount).cast(NUM_TYPE)
 
-def _roomy(liquid: Column, exposure: Column) -> Column:
-    return liquid.between(-ROOMY, ROOMY) & exposure.between(-ROOMY, ROOMY)
+
+# Capital up to this leaves room in 38 digits for the products of the ladder; more is
+# compared in two parts of 19 digits.
+ROOMY, PART = Decimal(10**33), Decimal(10**19)
+# Stands for every utilisation that does not fit.
+HUGE = Decimal(10**37)
 
 
 def _parts(n: Column) -> tuple[Column, Column]:
@@ -88,82 +97,78 @@ def _wide(liquid: Column, exposure: Column, f: Callable) -> Column:
     return F.transform(F.array(parts), lambda p: f((p["eh"], p["el"]), (p["ch"], p["cl"])))[0]
 
 
-def capital_is_positive(liquid: Column, exposure: Column) -> Column:
-    """Whether liquid + exposure > 0; NULL if either is unknown."""
-    wide = _wide(liquid, exposure, lambda _, capital: _sign(*capital) > 0)
-    return F.when(_roomy(liquid, exposure), liquid + exposure > 0).otherwise(wide)
+def _roomy_capital(liquid: Column, exposure: Column) -> Column:
+    """liquid + exposure where it is positive and leaves room, else NULL."""
+    capital = F.try_add(liquid, exposure)
+    return F.when(capital.between(1, ROOMY), capital)
 
 
-def _floor_div_mod(n: Column, d: Column) -> tuple[Column, Column]:
-    """Exact floor division of decimals for d > 0: the decimal quotient is off by at most one
-    unit after truncation, and the remainder test corrects it."""
-    q = F.floor(n / d).cast(NUM_TYPE)
-    r = n - q * d
-    q = F.when(r < 0, q - 1).when(r >= d, q + 1).otherwise(q)
-    r = n - q * d
-    return q, r
+def _is_wide(liquid: Column, exposure: Column) -> Column:
+    """Whether capital is positive without room; a sum past 38 digits has the sign of its parts."""
+    return F.coalesce(F.try_add(liquid, exposure) > ROOMY, liquid > 0)
 
 
-def utilisation_ratio_at_least(liquid: Column, exposure: Column, threshold_bps: Column) -> Column:
-    """exposure * 10000 / capital >= threshold, decided exactly (capital > 0 assumed)."""
-    threshold = threshold_bps.cast("decimal(10,0)")
-    near = exposure * F.lit(10000) >= threshold * (liquid + exposure)
-    wide = _wide(
-        liquid, exposure,
-        lambda exposed, capital: _sign(*(e * F.lit(10000) - threshold * c for e, c in zip(exposed, capital))) >= 0,
-    )
-    return F.when(_roomy(liquid, exposure), near).otherwise(wide)
+def utilisation_floor(liquid: Column, exposure: Column) -> Column:
+    """Exposure as whole basis points of capital, rounded down; NULL without positive capital.
 
+    A ratio is at or above a whole threshold exactly when its floor is.
+    """
+    capital = _roomy_capital(liquid, exposure)
+    rest = F.pmod(exposure, capital)
+    left = F.pmod(rest * 10000, capital)
+    # both divisions leave nothing over, so their decimal quotients are exact
+    whole = F.try_multiply(F.try_divide(F.try_subtract(exposure, rest), capital).try_cast(NUM_TYPE), F.lit(10000))
+    near = F.try_add(whole, ((rest * 10000 - left) / capital).cast(NUM_TYPE))
+    beyond = F.when(capital.isNotNull(), F.when(exposure < 0, -HUGE).otherwise(HUGE))
 
-def _wide_utilisation_bps(liquid: Column, exposure: Column) -> Column:
-    """`utilisation_bps` for amounts of up to 38 digits; NULL from 10^12 basis points."""
-    ratio = F.try_divide(exposure.cast("double") * 10000, liquid.cast("double") + exposure.cast("double"))
-    guess = F.when(F.abs(ratio) < 1e12, F.floor(ratio).cast("decimal(14,0)"))
+    def wide(exposed: tuple, total: tuple) -> Column:
+        ratio = exposure.cast("double") * 10000 / (liquid.cast("double") + exposure.cast("double"))
+        guess = F.floor(ratio).cast("decimal(14,0)")  # off by one at most
+        return guess - 1 + sum(
+            (_sign(*(e * F.lit(10000) - q * c for e, c in zip(exposed, total))) >= 0).cast("int") for q in (guess, guess + 1)
+        )
 
-    def rounds_up(q: Column) -> Column:
-        def beyond_half(exposed: tuple, capital: tuple) -> Column:
-            side = _sign(*(e * F.lit(20000) - (q * 2 + 1) * c for e, c in zip(exposed, capital)))
-            return (side > 0) | ((side == 0) & (F.pmod(q, F.lit(2)) == 1))
+    return F.when(_is_wide(liquid, exposure), _wide(liquid, exposure, wide)).otherwise(F.coalesce(near, beyond)).cast(NUM_TYPE)
 
-        return _wide(liquid, exposure, beyond_half).cast("int")
 
-    # the quotient in doubles is off by one at most, so the result is one of four neighbours
-    return guess - 1 + rounds_up(guess - 1) + rounds_up(guess) + rounds_up(guess + 1)
+def rounded_utilisation(liquid: Column, exposure: Column, floor: Column) -> Column:
+    """The utilisation whose `utilisation_floor` is `floor`, rounded half to even.
 
+    0 when capital is not positive or unknown; NULL past a bigint.
+    """
+    capital = _roomy_capital(liquid, exposure)
+    twice = F.pmod(F.pmod(exposure, capital) * 10000, capital) * 2
 
-def utilisation_bps(liquid: Column, exposure: Column) -> Column:
-    """Exposure as basis points of capital, rounded half to even; 0 when capital <= 0 or unknown."""
-    capital = liquid + exposure
-    q, r = _floor_div_mod(exposure * F.lit(10000), capital)
-    twice = r * 2
-    rounded = (
-        F.when(twice > capital, q + 1)
-        .when((twice == capital) & (F.pmod(q, F.lit(2)) == 1), q + 1)
-        .otherwise(q)
-    )
-    return (
-        F.when(~F.coalesce(capital_is_positive(liquid, exposure), F.lit(False)), F.lit(0))
-        .when(_roomy(liquid, exposure), rounded)
-        .otherwise(_wide_utilisation_bps(liquid, exposure))
-        .cast("bigint")
-    )
+    def beyond_half(exposed: tuple, total: tuple) -> Column:
+        return _sign(*(e * F.lit(20000) - (floor.cast("decimal(14,0)") * 2 + 1) * c for e, c in zip(exposed, total)))
 
+    side = F.when(_is_wide(liquid, exposure), _wide(liquid, exposure, beyond_half)).otherwise(F.signum(twice - capital))
+    up = (side > 0) | ((side == 0) & (F.pmod(floor, F.lit(2)) == 1))
+    return F.when(floor.isNull(), 0).otherwise(F.try_add(floor, up.cast("int")).try_cast("bigint")).cast("bigint")
 
-def tier_of(liquid: Column, exposure: Column, mid_t: Column, high_t: Column, crit_t: Column) -> Column:
-    """The ladder rung that applies now: CRITICAL, HIGH, MID or BASE.
+
+def tier_at(floor: Column, mid_t: Column, high_t: Column, crit_t: Column) -> Column:
+    """The ladder rung that applies at a `utilisation_floor`: CRITICAL, HIGH, MID or BASE.
 
     Rungs are tested highest first with >= on the unrounded ratio, even when the
     thresholds are out of order; no positive capital means BASE.
     """
     return (
-        F.when(~F.coalesce(capital_is_positive(liquid, exposure), F.lit(False)), F.lit("BASE"))
-        .when(utilisation_ratio_at_least(liquid, exposure, crit_t), F.lit("CRITICAL"))
-        .when(utilisation_ratio_at_least(liquid, exposure, high_t), F.lit("HIGH"))
-        .when(utilisation_ratio_at_least(liquid, exposure, mid_t), F.lit("MID"))
-        .otherwise(F.lit("BASE"))
+        F.when(floor >= crit_t, F.lit("CRITICAL")).when(floor >= high_t, F.lit("HIGH"))
+        .when(floor >= mid_t, F.lit("MID")).otherwise(F.lit("BASE"))
     )
 
 
+def utilisation_bps(liquid: Column, exposure: Column) -> Column:
+    """Exposure as basis points of capital; see `rounded_utilisation`."""
+    return rounded_utilisation(liquid, exposure, utilisation_floor(liquid, exposure))
+
+
+def tier_of(liquid: Column, exposure: Column, mid_t: Column, high_t: Column, crit_t: Column) -> Column:
+    """The ladder rung that applies to these balances; see `tier_at`."""
+    return tier_at(utilisation_floor(liquid, exposure), mid_t, high_t, crit_t)
+
+
 def fee_for_tier(tier: Column, base: Column, mid: Column, high: Column, crit: Column) -> Column:
     """Fee in basis points charged by a ladder rung."""
     return (

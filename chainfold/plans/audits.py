@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chainfold.functions.columns import NUM_TYPE
+from chainfold.functions.columns import NUM_TYPE, sum0
 from chainfold.plans.views import ROUTER, first_by_intent
 from chainfold.sources.catalogue import Catalogue
 from chainfold.sources.store import EventTables
@@ -42,12 +42,12 @@ def check_invariants(
         .withColumn("rule", F.lit("LAST_SNAPSHOT"))
     )
     totals = vaults_df.groupBy("chain_id").agg(
-        F.sum("outstanding_exposure").alias("exp"), F.sum("fill_count").alias("fc")
+        sum0(F.col("outstanding_exposure")).alias("exp"), F.sum("fill_count").alias("fc")
     )
     proto = protocol.join(totals, "chain_id", "left")
     exposure_bad = proto.select(
         "chain_id", F.lit("EXPOSURE_TOTAL").alias("rule"),
-        F.when(~F.coalesce(F.col("exp"), F.lit(0).cast(NUM_TYPE)).eqNullSafe(F.col("pending_settlement_value")), 1)
+        F.when(~F.when(F.col("fc").isNull(), F.lit(0)).otherwise(F.col("exp")).cast(NUM_TYPE).eqNullSafe(F.col("pending_settlement_value")), 1)
         .otherwise(0).alias("v"),
     )
     fill_bad = proto.select(
@@ -216,7 +216,7 @@ def held_for_vault_open(settlements_df: DataFrame) -> DataFrame:
     open_ = held.join(paid, cond, "left_anti")
     return open_.groupBy("chain_id", F.col("held_for_vault").alias("vault")).agg(
         F.count(F.lit(1)).alias("open_holds"),
-        F.coalesce(F.sum("amount"), F.lit(0).cast(NUM_TYPE)).cast(NUM_TYPE).alias("held_amount"),
+        sum0(F.col("amount")).alias("held_amount"),
         F.min("timestamp").alias("oldest_hold_timestamp"),
     )
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainfold.functions.columns import NUM_TYPE, negated, sum0, text_flag
+from chainfold.functions.columns import NUM_TYPE, minus, negated, plus, sum0, text_flag
 from chainfold.plans.views import (
     FACTORY, LIMIT_FIELDS, POLICY_FIELDS, RECEIVER_ABI, ROUTER, VAULT, _policy_fields, union_all, vault_movements,
 )
@@ -30,7 +30,7 @@ def _daily_parts(t: EventTables, fills_df: DataFrame, settlements_df: DataFrame)
                         F.col("output_amount").alias("vol")),
         settlements_df.select("chain_id", F.col("timestamp").alias("ts"), F.lit(1).alias("settle")),
         t.table(f"{VAULT}__fees_accrued").select(
-            "chain_id", F.col(ts).alias("ts"), (F.col("toProtocol_dec") + F.col("toLps_dec")).alias("fee"),
+            "chain_id", F.col(ts).alias("ts"), plus(F.col("toProtocol_dec"), F.col("toLps_dec")).alias("fee"),
             F.lit(1).alias("fee_event"),
         ),
         t.table(f"{VAULT}__deposit").select("chain_id", F.col(ts).alias("ts"), F.col("assets_dec").alias("dep"),
@@ -76,7 +76,8 @@ def cumulative_protocol_daily(t: EventTables, fills_df: DataFrame, settlements_d
     w = Window.partitionBy("chain_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
 
     def run(c: str) -> Column:
-        return F.sum(c).over(w)
+        """A running total, NULL from where it or a day's sum is past 38 digits."""
+        return F.when(~F.max(F.col(c).isNull()).over(w), F.try_sum(c).over(w))
 
     return per_day.select(
         "chain_id", "day", "active",
@@ -84,7 +85,7 @@ def cumulative_protocol_daily(t: EventTables, fills_df: DataFrame, settlements_d
         run("fills").cast("bigint").alias("fills_to_date"),
         run("fill_volume").cast(NUM_TYPE).alias("fill_volume_to_date"),
         run("fees").cast(NUM_TYPE).alias("fees_to_date"),
-        (run("out") - run("clr")).cast(NUM_TYPE).alias("pending_value_to_date"),
+        minus(run("out"), run("clr")).alias("pending_value_to_date"),
     ).where(F.col("active") == 1).drop("active")
 
 

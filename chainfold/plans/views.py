@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainfold.functions.columns import (
@@ -18,12 +18,16 @@ from chainfold.functions.columns import (
     ZERO_ADDRESS,
     event_id,
     fee_for_tier,
+    minus,
     negated,
+    plus,
+    rounded_utilisation,
     sum0,
     text_flag,
-    tier_of,
-    utilisation_bps,
+    tier_at,
+    utilisation_floor,
 )
+from chainfold.operators.chain_order import BUCKET_BLOCKS, running
 from chainfold.sources.store import EventTables
 
 POLICY_FIELDS = (
@@ -237,7 +241,7 @@ def vault_flows(t: EventTables, policy: DataFrame | None = None) -> DataFrame:
     )
     fa = t.table(f"{VAULT}__fees_accrued").select(
         *base, F.col("toProtocol_dec").alias("to_protocol"),
-        (F.col("toProtocol_dec") + F.col("toLps_dec")).alias("fee_total"),
+        plus(F.col("toProtocol_dec"), F.col("toLps_dec")).alias("fee_total"),
     )
     ps = t.table(f"{VAULT}__paused_set").select(*base, F.col("paused").alias("paused_text"))
     agg = (
@@ -263,13 +267,14 @@ def vault_flows(t: EventTables, policy: DataFrame | None = None) -> DataFrame:
     )
 
     def z(c: str) -> Column:
-        return F.coalesce(F.col(c), F.lit(0).cast(NUM_TYPE))
+        """0 for a vault without events; a sum past 38 digits stays NULL."""
+        return F.when(F.col("last_block").isNull(), F.lit(0)).otherwise(F.col(c)).cast(NUM_TYPE)
 
     return joined.select(
         "chain_id",
         "vault",
-        (z("total_deposited") - z("total_withdrawn") - z("advanced") + z("received")).alias("liquid_balance"),
-        (z("advanced") - z("cleared")).alias("outstanding_exposure"),
+        plus(minus(z("total_deposited"), z("total_withdrawn"), z("advanced")), z("received")).alias("liquid_balance"),
+        minus(z("advanced"), z("cleared")).alias("outstanding_exposure"),
         z("accrued_protocol_fees").alias("accrued_protocol_fees"),
         z("total_fees_earned").alias("total_fees_earned"),
         z("total_deposited").alias("total_deposited"),
@@ -281,11 +286,19 @@ def vault_flows(t: EventTables, policy: DataFrame | None = None) -> DataFrame:
     )
 
 
-def _ladder(df: DataFrame, liquid: str, exposure: str) -> tuple[Column, Column, Column]:
+def with_fee(df: DataFrame, liquid: str, exposure: str, fee: str) -> DataFrame:
+    """`df` with `utilisation_bps`, `tier` and the `fee` its policy columns ask at these balances.
+
+    One step builds on the other as a column, so the exact arithmetic is planned and run once.
+    """
     li, ex = F.col(liquid), F.col(exposure)
-    tier = tier_of(li, ex, F.col("policy_midThresholdBps"), F.col("policy_highThresholdBps"), F.col("policy_criticalThresholdBps"))
-    fee = fee_for_tier(tier, F.col("policy_baseFeeBps"), F.col("policy_midFeeBps"), F.col("policy_highFeeBps"), F.col("policy_criticalFeeBps"))
-    return utilisation_bps(li, ex), fee, tier
+    thresholds = [F.col(f"policy_{t}ThresholdBps") for t in ("mid", "high", "critical")]
+    fees = [F.col(f"policy_{t}FeeBps") for t in ("base", "mid", "high", "critical")]
+    return (
+        df.withColumn("_floor", utilisation_floor(li, ex))
+        .withColumns({"utilisation_bps": rounded_utilisation(li, ex, F.col("_floor")), "tier": tier_at(F.col("_floor"), *thresholds)})
+        .withColumn(fee, fee_for_tier(F.col("tier"), *fees)).drop("_floor")
+    )
 
 
 VAULT_COLUMNS = (
@@ -301,10 +314,8 @@ def vaults(t: EventTables, policy: DataFrame | None = None, flows: DataFrame | N
     policy = policy if policy is not None else vault_policy(t)
     flows = flows if flows is not None else vault_flows(t, policy)
     joined = policy.join(flows, ["chain_id", "vault"])
-    util, fee, _ = _ladder(joined, "liquid_balance", "outstanding_exposure")
-    return joined.withColumn("utilisation_bps", util).withColumn("current_fee_bps", fee).withColumnRenamed(
-        "vault", "id"
-    ).select(*VAULT_COLUMNS)
+    priced = with_fee(joined, "liquid_balance", "outstanding_exposure", "current_fee_bps")
+    return priced.withColumnRenamed("vault", "id").select(*VAULT_COLUMNS)
 
 
 def first_vault(vaults_df: DataFrame) -> DataFrame:
@@ -315,49 +326,10 @@ def first_vault(vaults_df: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------- snapshots
-BUCKET_BLOCKS = 10_000
-
-
 def running_balances(moves: DataFrame, bucket_blocks: int = BUCKET_BLOCKS) -> DataFrame:
-    """Cumulative liquid and exposure per vault in chain order, skew-safe.
-
-    A vault's history is cut into block buckets: each bucket is summed in its own
-    task, bucket totals get an exclusive prefix per vault (few rows), and the two
-    add up. A hot vault is spread over many tasks instead of one sorted partition.
-    NULL deltas add nothing; a running sum stays NULL while all its deltas are NULL.
-    """
-    keys = ["chain_id", "vault"]
-    m = moves.withColumn("_bucket", F.floor(F.col("block_number") / bucket_blocks))
-    w_in = Window.partitionBy(*keys, "_bucket").orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)
-    local = (
-        m.withColumn("_l", F.sum("d_liquid").over(w_in))
-        .withColumn("_ln", F.count("d_liquid").over(w_in))
-        .withColumn("_e", F.sum("d_exposure").over(w_in))
-        .withColumn("_en", F.count("d_exposure").over(w_in))
-    )
-    # A bucket's total is its last running value; reading it from `local` reuses the
-    # window's partitioning, so the movements are scanned and shuffled once.
-    last = F.max_by(F.struct("_l", "_ln", "_e", "_en"), "_seq")
-    totals = local.groupBy(*keys, "_bucket").agg(last.alias("t")).select(
-        *keys, "_bucket", F.col("t._l").alias("_bl"), F.col("t._ln").alias("_bln"),
-        F.col("t._e").alias("_be"), F.col("t._en").alias("_ben"),
-    )
-    w_prev = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = totals.select(
-        *keys, "_bucket",
-        F.sum("_bl").over(w_prev).alias("_pl"), F.sum("_bln").over(w_prev).alias("_pln"),
-        F.sum("_be").over(w_prev).alias("_pe"), F.sum("_ben").over(w_prev).alias("_pen"),
-    )
-    j = local.join(prefix, [*keys, "_bucket"])
-    zero = F.lit(0).cast(NUM_TYPE)
-
-    def run(v, n, pv, pn):
-        total_n = F.coalesce(F.col(n), F.lit(0)) + F.coalesce(F.col(pn), F.lit(0))
-        return F.when(total_n > 0, (F.coalesce(F.col(v), zero) + F.coalesce(F.col(pv), zero)).cast(NUM_TYPE))
-
-    return j.withColumn("liquid_balance", run("_l", "_ln", "_pl", "_pln")).withColumn(
-        "outstanding_exposure", run("_e", "_en", "_pe", "_pen")
-    ).drop("_bucket", "_l", "_ln", "_e", "_en", "_pl", "_pln", "_pe", "_pen")
+    """Cumulative liquid and exposure per vault in chain order, NULL while all deltas are NULL."""
+    run = running(moves, ["chain_id", "vault"], sums=("d_liquid", "d_exposure"), bucket_blocks=bucket_blocks)
+    return run.withColumnsRenamed({"d_liquid_sum": "liquid_balance", "d_exposure_sum": "outstanding_exposure"})
 
 
 def vault_movements(t: EventTables, policy: DataFrame) -> DataFrame:
@@ -371,8 +343,7 @@ def snapshots(t: EventTables, policy: DataFrame | None = None) -> DataFrame:
     policy = policy if policy is not None else vault_policy(t)
     run = running_balances(vault_movements(t, policy))
     priced = run.join(policy.drop("owner", "label"), ["chain_id", "vault"])
-    util, fee, tier = _ladder(priced, "liquid_balance", "outstanding_exposure")
-    return priced.withColumn("utilisation_bps", util).withColumn("fee_bps", fee).withColumn("tier", tier)
+    return with_fee(priced, "liquid_balance", "outstanding_exposure", "fee_bps")
 
 
 def fee_snapshots(t: EventTables, policy: DataFrame | None = None) -> DataFrame:
@@ -479,7 +450,7 @@ def protocol_state(
     vc = t.table(f"{FACTORY}__vault_created").select(*c, F.lit(1).alias("vault"))
     rr = t.table(f"{VAULT}__reimbursement_recorded").select(*c, F.col("exposureCleared_dec").alias("clr"))
     fa = t.table(f"{VAULT}__fees_accrued").select(
-        *c, (F.col("toProtocol_dec") + F.col("toLps_dec")).alias("fee_total")
+        *c, plus(F.col("toProtocol_dec"), F.col("toLps_dec")).alias("fee_total")
     )
     # `_stamp` marks the rows that move updated_at: all but fills rows and fallbacks.
     parts = [
@@ -493,15 +464,19 @@ def protocol_state(
         F.count("settle_row").alias("intents_settled"),
         F.count("fallback").alias("intents_fallen_back"),
         F.count("vault").alias("vault_count"),
-        (sum0(F.col("out")) - sum0(F.col("clr"))).alias("pending_settlement_value"),
+        minus(sum0(F.col("out")), sum0(F.col("clr"))).alias("pending_settlement_value"),
         F.min("fill_ts").alias("first_fill_ts"),
         sum0(F.col("fee_total")).alias("total_fees_earned"),
         F.max(F.when(F.col("_stamp").isNotNull(), F.col("block_number"))).alias("updated_at_block"),
         F.max(F.when(F.col("_stamp").isNotNull(), F.col("block_timestamp"))).alias("updated_at_timestamp"),
     )
     j = t.chains(spark).join(agg, "chain_id", "left")
-    zero = F.lit(0).cast(NUM_TYPE)
-    pending = F.coalesce(F.col("pending_settlement_value"), zero)
+
+    def z(c: str) -> Column:
+        """0 for a chain without events; a sum past 38 digits stays NULL."""
+        return F.when(F.col("intents_created").isNull(), F.lit(0)).otherwise(F.col(c)).cast(NUM_TYPE)
+
+    pending = z("pending_settlement_value")
     return j.select(
         "chain_id",
         F.lit(protocol_id).alias("id"),
@@ -510,10 +485,10 @@ def protocol_state(
             for k in ("intents_created", "trade_intents_created", "intents_filled", "intents_settled",
                       "intents_fallen_back", "vault_count")
         ],
-        pending.cast(NUM_TYPE).alias("pending_settlement_value"),
+        pending.alias("pending_settlement_value"),
         F.when(pending > 0, F.coalesce(F.col("first_fill_ts"), F.lit(0))).otherwise(F.lit(0)).cast("bigint")
         .alias("oldest_unsettled_timestamp"),
-        F.coalesce(F.col("total_fees_earned"), zero).cast(NUM_TYPE).alias("total_fees_earned"),
+        z("total_fees_earned").alias("total_fees_earned"),
         "updated_at_block",
         "updated_at_timestamp",
     )

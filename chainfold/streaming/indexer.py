@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from chainfold.functions.columns import NUM_TYPE, ZERO_ADDRESS, seq, sum0, text_flag
+from chainfold.functions.columns import NUM_TYPE, ZERO_ADDRESS, minus, plus, seq, sum0, text_flag
 from chainfold.operators.index import RAW_COLUMNS, accepted_events, classify, discover_vaults, watch_list
 from chainfold.operators.logs import flag_canonical, lower_hex
 from chainfold.plans import views as V
@@ -56,7 +56,8 @@ VIEW_NAMES = (
 
 
 def _sum_merge(c: str) -> F.Column:
-    return sum0(F.col(c)).alias(c)
+    """The sum of partial sums; one past 38 digits leaves it unknown."""
+    return F.when(F.count(c) == F.count("*"), sum0(F.col(c))).alias(c)
 
 
 class StreamIndexer:
@@ -405,7 +406,7 @@ def _vault_partials(t: EventTables) -> DataFrame:
             *base, F.col("amountReceived_dec").alias("recv"), F.col("exposureCleared_dec").alias("clr")
         ),
         t.table("liquidity_vault__fees_accrued").select(
-            *base, F.col("toProtocol_dec").alias("prot"), (F.col("toProtocol_dec") + F.col("toLps_dec")).alias("fees")
+            *base, F.col("toProtocol_dec").alias("prot"), plus(F.col("toProtocol_dec"), F.col("toLps_dec")).alias("fees")
         ),
         t.table("liquidity_vault__paused_set").select(*base, F.col("paused").alias("paused_text")),
     ]
@@ -435,12 +436,13 @@ def _flows_from_partials(created: DataFrame, partials: DataFrame) -> DataFrame:
     j = created.join(partials, ["chain_id", "vault"], "left")
 
     def z(c: str) -> F.Column:
-        return F.coalesce(F.col(c), F.lit(0).cast(NUM_TYPE))
+        """0 for a vault without events; a sum past 38 digits stays NULL."""
+        return F.when(F.col("last_block").isNull(), F.lit(0)).otherwise(F.col(c)).cast(NUM_TYPE)
 
     return j.select(
         "chain_id", "vault",
-        (z("dep") - z("wd") - z("adv") + z("recv")).cast(NUM_TYPE).alias("liquid_balance"),
-        (z("adv") - z("clr")).cast(NUM_TYPE).alias("outstanding_exposure"),
+        plus(minus(z("dep"), z("wd"), z("adv")), z("recv")).alias("liquid_balance"),
+        minus(z("adv"), z("clr")).alias("outstanding_exposure"),
         z("prot").alias("accrued_protocol_fees"), z("fees").alias("total_fees_earned"),
         z("dep").alias("total_deposited"), z("wd").alias("total_withdrawn"),
         F.coalesce("fill_count", F.lit(0)).cast("bigint").alias("fill_count"),
@@ -463,7 +465,7 @@ def _protocol_partials(t: EventTables) -> DataFrame:
         ),
         t.table("liquidity_vault__reimbursement_recorded").select(*c, stamp, F.col("exposureCleared_dec").alias("clr")),
         t.table("liquidity_vault__fees_accrued").select(
-            *c, stamp, (F.col("toProtocol_dec") + F.col("toLps_dec")).alias("fee")
+            *c, stamp, plus(F.col("toProtocol_dec"), F.col("toLps_dec")).alias("fee")
         ),
         t.table("vault_factory__vault_created").select(*c, stamp, F.lit(1).alias("vault")),
         t.table("liquidity_vault__swap_fell_back").select("chain_id", F.lit(1).alias("fallback")),
@@ -493,8 +495,12 @@ def _merge_protocol_partials(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def _protocol_from_partials(chains: DataFrame, p: DataFrame, protocol_id: str) -> DataFrame:
     j = chains.join(p, "chain_id", "left")
-    zero = F.lit(0).cast(NUM_TYPE)
-    pending = (F.coalesce("out_sum", zero) - F.coalesce("clr_sum", zero)).cast(NUM_TYPE)
+
+    def z(c: str) -> F.Column:
+        """0 for a chain without events; a sum past 38 digits stays NULL."""
+        return F.when(F.col("intents").isNull(), F.lit(0)).otherwise(F.col(c)).cast(NUM_TYPE)
+
+    pending = minus(z("out_sum"), z("clr_sum"))
 
     def n(c: str) -> F.Column:
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
@@ -505,7 +511,7 @@ def _protocol_from_partials(chains: DataFrame, p: DataFrame, protocol_id: str) -
         n("settles").alias("intents_settled"), n("fallbacks").alias("intents_fallen_back"),
         n("vaults").alias("vault_count"), pending.alias("pending_settlement_value"),
         F.when(pending > 0, F.coalesce("min_fill_ts", F.lit(0))).otherwise(0).cast("bigint").alias("oldest_unsettled_timestamp"),
-        F.coalesce("fee_sum", zero).cast(NUM_TYPE).alias("total_fees_earned"),
+        z("fee_sum").alias("total_fees_earned"),
         F.col("max_block").alias("updated_at_block"), F.col("max_ts").alias("updated_at_timestamp"),
     )
 

@@ -8,6 +8,7 @@ import pytest
 
 from chainfold.plans import views as V
 from chainfold.plans.index import build_index
+from chainfold.plans.lookups import holder_balances
 from chainfold.sources.store import new_run_dir
 
 from .conftest import data_dir
@@ -180,3 +181,42 @@ def test_first_vault_ties_by_id_and_idle_vault(spark):
     for v in V.vaults(t).collect():
         assert (v.liquid_balance, v.current_fee_bps, v.paused, v.updated_at_block) == (0, 10, False, h.at(5))
     assert V.fee_snapshots(t).count() == 0
+
+
+WIDE = 9 * 10**37
+
+
+def test_a_sum_past_38_digits_is_unknown_for_its_own_vault_only(spark):
+    h = History(spark)
+    h.vault(vault=VAULT_A)
+    h.vault(vault=VAULT_B, log=1)
+    h.deposit(6, WIDE)
+    h.deposit(7, WIDE)
+    h.fill(8, 5)
+    h.ev(9, "FeesAccrued", {"intentId": iid(1), "toProtocol": WIDE, "toLps": WIDE})
+    h.ev(10, "Deposit", {"caller": USER, "receiver": USER, "assets": 70, "shares": 70}, vault=VAULT_B)
+    h.ev(11, "FeesAccrued", {"intentId": iid(1), "toProtocol": 1, "toLps": 2}, vault=VAULT_B)
+    asset = h.b.fixed[(CHAIN, "settlement_asset")]
+    for log in (0, 1):
+        h.b.emit(CHAIN, h.at(12), log, asset, "erc20", "Transfer", {"from": VAULT_A, "to": USER, "value": WIDE})
+    h.b.emit(CHAIN, h.at(12), 2, asset, "erc20", "Transfer", {"from": TOKEN_X, "to": TOKEN_Y, "value": 4})
+    t = h.tables()
+    flows = {r.vault: r for r in V.vault_flows(t).collect()}
+    assert (flows[VAULT_A].total_deposited, flows[VAULT_A].liquid_balance, flows[VAULT_A].outstanding_exposure) == (None, None, 5)
+    assert (flows[VAULT_A].accrued_protocol_fees, flows[VAULT_A].total_fees_earned) == (WIDE, 0)
+    assert (flows[VAULT_B].liquid_balance, flows[VAULT_B].total_fees_earned) == (70, 3)
+    snaps = sorted(V.fee_snapshots(t).collect(), key=lambda r: r.block_number)
+    assert [r.liquid_balance for r in snaps] == [WIDE, None, None, 70]
+    assert {r.id: r.current_fee_bps for r in V.vaults(t).collect()} == {VAULT_A: 10, VAULT_B: 10}
+    assert one(V.protocol_state(t, spark).where(f"chain_id = {CHAIN}")).total_fees_earned == 3
+    assert {r.holder: r.balance for r in holder_balances(t).collect()} == {VAULT_A: None, USER: None, TOKEN_X: -4, TOKEN_Y: 4}
+
+
+def test_utilisation_past_a_bigint_is_unknown_at_the_critical_fee(spark):
+    h = History(spark)
+    h.vault()
+    h.deposit(6, 1)
+    h.fill(7, 10**20)
+    h.ev(8, "ReimbursementRecorded", {"intentId": iid(1), "amountReceived": 0, "exposureCleared": 0})
+    v = one(V.vaults(h.tables()))
+    assert (v.liquid_balance, v.utilisation_bps, v.current_fee_bps) == (1 - 10**20, None, 120)

@@ -17,12 +17,15 @@ def expected(liquid: int, exposure: int) -> tuple[int, str]:
         return 0, "BASE"
     ratio = Fraction(exposure * 10000, capital)
     tier = next((t for t, least in (("CRITICAL", CRITICAL), ("HIGH", HIGH), ("MID", MID)) if ratio >= least), "BASE")
-    return round(ratio), tier
+    return (round(ratio) if abs(round(ratio)) < 2**63 else None), tier
 
 
 def test_ladder_is_exact_for_every_width(spark):
     rnd = random.Random(7)
     cases = [(0, 0), (-5, 5), (10**38 - 1, 10**38 - 1), (1 - 10**38, 10**38 - 1), (10**38 - 1, 0)]
+    # little capital under a large exposure, and capital just around what leaves room
+    cases += [(1 - 10**20, 10**20), (7 - 10**37, 10**37), (3 - 10**13, 10**13), (9 - 10**38, 10**38 - 1)]
+    cases += [(10**33 - 5 * 10**32 + d, 5 * 10**32) for d in (-1, 0, 1)] + [(10**38 - 1, -10**37), (10**33, -10**32)]
     for digits in range(1, 39):
         top = 10**digits - 1
         for _ in range(12):
