@@ -17,8 +17,11 @@ from chainfold.operators.index import IndexRun
 from chainfold.operators.logs import canonical_logs
 from chainfold.plans import audits as A
 from chainfold.plans import crosschain as X
+from chainfold.plans import earnings as E
+from chainfold.plans import increments as N
 from chainfold.plans import ingest_jobs as J
 from chainfold.plans import lookups as L
+from chainfold.plans import pricing as P
 from chainfold.plans import reports as R
 from chainfold.plans import views as V
 from chainfold.plans.index import Index, open_index
@@ -545,3 +548,50 @@ def intent_timeline(spark, root, intent: str | None = None):
     """Every event naming one intent; without an id, the intent of the first fill."""
     t = _ix(spark, root).tables
     return R.intent_timeline(t.events, intent if intent is not None else _default_intent(t))
+
+
+# ---------------------------------------------------------------------------- fees, earnings and open work
+def fill_fee_vs_ladder(spark, root):
+    """The fee rate of every fill beside the one its vault's ladder gave just before it."""
+    return P.fill_fee_vs_ladder(_ix(spark, root).tables)
+
+
+def fill_candidates(spark, root):
+    """For every open intent, how many vaults could fill it now, and which is cheapest."""
+    t = _ix(spark, root).tables
+    fills_df, settlements_df = V.fills(t), V.settlements(t)
+    intents_df = V.intents(t, fills_df, settlements_df)
+    return P.fill_candidates(X.open_intents(intents_df, fills_df, settlements_df), V.vaults(t))
+
+
+def lp_fee_earnings(spark, root):
+    """What each liquidity provider has earned in fees from each vault."""
+    return E.lp_fee_earnings(_ix(spark, root).tables)
+
+
+def router_in_flight_history(spark, root):
+    """The router's total value in flight after every change, against the cap in force at that moment."""
+    return E.router_in_flight_history(_ix(spark, root).tables)
+
+
+# ---------------------------------------------------------------------------- daily increments
+def seal_daily_increments(spark, root, out: str | None = None):
+    """Seal what was finalized on every date not run yet; returns one row per chain and date of all runs.
+
+    `out` is the folder of earlier runs; without it, a new one is sealed from the first date on.
+    """
+    ix = _ix(spark, root)
+    return N.seal_daily_increments(spark, ix.tables, ix.feed, out or new_run_dir(spark, "sealed")).select(
+        "chain_id", "run_date", "sealed_through", "sealed_rows", "late_rows", "hot_rows"
+    )
+
+
+def intent_change_feed(spark, root, out: str | None = None):
+    """Publish what each day's delivery changed in the cross-chain state of intents; returns all changes.
+
+    `out` is the folder published to before; without it, a new one is filled from the first date on.
+    """
+    ix = _ix(spark, root)
+    return N.publish_intent_changes(spark, ix.tables, ix.feed, out or new_run_dir(spark, "intent-changes")).select(
+        "delivery_date", "change", *X.MERGE_COLUMNS
+    )

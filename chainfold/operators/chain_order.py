@@ -10,25 +10,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainfold.functions.columns import NUM_TYPE, plus
-
 BUCKET_BLOCKS = 10_000
 
 
 def running(
     df: DataFrame, keys: list[str], sums: tuple[str, ...] = (), latest: tuple[str, ...] = (),
-    before: bool = False, bucket_blocks: int = BUCKET_BLOCKS,
+    before: bool = False, start: int | None = None, bucket_blocks: int = BUCKET_BLOCKS,
 ) -> DataFrame:
     """`df` with `<c>_sum` for each of `sums` and `<c>_latest` for each of `latest`, per key up to every row.
 
     Rows follow each other by `_seq`; with `before` a row's own values are left out. NULLs add
-    nothing to a sum and are passed over by the latest value. Both are NULL while there was no
-    value yet. A sum that needs more than 38 digits is NULL from then on.
+    nothing to a sum and are passed over by the latest value. While there was no value yet, the
+    latest one is NULL and a sum is `start`. A sum that needs more than 38 digits is NULL from then on.
     """
     own = [*keys, "_bucket"]
     inside = Window.partitionBy(*own).orderBy("_seq").rowsBetween(Window.unboundedPreceding, -1 if before else 0)
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    zero = F.lit(0).cast(NUM_TYPE)
 
     def parts(c: str) -> dict[str, Column]:
         return {f"_s_{c}": F.try_sum(c), f"_n_{c}": F.count(c)}
@@ -60,7 +57,8 @@ def running(
     def total(c: str) -> Column:
         values = F.col(f"_n_{c}") + F.coalesce(f"_p_n_{c}", F.lit(0))
         unknown = lost("", c) | lost("_p", c) | F.coalesce(f"_p_x_{c}", F.lit(False))
-        return F.when((values > 0) & ~unknown, plus(F.coalesce(f"_s_{c}", zero), F.coalesce(f"_p_s_{c}", zero)))
+        both = F.try_add(F.coalesce(f"_s_{c}", F.lit(0)), F.coalesce(f"_p_s_{c}", F.lit(0)))
+        return F.when(values == 0, F.lit(start)).when(~unknown, both).cast(df.schema[c].dataType)
 
     return joined.select(
         *df.columns, *(total(c).alias(f"{c}_sum") for c in sums),

@@ -53,6 +53,18 @@ def merge_cross_chain(intents_df: DataFrame, fills_df: DataFrame, settlements_df
     )
 
 
+def open_intents(intents_df: DataFrame, fills_df: DataFrame, settlements_df: DataFrame) -> DataFrame:
+    """Intents that nobody filled or settled on their destination chain yet, expired ones included.
+
+    Their columns are those of `intents_df`, with `source_chain_id` for the chain that created them.
+    """
+    done = fills_df.select("chain_id", "intent_id").unionByName(settlements_df.select("chain_id", "intent_id")).select(
+        F.col("chain_id").cast(NUM_TYPE).alias("destination_chain_id"), F.col("intent_id").alias("id")
+    )
+    named = intents_df.drop("source_chain_id").withColumnRenamed("chain_id", "source_chain_id")
+    return named.join(done, ["destination_chain_id", "id"], "left_anti")
+
+
 def fill_latency(merged: DataFrame) -> DataFrame:
     return merged.where(F.col("fill").isNotNull()).select(
         "source_chain_id", "id", "destination_chain_id", "created_at_timestamp", "fill_timestamp",
