@@ -343,7 +343,21 @@ def check_invariants(spark, root):
     return spark.read.parquet(out)
 
 
-def check_parity(spark, root):
+#: The columns that tell an entity's rows apart.
+ENTITY_KEYS = {
+    "vault_policy": ["chain_id", "vault"], "vault_flows": ["chain_id", "vault"], "vaults": ["chain_id", "id"],
+    "fills": ["chain_id", "id"], "settlements": ["chain_id", "id"], "intents": ["chain_id", "id"],
+    "pending_intents": ["chain_id", "id"], "protocol_state": ["chain_id"], "vault": ["chain_id"],
+}
+
+
+def check_parity(spark, root, copy: DataFrame, entity: str = "vaults"):
+    """Differences between an entity view and a copy of it kept elsewhere, one row per differing column."""
+    views = all_views(_ix(spark, root).tables, spark)
+    return A.parity_with_copy(views[entity], copy, ENTITY_KEYS[entity])
+
+
+def check_ledger_parity(spark, root):
     """Vault balances of the folded view against the same balances summed from the ledger."""
     t = _ix(spark, root).tables
     policy = V.vault_policy(t)

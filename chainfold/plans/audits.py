@@ -113,6 +113,27 @@ def check_parity(actual: DataFrame, expected: DataFrame, key: list[str]) -> Data
     )
 
 
+def parity_with_copy(ours: DataFrame, copy: DataFrame, key: list[str], slices: int = 4096) -> DataFrame:
+    """`check_parity` of an entity and a copy kept elsewhere, joining only the parts that differ.
+
+    Both sides are dealt into `slices` by a hash of the key, and each slice is reduced to one
+    digest, so two equal copies cost a scan each. Only rows of slices with different digests are
+    shuffled and compared. The copy's columns are converted to our types; `copies` is the number
+    of equal rows, for tables that hold some twice.
+    """
+    columns = [c for c in ours.columns if c in copy.columns]
+    copy = copy.select(*(F.col(c).try_cast(ours.schema[c].dataType).alias(c) for c in columns))
+    sides = [df.select(*columns, F.pmod(F.xxhash64(*key), F.lit(slices)).alias("_slice")) for df in (ours, copy)]
+    # hashing passes over nulls, so where they stand is hashed as well
+    row = F.xxhash64(*columns, *(F.col(c).isNull() for c in columns)).cast("decimal(20,0)")
+    digests = [df.groupBy("_slice").agg(F.sum(row).alias(f"digest{i}"), F.count("*").alias(f"rows{i}")) for i, df in enumerate(sides)]
+    differ = ~(F.col("digest0").eqNullSafe(F.col("digest1")) & F.col("rows0").eqNullSafe(F.col("rows1")))
+    # written once: a row for each slice at most
+    suspects = F.broadcast(digests[0].join(digests[1], "_slice", "full_outer").where(differ).select("_slice").checkpoint())
+    rows = [df.join(suspects, "_slice", "left_semi").groupBy(*columns).agg(F.count("*").alias("copies")) for df in sides]
+    return check_parity(*rows, key)
+
+
 def amount_overflow_audit(spark: SparkSession, events: DataFrame, catalogue: Catalogue) -> DataFrame:
     """uint256 values longer than 38 digits, counted per table and parameter."""
     wide = [
