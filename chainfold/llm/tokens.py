@@ -1,10 +1,11 @@
-"""Token ids of whole texts, with every distinct word encoded once per worker.
-
-A text is cut at single spaces. Both vocabularies served here start a new unit at every
-space that precedes another character, so a text's ids are its words' ids in a row and a
-word's ids can be kept. Ids travel as little-endian unsigned 32-bit bytes: joining words
-is joining bytes. Texts where the cut would not be exact (a space before more white space,
-or a special token's text) go to the tokenizer whole.
+"""Token ids of whole texts.
+
+Most texts go through a merge table by rank, which gives the tokenizer's own ids. For the
+others, and for counts, every distinct word is handled once per worker: a text is cut at single
+spaces, where both vocabularies served here start a new unit if another character follows, so a
+text's ids are its words' ids in a row. Texts where the cut would not be exact (a space before
+more white space, or a special token's text) go to the tokenizer whole. Ids travel as
+little-endian unsigned 32-bit bytes: joining words is joining bytes.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from collections.abc import Callable
 from functools import lru_cache, reduce
 from operator import add
 
+import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 #: Letters followed by punctuation, which both split rules cut into exactly these two units.
@@ -118,13 +121,40 @@ class WordValues(dict):
             self.clear()
 
 
+#: What the split rules cut at, without their rule for white space in a row.
+BYTE_UNITS = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+SPACE_RUN = re.compile(r"\s\s")
+#: Units of the lower-case vocabulary that are not letters, for texts in which these classes are complete.
+MARKS = re.compile(r"('(?:s|t|re|ve|m|ll|d)|[!-/:-@\[-`{-~]+|[0-9])")
+NOT_PLAIN = re.compile(r"[^\n -~À-ÖØ-öø-įı-ſ]")
+
+
 class Encoder:
-    """Whole texts to the ids the tokenizer gives them, without added special tokens."""
+    """Whole texts to the ids the tokenizer gives them, without added special tokens.
+
+    A merge table by rank is faster than the tokenizer itself and gives the same ids, as long as
+    ids rise in the order of merges. Where a vocabulary marks the end of a unit, a space stands
+    for that mark, and every unit is followed by one.
+    """
 
     def __init__(self, path: str):
-        self.vocabulary = Vocabulary(path)
-        tokenize = self.vocabulary.model.tokenize
-        self.words = WordValues(self.vocabulary, lambda unit: as_bytes([t.id for t in tokenize(unit)]), b"")
+        self.vocabulary = vocabulary = Vocabulary(path)
+        model = vocabulary.spec["model"]
+        end = model["end_of_word_suffix"] or ""
+        merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+        made = [model["vocab"]["".join([left.removesuffix(end) if end else left, right])] for left, right in merges]
+        if made != sorted(made) or len(set(made)) != len(made):
+            raise ValueError(f"{path}: ids do not rise in the order of merges")
+        value = {c: bytes([b]) for b, c in enumerate(BYTE_CHARACTERS)}
+        ranks = {}
+        for token, number in model["vocab"].items():
+            if token not in vocabulary.special:
+                marked = bool(end) and token.endswith(end)
+                ranks[b"".join(map(value.__getitem__, token.removesuffix(end) if marked else token)) + b" " * marked] = number
+        patterns = ["[^ ]+ "] if end else [rf"{BYTE_UNITS}|\s", rf"{BYTE_UNITS}|\s+(?!\S)|\s+"]
+        self.by_rank = [tiktoken.Encoding("ranks", pat_str=p, mergeable_ranks=ranks, special_tokens={}).encode_ordinary for p in patterns]
+        tokenize = vocabulary.model.tokenize
+        self.words = WordValues(vocabulary, lambda unit: as_bytes([t.id for t in tokenize(unit)]), b"")
 
     def encode(self, text: str | None) -> bytes:
         """Little-endian unsigned 32-bit ids of a text; none for a null or empty text."""
@@ -132,6 +162,13 @@ class Encoder:
             return b""
         if any(s in text for s in self.vocabulary.special):
             return as_bytes(self.vocabulary.whole(text))
+        if self.vocabulary.keeps_space:
+            return as_bytes(self.by_rank[SPACE_RUN.search(text) is not None](text))
+        if NOT_PLAIN.search(text) is None:
+            return as_bytes(self.by_rank[0](" ".join(MARKS.split(text.lower())).replace("\n", " ") + " "))
+        return self._by_words(text)
+
+    def _by_words(self, text: str) -> bytes:
         first, *rest = text.split(" ")
         try:
             ids = self.words.first(first) + b"".join(map(self.words.__getitem__, rest))
@@ -142,7 +179,7 @@ class Encoder:
 
 
 def as_bytes(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return np.array(ids, "<u4").tobytes() if len(ids) > 50 else struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=2)
