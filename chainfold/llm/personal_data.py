@@ -43,8 +43,8 @@ AS_LETTERS = str.maketrans("0123456789", "ghjkmnpqrs")
 UNIT = re.compile(r"[^\W_]+|[^\s]", re.ASCII)
 #: Longest span in units, and characters of context on either side of an opening.
 MAX_UNITS, CONTEXT = 16, 24
-#: Bound of the training sample, in stretches of each kind (and with none: with digits or without), and in characters of each.
-SAMPLE, SAMPLE_CHARS = 100, 400
+#: Bound of the training sample, in stretches of each kind (and with none: with digits or without). Long ones are taken in parts.
+SAMPLE, PART_CHARS = 100, 400
 
 Span = tuple[str, int, int]
 
@@ -76,7 +76,7 @@ def base_spans(text: str) -> list[Span]:
     if not SIGN.search(text):
         return []
     found = [("email", a, b) for a, b in emails(text)]
-    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(n := p.lstrip("0")) < 4 and int(n or 0) < 256 for p in m[0].split("."))]
     found += [("card", *m.span()) for m in CARD.finditer(text) if 12 <= len(d := digits_of(m[0])) <= 19 and luhn(d)]
     found += [("phone", *m.span()) for m in PHONE.finditer(text) if 9 <= len(digits_of(m[0])) <= 15]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
@@ -97,11 +97,14 @@ def stretches(text: str) -> Iterator[tuple[int, int]]:
         yield first, last
 
 
-def candidates(part: str) -> tuple[list[tuple[int, int]], list[tuple[int, int, list[str]]]]:
-    """Unit spans of a stretch, and (first unit, end unit, features) of every possible span."""
+def candidates(part: str) -> tuple[list[tuple[int, int]], Iterator[tuple[int, int, list[str]]]]:
+    """Unit spans of a stretch, and (first unit, end unit, features) of every possible span, one at a time."""
     units = [m.span() for m in UNIT.finditer(part)]
+    return units, _spans(part, units)
+
+
+def _spans(part: str, units: list[tuple[int, int]]) -> Iterator[tuple[int, int, list[str]]]:
     texts = [part[a:b] for a, b in units]
-    found = []
 
     def features(i: int, j: int, whole: str, digits: str) -> list[str]:
         longest = max(texts[i:j], key=len)
@@ -125,14 +128,13 @@ def candidates(part: str) -> tuple[list[tuple[int, int]], list[tuple[int, int, l
                 continue
             whole = part[units[i][0] : units[j - 1][1]]
             if digits := digits_of(whole):
-                found.append((i, j, features(i, j, whole, digits)))
+                yield i, j, features(i, j, whole, digits)
     if runs := [m.span() for m in LETTERS.finditer(part)]:
         named = {m.end() for m in NAMED.finditer(part)}
         first, end = {a: i for i, (a, _) in enumerate(units)}, {b: j for j, (_, b) in enumerate(units, 1)}
         for a, b in runs:
             i, j = first[a], end[b]
-            found.append((i, j, [f"letters {a in named} {f}" for f in features(i, j, part[a:b], "")]))
-    return units, found
+            yield i, j, [f"letters {a in named} {f}" for f in features(i, j, part[a:b], "")]
 
 
 class SpanModel:
@@ -184,6 +186,7 @@ def train(parts: list[str], rounds: int = 12, rate: float = 0.5, decay: float =
     examples = []
     for part in [*parts, *without_digits(parts)]:
         units, spans = candidates(part)
+        spans = list(spans)
         labels = labels_of(part)
         gold = [KINDS.index(labels.get((units[i][0], units[j - 1][1]), "")) if (units[i][0], units[j - 1][1]) in labels else -1 for i, j, _ in spans]
         features = np.array([[number.setdefault(f, len(number)) for f in fs] for _, _, fs in spans], np.int64)
@@ -216,6 +219,17 @@ def train(parts: list[str], rounds: int = 12, rate: float = 0.5, decay: float =
     return SpanModel({f: weights[i] for f, i in number.items()})
 
 
+def in_parts(stretch: str) -> Iterator[str]:
+    """A long stretch in parts of about `PART_CHARS` characters, cut at blanks."""
+    at = 0
+    while len(stretch) - at > PART_CHARS:
+        end = stretch.find(" ", at + PART_CHARS) + 1 or len(stretch)
+        yield stretch[at:end]
+        at = end
+    if at < len(stretch):
+        yield stretch[at:]
+
+
 def sample(docs: DataFrame) -> list[str]:
     """Different stretches of all documents: the first `SAMPLE` by hash of each kind, and of those without any.
 
@@ -226,14 +240,12 @@ def sample(docs: DataFrame) -> list[str]:
         first: dict[str, set] = defaultdict(set)
         for (text,) in rows:
             for a, b in stretches(text or ""):
-                if b - a > SAMPLE_CHARS:
-                    continue
-                part = text[a:b]
-                row = xxhash.xxh64_intdigest(part.encode()) >> 1, part
-                for kind in set(labels_of(part).values()) or {"none" if SIGN.search(part) else "letters"}:
-                    first[kind].add(row)
-                    if len(first[kind]) > 10 * SAMPLE:
-                        first[kind] = set(sorted(first[kind])[:SAMPLE])
+                for part in in_parts(text[a:b]):
+                    row = xxhash.xxh64_intdigest(part.encode()) >> 1, part
+                    for kind in set(labels_of(part).values()) or {"none" if SIGN.search(part) else "letters"}:
+                        first[kind].add(row)
+                        if len(first[kind]) > 10 * SAMPLE:
+                            first[kind] = set(sorted(first[kind])[:SAMPLE])
         for kind, found in first.items():
             yield from ((kind, *row) for row in sorted(found)[:SAMPLE])
 
@@ -263,7 +275,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """`docs` with `base_spans` and `spans` (kind, first character, end).
 
     Null and empty texts have none. Repeated rows are read alike; columns of the added names
-    are replaced. Where no text gives examples the model adds nothing.
+    are replaced. A worker holds the units of one stretch, and of the spans only those that score. Where no text gives examples the model adds nothing.
     """
     model = trained_on(docs)
     return add_columns(docs, ["text"], lambda text: find_spans(text, model), f"base_spans {SPANS}, spans {SPANS}")
