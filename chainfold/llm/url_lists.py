@@ -48,14 +48,15 @@ def listed_at_fetch(captures: DataFrame, entries: DataFrame) -> DataFrame:
     time, is not blocked. Repeated rows stay; columns of the added names are replaced.
     """
     host = F.lower(F.rtrim(F.nullif(F.regexp_extract("url", HOST, 1), F.lit("")), F.lit(".")))
-    captures = captures.drop("listed_domain", "blocked").withColumn("host", host)
+    names = [c for c in captures.columns if c.lower() not in ("host", "listed_domain", "blocked")]
+    captures = captures.select(F.struct(*names).alias("capture"), host.alias("host"), F.col("fetched_at").alias("time"))
     labels = F.split("host", r"\.")
     parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     hosts = captures.where("host is not null").select("host").distinct().withColumn("domain", F.explode(parents))
     listing = F.struct(F.length("domain").alias("n"), "domain", "since", "until")
     found = hosts.join(stored(intervals(entries), "listings"), "domain")
     by_host = stored(found.groupBy("host").agg(F.collect_set(listing).alias("listings")), "listings-by-host")
-    time = F.col("fetched_at")
+    time = F.col("time")
     active = F.filter("listings", lambda x: (x["since"] <= time) & (x["until"].isNull() | (time < x["until"])))
     found = captures.join(by_host, "host", "left").withColumn("listed_domain", F.array_max(active)["domain"])
-    return found.withColumn("blocked", F.col("listed_domain").isNotNull()).drop("listings")
+    return found.select("capture.*", "host", "listed_domain", F.col("listed_domain").isNotNull().alias("blocked"))
