@@ -71,6 +71,13 @@ def minus(amount: Column, *less: Column) -> Column:
     return reduce(F.try_subtract, less, amount).cast(NUM_TYPE)
 
 
+def share_of(amount: Column, bps: Column) -> Column:
+    """`bps` basis points of `amount`, rounded down; NULL when it needs more than 38 digits."""
+    whole = F.floor(amount * F.lit(Decimal("0.0001")))
+    rest = F.pmod(amount, F.lit(10_000)).cast("bigint") * bps
+    return plus(F.try_multiply(whole, bps), F.call_function("div", rest, F.lit(10_000)))
+
+
 # Capital up to this leaves room in 38 digits for the products of the ladder; more is
 # compared in two parts of 19 digits.
 ROOMY, PART = Decimal(10**33), Decimal(10**19)

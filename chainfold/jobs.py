@@ -16,13 +16,17 @@ from pyspark.sql import functions as F
 from chainfold.operators.index import IndexRun
 from chainfold.operators.logs import canonical_logs
 from chainfold.plans import audits as A
+from chainfold.plans import books as B
+from chainfold.plans import capital as C
 from chainfold.plans import crosschain as X
 from chainfold.plans import earnings as E
 from chainfold.plans import increments as N
 from chainfold.plans import ingest_jobs as J
 from chainfold.plans import lookups as L
 from chainfold.plans import pricing as P
+from chainfold.plans import new_contracts as K
 from chainfold.plans import reports as R
+from chainfold.plans import router_rules as U
 from chainfold.plans import views as V
 from chainfold.plans.index import Index, open_index
 from chainfold.sources.feed import Feed
@@ -38,6 +42,8 @@ SETTLEMENT_COLUMNS = (
 )
 EVENT_COLUMNS = ("table_name", "chain_id", "block_number", "log_index", "transaction_hash", "address", "params")
 DEFAULT_TABLE = "liquidity_vault__fast_filled"
+#: Fee policies to try out: fees at base, mid, high and critical utilisation, then the three thresholds.
+TRIAL_LADDERS = ((10, 25, 60, 120, 5000, 7500, 9000), (20, 20, 20, 20, 5000, 7500, 9000), (5, 30, 90, 200, 4000, 7000, 8500))
 
 
 def _ix(spark: SparkSession, root: str) -> Index:
@@ -103,6 +109,14 @@ def ingest_event_tables(spark, root):
     return J.ingest_event_tables(spark, Feed.from_dir(spark, root), new_run_dir(spark, "ingest"))
 
 
+def add_contract_to_index(spark, root, alias: str = "settlement_receiver_2"):
+    """Index all contracts but `alias`, then bring it in; returns each table's rows before and the rows added.
+
+    An index in use takes up a contract with `plans.new_contracts.add_contract`.
+    """
+    return K.extend_index(spark, Feed.from_dir(spark, root), new_run_dir(spark, "extended"), alias)
+
+
 def topic_coverage(spark, root):
     """Observed event selectors per chain with log and address counts, flagged when the catalogue does not declare them."""
     feed = Feed.from_dir(spark, root)
@@ -588,6 +602,50 @@ def router_in_flight_history(spark, root):
     return E.router_in_flight_history(_ix(spark, root).tables)
 
 
+def fee_policy_backtest(spark, root, ladders=TRIAL_LADDERS):
+    """What each vault would have earned under other fee ladders, and the fills it would have lost."""
+    return P.fee_policy_backtest(_ix(spark, root).tables, ladders)
+
+
+def vault_limit_breaches(spark, root):
+    """Fills made while the vault was paused or against its limits at that moment."""
+    return P.vault_limit_breaches(_ix(spark, root).tables)
+
+
+def exposure_aging(spark, root):
+    """Unreimbursed advances per vault and age band."""
+    ix = _ix(spark, root)
+    return C.exposure_aging(ix.tables, ix.feed.blocks)
+
+
+def vault_yield_daily(spark, root):
+    """Each vault's daily fees for liquidity providers against the capital held, as a yearly rate."""
+    ix = _ix(spark, root)
+    return C.vault_yield_daily(ix.tables, ix.feed.blocks)
+
+
+def reconcile_vault_books(spark, root, out: str | None = None):
+    """Vaults' deposits, withdrawals and reimbursements against transfers and payouts; mismatches are written under `out`."""
+    return B.reconcile_vault_books(_ix(spark, root).tables, out or new_run_dir(spark, "books"))
+
+
+def router_rule_audit(spark, root):
+    """Intents that the router accepted against its own rules and settings at that moment."""
+    return U.router_rule_audit(_ix(spark, root).tables)
+
+
+def trade_execution(spark, root):
+    """How intents that ask for another token were served, per destination chain and token."""
+    return X.trade_execution(_merged(spark, root))
+
+
+def intent_money_trail(spark, root):
+    """Every intent with all money paid, repaid, held and charged for it, and what is wrong with it."""
+    t = _ix(spark, root).tables
+    fees = t.table("liquidity_vault__fees_accrued")
+    return X.intent_money_trail(_merged(spark, root), V.fills(t), V.settlements(t), fees)
+
+
 # ---------------------------------------------------------------------------- daily increments
 def seal_daily_increments(spark, root, out: str | None = None):
     """Seal what was finalized on every date not run yet; returns one row per chain and date of all runs.

@@ -191,20 +191,20 @@ def settlement_vault_mismatch(settlements_df: DataFrame, fills_df: DataFrame) ->
     )
 
 
+def fee_ceilings(t: EventTables) -> DataFrame:
+    """The highest fee that the first intent of each id allowed on the chain (`dest`) it was addressed to."""
+    ic = _intent_created(t).where(F.col("destinationChainId_dec").isNotNull())
+    first = F.min_by(F.struct("chain_id", "maxFeeBps"), F.struct("chain_id", "block_number", "log_index"))
+    return ic.groupBy(F.col("intentId").alias("intent_id"), F.col("destinationChainId_dec").alias("dest")).agg(first.alias("i")).select(
+        "intent_id", "dest", F.col("i.chain_id").alias("source_chain_id"), F.col("i.maxFeeBps").alias("max_fee_bps")
+    )
+
+
 def fill_fee_over_max(t: EventTables, fills_df: DataFrame) -> DataFrame:
     """Fills charging more than the intent allowed, against the intent addressed to the fill's chain."""
-    ic = _intent_created(t).where(F.col("destinationChainId_dec").isNotNull())
-    order = F.struct("chain_id", "block_number", "log_index")
-    first = ic.groupBy(F.col("intentId").alias("intent_id"), F.col("destinationChainId_dec").alias("dest")).agg(
-        F.min_by(F.struct(F.col("chain_id").alias("source_chain_id"), F.col("maxFeeBps").alias("max_fee_bps")), order)
-        .alias("i")
-    )
-    j = fills_df.join(
-        first, (fills_df["intent_id"] == first["intent_id"]) & (fills_df["chain_id"].cast(NUM_TYPE) == first["dest"])
-    ).drop(first["intent_id"])
-    return j.where(F.col("fee_bps") > F.col("i.max_fee_bps")).select(
-        "chain_id", F.col("id").alias("fill_id"), "intent_id", F.col("i.source_chain_id").alias("source_chain_id"),
-        "fee_bps", F.col("i.max_fee_bps").alias("max_fee_bps"), "vault",
+    addressed = fills_df.withColumn("dest", F.col("chain_id").cast(NUM_TYPE))
+    return addressed.join(fee_ceilings(t), ["intent_id", "dest"]).where("fee_bps > max_fee_bps").select(
+        "chain_id", F.col("id").alias("fill_id"), "intent_id", "source_chain_id", "fee_bps", "max_fee_bps", "vault"
     )
 
 

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainfold.functions.columns import NUM_TYPE, sum0
-from chainfold.plans.views import first_by_intent
+from chainfold.functions.columns import NUM_TYPE, ZERO_ADDRESS, sum0
+from chainfold.plans.views import first_by_intent, union_all
 
 MERGE_COLUMNS = (
     "source_chain_id", "id", "destination_chain_id", "created_at_timestamp", "fast_status", "canonical_status",
@@ -23,13 +23,14 @@ MERGE_COLUMNS = (
 def merge_cross_chain(intents_df: DataFrame, fills_df: DataFrame, settlements_df: DataFrame) -> DataFrame:
     """One row per intent, resolved on the chain its destinationChainId names.
 
-    Also carries the first fill's output and fee amounts and the intent's sender
-    and amount for the reports built on the merge.
+    Also carries the first fill's amounts and way of delivery and the intent's sender,
+    amount and wanted token for the reports built on the merge.
     """
     f1 = first_by_intent(
         fills_df, "intent_id",
         {"fill": "id", "fill_vault": "vault", "fill_timestamp": "timestamp",
-         "fill_output": "output_amount", "fill_fee": "fee_amount"},
+         "fill_output": "output_amount", "fill_fee": "fee_amount",
+         "delivered_via": "delivered_via", "amount_out": "amount_out"},
     ).withColumnRenamed("chain_id", "_dest")
     s1 = first_by_intent(
         settlements_df, "intent_id",
@@ -37,7 +38,7 @@ def merge_cross_chain(intents_df: DataFrame, fills_df: DataFrame, settlements_df
     ).withColumnRenamed("chain_id", "_dest2")
     i = intents_df.select(
         F.col("chain_id").alias("source_chain_id"), "id", "destination_chain_id", "created_at_timestamp",
-        "sender", "amount",
+        "sender", "amount", "token_out", "target_min_out",
     )
     dest = F.col("destination_chain_id")
     j = i.join(
@@ -90,6 +91,48 @@ def route_volume(merged: DataFrame) -> DataFrame:
     )
 
 
+def trade_execution(merged: DataFrame) -> DataFrame:
+    """How intents that ask for another token were served, per destination chain and token."""
+    swapped = F.col("delivered_via") == "SWAP"
+    return merged.where(F.col("token_out") != ZERO_ADDRESS).groupBy("destination_chain_id", "token_out").agg(
+        F.count(F.lit(1)).alias("trades"), F.count("fill").alias("filled"), F.count_if(swapped).alias("swapped"),
+        F.count_if(F.col("delivered_via") == "SWAP_FALLBACK").alias("fell_back"),
+        F.count_if(swapped & (F.col("amount_out") < F.col("target_min_out"))).alias("below_minimum"),
+        sum0(F.when(swapped, F.col("amount_out"))).alias("amount_out"),
+    )
+
+
+def intent_money_trail(merged: DataFrame, fills_df: DataFrame, settlements_df: DataFrame, fees: DataFrame) -> DataFrame:
+    """Every intent with all that was paid, repaid, held and charged for it on its destination chain.
+
+    `fees` are the fee events of vaults. The finding goes by the number of events, whatever their
+    amounts: a recipient paid twice or never, a vault repaid twice or still waiting.
+    """
+    paid = {"RECIPIENT_FALLBACK": "fallback_paid", "LP_REIMBURSED": "reimbursed", "HELD_FOR_VAULT": "held"}
+    charged = F.try_add("toProtocol_dec", "toLps_dec")
+    events = union_all([
+        fills_df.select("chain_id", "intent_id", F.lit("advanced").alias("kind"), F.col("output_amount").alias("value")),
+        settlements_df.replace(paid, subset="outcome").select("chain_id", "intent_id", F.col("outcome").alias("kind"), F.col("amount").alias("value")),
+        fees.select("chain_id", F.col("intentId").alias("intent_id"), F.lit("fees").alias("kind"), charged.alias("value")),
+    ])
+    kinds = ("advanced", *paid.values(), "fees")
+    of = {k: F.col("kind") == k for k in kinds}
+    totals = events.groupBy(F.col("chain_id").cast(NUM_TYPE).alias("destination_chain_id"), F.col("intent_id").alias("id")).agg(
+        *(sum0(F.when(of[k], F.col("value"))).alias(k) for k in kinds), *(F.count_if(of[k]).alias(f"n_{k}") for k in kinds)
+    )
+    joined = merged.select("source_chain_id", "id", "destination_chain_id", "amount").join(totals, ["destination_chain_id", "id"], "left")
+    fills, fallbacks, repaid, held = (F.coalesce(f"n_{k}", F.lit(0)) for k in kinds[:4])
+    finding = (
+        F.when(fills + fallbacks > 1, "PAID_TWICE").when(repaid > 1, "REPAID_TWICE").when(fills + fallbacks == 0, "UNPAID")
+        .when((fills > 0) & (repaid == 0), F.when(held > 0, "HELD").otherwise("NOT_REIMBURSED")).otherwise("COMPLETE")
+    )
+    untouched = F.col("n_fees").isNull()
+    return joined.select(
+        "source_chain_id", "id", "destination_chain_id", "amount",
+        *(F.when(untouched, F.lit(0)).otherwise(F.col(k)).cast(NUM_TYPE).alias(k) for k in kinds), finding.alias("finding"),
+    )
+
+
 def intent_lifecycle_sla(merged: DataFrame, latencies: tuple[int, ...]) -> DataFrame:
     """Shares of a route's intents of a day that were filled and settled within given seconds.
 

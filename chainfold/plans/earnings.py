@@ -78,21 +78,39 @@ def lp_fee_earnings(t: EventTables, policy: DataFrame | None = None, bucket_bloc
     return held.unionByName(nobody).where("earned > 0")
 
 
-def router_in_flight_history(t: EventTables, bucket_blocks: int = BUCKET_BLOCKS) -> DataFrame:
-    """The router's value in flight after every intent and release, beside the cap in force then.
+def router_states(t: EventTables, bucket_blocks: int = BUCKET_BLOCKS) -> DataFrame:
+    """Every intent and release beside the router's value in flight after it and the settings in force then.
 
-    One contract holds all rows of a chain, so both run along from bucket to bucket.
+    One contract holds all rows of a chain, so all of them run along from bucket to bucket. An
+    intent's own event is in `created`.
     """
     base = ["chain_id", "block_number", "log_index", "_seq", F.col("block_timestamp").alias("timestamp")]
+    event = F.struct("sender", "amount", "tokenOut", "destinationChainId", "maxFeeBps", "deadline", "nonce")
     rows = union_all([
-        t.table(f"{ROUTER}__intent_created").select(*base, F.col("intentId").alias("intent_id"), F.col("amount_dec").alias("change")),
+        t.table(f"{ROUTER}__intent_created").select(
+            *base, F.col("intentId").alias("intent_id"), F.col("amount_dec").alias("change"), event.alias("created")
+        ),
         t.table(f"{ROUTER}__in_flight_released").select(
             *base, F.col("intentId").alias("intent_id"), negated(F.col("amount_dec")).alias("change")
         ),
-        t.table(f"{ROUTER}__limits_configured").select(*base, F.struct(F.col("maxInFlightValue_dec").alias("value")).alias("cap")),
+        t.table(f"{ROUTER}__limits_configured").select(
+            *base, F.struct("maxIntentAmount", F.col("maxInFlightValue_dec").alias("cap")).alias("limits")
+        ),
+        t.table(f"{ROUTER}__paused_set").select(*base, "paused"),
+        t.table(f"{ROUTER}__trade_intents_allowed_set").select(*base, F.col("allowed").alias("trades")),
     ])
-    run = running(rows, ["chain_id"], sums=("change",), latest=("cap",), start=0, bucket_blocks=bucket_blocks)
-    in_flight, cap = F.col("change_sum").alias("in_flight"), F.col("cap_latest.value").alias("cap")
-    return run.where("cap is null").select(
-        "chain_id", "block_number", "log_index", "timestamp", "intent_id", "change", in_flight, cap, (F.col("change_sum") > cap).alias("over_cap")
+    settings = ("limits", "paused", "trades")
+    run = running(rows, ["chain_id"], sums=("change",), latest=settings, start=0, bucket_blocks=bucket_blocks)
+    return run.where(" and ".join(f"{s} is null" for s in settings)).select(
+        "chain_id", "block_number", "log_index", "_seq", "timestamp", "intent_id", "created", "change",
+        F.col("change_sum").alias("in_flight"), F.col("limits_latest.cap").alias("cap"),
+        F.col("limits_latest.maxIntentAmount").alias("max_amount"), F.col("paused_latest").alias("paused"), F.col("trades_latest").alias("trades"),
+    )
+
+
+def router_in_flight_history(t: EventTables, bucket_blocks: int = BUCKET_BLOCKS) -> DataFrame:
+    """The router's value in flight after every intent and release, beside the cap in force then."""
+    return router_states(t, bucket_blocks).select(
+        "chain_id", "block_number", "log_index", "timestamp", "intent_id", "change", "in_flight", "cap",
+        (F.col("in_flight") > F.col("cap")).alias("over_cap"),
     )

@@ -157,7 +157,7 @@ def backfill_by_block_windows(
         first = w.first_block + w.window_id * window
         here = (F.col("chain_id") == w.chain_id) & F.col("block_number").between(first, min(first + window - 1, w.last_block))
         run = IndexRun(replace(feed, logs=feed.logs.where(here), blocks=feed.blocks.where(here)), cat, spark)
-        run.events(run.classified(registry)).coalesce(1).write.mode("overwrite").parquet(
+        run.events(run.classified(registry)).write.mode("overwrite").parquet(
             f"{out}/events/chain={w.chain_id}/window={w.window_id}"
         )
         return w.chain_id, w.window_id

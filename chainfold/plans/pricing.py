@@ -2,24 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainfold.functions.columns import event_id, negated, seq
+from chainfold.functions.columns import (
+    event_id,
+    fee_for_tier,
+    minus,
+    negated,
+    plus,
+    seq,
+    share_of,
+    sum0,
+    text_flag,
+    tier_at,
+    utilisation_floor,
+)
 from chainfold.operators.chain_order import running
+from chainfold.plans.audits import fee_ceilings
 from chainfold.plans.reports import vault_policy_history
-from chainfold.plans.views import POLICY_FIELDS, VAULT, vault_movements, vault_policy, with_fee
+from chainfold.plans.views import LIMIT_FIELDS, POLICY_FIELDS, VAULT, union_all, vault_movements, vault_policy, with_fee
 from chainfold.sources.store import EventTables
 
 #: Bits of a fee in basis points (uint16 in the contracts).
 FEE_BITS = 16
+BALANCES = ("liquid_balance", "outstanding_exposure")
 
 
-def fill_fee_vs_ladder(t: EventTables, policy: DataFrame | None = None) -> DataFrame:
-    """The fee rate of every fill beside the one that the vault's ladder gave just before it.
+def fills_with_state(t: EventTables, policy: DataFrame | None = None) -> DataFrame:
+    """Every fill with its vault's balances, policy, limits and last pause switch just before it.
 
-    Fills, other movements and policy versions are one history per vault, in which balances and
-    the policy in force run along. The first policy also covers what happened before it.
+    Fills, other movements, switches and policy versions are one history per vault, in which
+    all of these run along. The first policy also covers what happened before it.
     """
     policy = policy if policy is not None else vault_policy(t)
     versions = vault_policy_history(t, policy)
@@ -27,29 +43,85 @@ def fill_fee_vs_ladder(t: EventTables, policy: DataFrame | None = None) -> DataF
     changes = versions.select(
         "chain_id", "vault", F.when(first, 0).otherwise(F.col("valid_from_block")).alias("block_number"),
         F.when(first, -1).otherwise(seq("valid_from_block", "valid_from_log_index")).alias("_seq"),
-        F.struct(*POLICY_FIELDS).alias("policy"),
+        F.struct(*POLICY_FIELDS, *LIMIT_FIELDS).alias("policy"),
     )
+    base = ["chain_id", F.col("address").alias("vault"), "block_number", "_seq"]
     fills = t.table(f"{VAULT}__fast_filled").select(
-        "chain_id", F.col("address").alias("vault"), "block_number", "_seq", event_id().alias("fill_id"),
-        F.col("feeBps").alias("fee_bps"), negated(F.col("outputAmount_dec")).alias("liquid_balance"),
-        F.col("outputAmount_dec").alias("outstanding_exposure"),
+        *base, event_id().alias("fill_id"), F.col("intentId").alias("intent_id"), F.col("block_timestamp").alias("timestamp"),
+        F.col("inputAmount_dec").alias("input_amount"), F.col("outputAmount_dec").alias("output_amount"),
+        F.col("feeAmount_dec").alias("fee_amount"), F.col("feeBps").alias("fee_bps"),
+        negated(F.col("outputAmount_dec")).alias("liquid_balance"), F.col("outputAmount_dec").alias("outstanding_exposure"),
     )
     others = vault_movements(t, policy).where("kind != 'FILL'").select(
         "chain_id", "vault", "block_number", "_seq", F.col("d_liquid").alias("liquid_balance"),
         F.col("d_exposure").alias("outstanding_exposure"),
     )
-    history = fills.unionByName(others, allowMissingColumns=True).unionByName(changes, allowMissingColumns=True)
-    balances = ("liquid_balance", "outstanding_exposure")
-    before = running(history, ["chain_id", "vault"], sums=balances, latest=("policy",), before=True, start=0)
-    before = before.where("fill_id is not null").select(
-        "chain_id", "fill_id", "vault", *(F.col(f"{b}_sum").alias(b) for b in balances), "fee_bps", "policy_latest.*"
+    switches = t.table(f"{VAULT}__paused_set").select(*base, "paused")
+    history = union_all([fills, others, switches, changes])
+    before = running(history, ["chain_id", "vault"], sums=BALANCES, latest=("policy", "paused"), before=True, start=0)
+    return before.where("fill_id is not null").select(
+        "chain_id", "fill_id", "vault", "intent_id", "timestamp", "input_amount", "output_amount", "fee_amount", "fee_bps",
+        *(F.col(f"{b}_sum").alias(b) for b in BALANCES), "policy_latest.*", text_flag("paused_latest").alias("paused"),
     )
-    return with_fee(before, *balances, "ladder_fee_bps").select(
-        "chain_id", "fill_id", "vault", *balances, "utilisation_bps", "ladder_fee_bps", "fee_bps",
+
+
+def fill_fee_vs_ladder(t: EventTables, policy: DataFrame | None = None) -> DataFrame:
+    """The fee rate of every fill beside the one that the vault's ladder gave just before it."""
+    return with_fee(fills_with_state(t, policy), *BALANCES, "ladder_fee_bps").select(
+        "chain_id", "fill_id", "vault", *BALANCES, "utilisation_bps", "ladder_fee_bps", "fee_bps",
         (F.col("fee_bps") - F.col("ladder_fee_bps")).alias("excess_bps"),
     )
 
 
+def vault_limit_breaches(t: EventTables, policy: DataFrame | None = None) -> DataFrame:
+    """Fills that broke a limit of their own vault as it stood just before them, a row for each limit.
+
+    A share of capital is compared unrounded, and equality breaks nothing. Of a fill or a capital
+    past 38 digits only the pause is known.
+    """
+    out, liquid, capital = F.col("output_amount"), F.col("liquid_balance"), plus(*map(F.col, BALANCES))
+    # whole amounts exceed a share when they exceed it rounded down
+    broken = {
+        "PAUSED": (F.lit(None), F.col("paused")),
+        "MAX_FILL": (F.col("max_fill_bps"), out > share_of(capital, F.col("max_fill_bps"))),
+        "MAX_EXPOSURE": (
+            F.col("max_exposure_bps"), plus(F.col("outstanding_exposure"), out) > share_of(capital, F.col("max_exposure_bps"))
+        ),
+        "RESERVE_FLOOR": (
+            F.col("reserve_floor_bps"), minus(out, liquid) > share_of(negated(capital), F.col("reserve_floor_bps"))
+        ),
+    }
+    limits = F.array(*(
+        F.when(breaks, F.struct(F.lit(name).alias("limit_name"), bps.cast("bigint").alias("limit_bps")))
+        for name, (bps, breaks) in broken.items()
+    ))
+    found = fills_with_state(t, policy).select("chain_id", "fill_id", "vault", "timestamp", F.explode(F.array_compact(limits)).alias("limit"))
+    return found.select("chain_id", "fill_id", "limit.limit_name", "vault", "limit.limit_bps", "timestamp")
+
+
+def fee_policy_backtest(t: EventTables, ladders: Sequence[tuple[int, ...]], policy: DataFrame | None = None) -> DataFrame:
+    """What each vault's fills would have earned under each of `ladders`, and which it would have lost.
+
+    A ladder holds the seven values of a policy in their order. It prices a fill by the balances
+    before it and changes neither them nor later fills. A fill whose intent allowed less is lost.
+    """
+    options = F.array(*(
+        F.struct(F.lit(i).cast("bigint").alias("ladder"), *(F.lit(v).cast("bigint").alias(f) for f, v in zip(POLICY_FIELDS, ladder, strict=True)))
+        for i, ladder in enumerate(ladders, 1)
+    ))
+    base, mid, high, critical, *thresholds = (F.col(f"option.{f}") for f in POLICY_FIELDS)
+    ceilings = fee_ceilings(t).select("intent_id", F.col("dest").try_cast("bigint").alias("chain_id"), "max_fee_bps")
+    fills = fills_with_state(t, policy).join(ceilings, ["chain_id", "intent_id"], "left")
+    measured = fills.withColumn("used", utilisation_floor(*map(F.col, BALANCES))).withColumn("option", F.explode(options))
+    priced = measured.withColumn("rate", fee_for_tier(tier_at(F.col("used"), *thresholds), base, mid, high, critical))
+    priced = priced.withColumn("lost", F.coalesce(F.col("rate") > F.col("max_fee_bps"), F.lit(False)))
+    fee = F.col("input_amount").cast("double") * F.col("rate") / 10_000
+    return priced.groupBy("chain_id", "vault", F.col("option.ladder").alias("ladder")).agg(
+        F.count(F.lit(1)).alias("fills"), F.count_if("lost").alias("lost_fills"),
+        F.coalesce(F.sum(F.when(~F.col("lost"), fee)), F.lit(0.0)).alias("fees"), sum0(F.col("fee_amount")).alias("charged_fees"),
+    )
+
+
 def _ranges_of(fee: Column) -> Column:
     """The range of each power of two that a fee lies in."""
     return F.array(*(F.struct(F.lit(k).alias("k"), F.shiftright(fee, k).alias("at")) for k in range(FEE_BITS + 1)))
