@@ -73,9 +73,10 @@ def minus(amount: Column, *less: Column) -> Column:
 
 def share_of(amount: Column, bps: Column) -> Column:
     """`bps` basis points of `amount`, rounded down; NULL when it needs more than 38 digits."""
-    whole = F.floor(amount * F.lit(Decimal("0.0001")))
-    rest = F.pmod(amount, F.lit(10_000)).cast("bigint") * bps
-    return plus(F.try_multiply(whole, bps), F.call_function("div", rest, F.lit(10_000)))
+    parts = amount * F.lit(Decimal("0.0001"))
+    whole = F.when(amount < 0, F.ceil(parts)).otherwise(F.floor(parts))
+    rest = (amount - whole * 10_000).cast("bigint")
+    return plus(F.try_multiply(whole, bps), F.floor(rest * bps / 10_000))
 
 
 # Capital up to this leaves room in 38 digits for the products of the ladder; more is

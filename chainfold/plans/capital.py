@@ -56,14 +56,17 @@ def vault_yield_daily(
     moves = running_balances(vault_movements(t, policy if policy is not None else vault_policy(t)), bucket_blocks)
     held = next_in_order(moves, vault, "block_timestamp", bucket_blocks, "next").join(latest_block_time(blocks), "chain_id")
     liquid, exposure = (F.coalesce(c, F.lit(0)) for c in ("liquid_balance", "outstanding_exposure"))
-    capital = F.coalesce(F.try_add(liquid, exposure).cast("double"), liquid.cast("double") + exposure.cast("double"))
-    held = held.select(*vault, capital.alias("capital"), F.col("block_timestamp").alias("since"), F.coalesce("next", "as_of").alias("until"))
+    held = held.select(
+        *vault, F.try_add(liquid, exposure).alias("capital"), (liquid.cast("double") + exposure.cast("double")).alias("rough"), F.col("block_timestamp").alias("since"), F.coalesce("next", "as_of").alias("until"),
+    )
     days = held.where("until > since").withColumn("day", F.explode(F.sequence(_day_of(F.col("since")), _day_of(F.col("until") - 1))))
     start = F.col("day").cast("bigint") * DAY
     days = days.withColumn("seconds", F.least("until", start + DAY) - F.greatest("since", start))
-    by_day = days.groupBy(*vault, "day").agg(
-        F.sum("seconds").alias("seconds"), (F.sum(F.col("capital") * F.col("seconds")) / F.sum("seconds")).alias("average_capital")
-    )
+    area = F.try_multiply("capital", "seconds")
+    exact = F.when(F.count(area) == F.count(F.lit(1)), F.try_sum(area)).cast("double")
+    # doubles stand in where a product or sum is past 38 digits
+    area = F.coalesce(exact, F.sum(F.col("rough") * F.col("seconds")))
+    by_day = days.groupBy(*vault, "day").agg(F.sum("seconds").alias("seconds"), (area / F.sum("seconds")).alias("average_capital"))
     fees = t.table(f"{VAULT}__fees_accrued").groupBy("chain_id", F.col("address").alias("vault"), _day_of(F.col("block_timestamp")).alias("day"))
     fees = fees.agg(F.struct(sum0(F.col("toLps_dec")).alias("sum")).alias("fees"))
     lp_fees = F.when(F.col("fees").isNull(), F.lit(0)).otherwise(F.col("fees.sum")).cast("decimal(38,0)")

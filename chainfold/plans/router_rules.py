@@ -16,7 +16,7 @@ FEE_DENOMINATOR = 10_000
 
 def _exceeds(a: Column, b: Column) -> Column:
     """a > b for whole numbers of any size, given as text without leading zeros."""
-    return F.struct(F.length(a), a) > F.struct(F.length(b), b)
+    return (F.length(a) > F.length(b)) | ((F.length(a) == F.length(b)) & (a > b))
 
 
 def router_rule_audit(t: EventTables, bucket_blocks: int = BUCKET_BLOCKS) -> DataFrame:
