@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,12 +49,22 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def as_number(df: DataFrame, name: str) -> Column:
-    """A dimension as a double in its own order; text by its first six bytes, null as null."""
-    if isinstance(df.schema[name].dataType, T.StringType):
-        first = F.rpad(F.hex(F.substring(F.col(name).cast("binary"), 1, 6)), 12, "0")
-        return F.conv(first, 16, 10).cast("double")
-    return F.col(name).cast("double")
+def text_edges(values: DataFrame, work: str) -> list[str]:
+    """The values of the one text column at which its cells of about equal row counts begin.
+
+    Distinct values are counted, then written in order, so that running row counts need no more
+    than one written part at a time; only the edges, fewer than the cells, leave the executors.
+    """
+    counted = values.toDF("value").dropna().groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    counted.repartitionByRange("value").withColumn("part", F.spark_partition_id()).write.parquet(work)
+    stored = values.sparkSession.read.parquet(work)
+    parts = stored.groupBy("part").agg(F.sum("n").alias("n"))  # a row for each written part
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    bases = parts.select("part", F.sum("n").over(before.orderBy("part")).alias("base"), F.sum("n").over(Window.partitionBy()).alias("all"))
+    inside = F.sum("n").over(before.partitionBy("part").orderBy("value"))
+    ranked = stored.withColumn("inside", inside).join(F.broadcast(bases), "part")
+    cell = F.expr(f"(coalesce(base, 0L) + coalesce(inside, 0L)) * {1 << BITS} div all")
+    return sorted(r.value for r in ranked.groupBy(cell.alias("cell")).agg(F.min("value").alias("value")).where("cell > 0").collect())
 
 
 def hilbert_shards(docs: DataFrame, shards: int, dimensions: list[str]) -> DataFrame:
@@ -70,17 +80,21 @@ def hilbert_shards(docs: DataFrame, shards: int, dimensions: list[str]) -> DataF
     sized = docs.drop("shard", "slot").withColumns(
         {"size": F.octet_length(text).cast("long") + 8, "text_crc32": F.crc32(text.cast("binary"))}
     )
-    numbers = sized.select(*(as_number(sized, d).alias(f"d{i}") for i, d in enumerate(dimensions)))
+    texts = [d for d in dimensions if isinstance(sized.schema[d].dataType, T.StringType)]
+    values = {d: F.col(d) if d in texts else F.col(d).cast("double") for d in dimensions}
+    numbers = sized.select(*(values[d].alias(d) for d in dimensions if d not in texts))
     steps = [i / (1 << BITS) for i in range(1, 1 << BITS)]
-    edges = [sorted(set(e)) for e in numbers.approxQuantile(numbers.columns, steps, 0.005)]
+    found = dict(zip(numbers.columns, numbers.approxQuantile(numbers.columns, steps, 0.005))) if numbers.columns else {}
+    found |= {d: text_edges(sized.select(d), f"{work}/values_{i}") for i, d in enumerate(texts)}
+    edges = [(np.array(sorted(set(found[d])), dtype=object if d in texts else float), "" if d in texts else 0) for d in dimensions]
 
     @F.pandas_udf("long")
     def curve(*columns: pd.Series) -> pd.Series:
-        cells = [np.where(c.isna(), 0, np.searchsorted(e, c.fillna(0), side="right")) for c, e in zip(columns, edges)]
+        cells = [np.where(c.isna(), 0, np.searchsorted(e, c.fillna(none), side="right")) for c, (e, none) in zip(columns, edges)]
         return pd.Series(hilbert_index(np.stack(cells, axis=1), BITS))
 
     key, row = (next(n for k in range(len(sized.columns) + 1) if (n := f"{name}_{k}") not in sized.columns) for name in ("curve", "row"))
-    ordered = sized.withColumn(key, curve(*(as_number(sized, d) for d in dimensions)))
+    ordered = sized.withColumn(key, curve(*values.values()))
     order = [key, "doc_id", "text_crc32"]
     ordered.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
         row, F.monotonically_increasing_id()
