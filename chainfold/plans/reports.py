@@ -12,6 +12,7 @@ from chainfold.plans.views import (
 )
 from chainfold.sources.catalogue import Catalogue
 from chainfold.sources.store import EventTables
+from chainfold.sources.values import small_table
 
 SECONDS_PER_DAY = 86_400
 
@@ -238,8 +239,8 @@ _INIT_EVENTS = {"intent_router": "RouterInitialized", "vault_factory": "FactoryI
 
 def contract_owners(spark, t: EventTables, catalogue: Catalogue, policy: DataFrame) -> DataFrame:
     """Current owner of each fixed contract (router, factory, receivers) and of every vault."""
-    fixed = spark.createDataFrame(
-        [(c, alias, addr) for c, alias, abi, addr, _ in catalogue.fixed if abi in _INIT_EVENTS],
+    fixed = small_table(
+        spark, [(c, alias, addr) for c, alias, abi, addr, _ in catalogue.fixed if abi in _INIT_EVENTS],
         "chain_id bigint, alias string, address string",
     )
     vaults = policy.select("chain_id", F.lit(VAULT).alias("alias"), F.col("vault").alias("address")).distinct()
