@@ -11,6 +11,7 @@ from chainfold.functions.columns import NUM_TYPE, sum0
 from chainfold.plans.views import ROUTER, first_by_intent
 from chainfold.sources.catalogue import Catalogue
 from chainfold.sources.store import EventTables
+from chainfold.sources.values import small_table
 
 INVARIANT_RULES = (
     "LAST_SNAPSHOT", "EXPOSURE_TOTAL", "FILL_COUNT_TOTAL", "INTENT_PARTITION", "UNIQUE_POSITION", "SINGLE_CREATION",
@@ -75,8 +76,8 @@ def check_invariants(
     )
     # one row per (manifest chain, rule): configuration only
     chain_ids = [r.chain_id for r in chains.collect()]
-    spine = F.broadcast(spark.createDataFrame(
-        [(c, rule) for c in chain_ids for rule in INVARIANT_RULES], "chain_id bigint, rule string"
+    spine = F.broadcast(small_table(
+        spark, [(c, rule) for c in chain_ids for rule in INVARIANT_RULES], "chain_id bigint, rule string"
     ))
     return spine.join(found, ["chain_id", "rule"], "left").select(
         "chain_id", "rule", F.coalesce(F.col("v"), F.lit(0)).cast("bigint").alias("violations")
@@ -142,7 +143,7 @@ def amount_overflow_audit(spark: SparkSession, events: DataFrame, catalogue: Cat
         for name, ty in zip(spec.names, spec.types)
         if ty == "uint256"
     ]
-    wanted = F.broadcast(spark.createDataFrame(wide, "table_name string, param string"))
+    wanted = F.broadcast(small_table(spark, wide, "table_name string, param string"))
     entries = events.select("chain_id", "table_name", F.explode("params").alias("param", "value"))
     return (
         entries.join(wanted, ["table_name", "param"])

@@ -17,6 +17,7 @@ from chainfold.plans.crosschain import MERGE_COLUMNS
 from chainfold.plans.views import FACTORY, ROUTER, VAULT, fills, settlements
 from chainfold.sources.feed import Feed
 from chainfold.sources.store import EventTables
+from chainfold.sources.values import small_table
 
 LOG = ("chain_id", "block_number", "block_hash", "log_index")
 CHANGE_TYPES = (
@@ -50,7 +51,7 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:  # nothing was written there yet
-        return spark.createDataFrame([], schema)
+        return small_table(spark, [], schema)
 
 
 # ---------------------------------------------------------------------------- sealing
@@ -184,11 +185,11 @@ def publish_intent_changes(spark: SparkSession, t: EventTables, feed: Feed, out:
         before = spark.read.schema(CHANGE_TYPES).parquet(f"{out}/intents/through={last}")
         state = before.join(state.select(*key), key, "left_anti").select(*MERGE_COLUMNS).unionByName(state)
     state.write.mode("overwrite").parquet(f"{out}/intents/through={final}")
-    spark.createDataFrame([(final,)], "through date").write.mode("append").parquet(f"{out}/published")
+    small_table(spark, [(final,)], "through date").write.mode("append").parquet(f"{out}/published")
     return written
 
 
 def published_intents(spark: SparkSession, out: str) -> DataFrame:
     """The state of all intents after the last published date."""
     last = _read(spark, f"{out}/published", "through date").agg(F.max("through")).first()[0]
-    return spark.createDataFrame([], CHANGE_TYPES) if last is None else spark.read.schema(CHANGE_TYPES).parquet(f"{out}/intents/through={last}")
+    return small_table(spark, [], CHANGE_TYPES) if last is None else spark.read.schema(CHANGE_TYPES).parquet(f"{out}/intents/through={last}")
