@@ -40,6 +40,7 @@ from chainfold.plans import views as V
 from chainfold.sources.catalogue import Catalogue
 from chainfold.sources.feed import Feed
 from chainfold.sources.store import EventTables
+from chainfold.sources.values import small_table
 
 VAULT_PARTIAL = "chain_id bigint, vault string, dep decimal(38,0), wd decimal(38,0), adv decimal(38,0), " \
     "recv decimal(38,0), clr decimal(38,0), prot decimal(38,0), fees decimal(38,0), fill_count bigint, " \
@@ -89,7 +90,7 @@ class StreamIndexer:
         try:
             return self.spark.read.parquet(path)
         except AnalysisException:
-            return None if schema is None else self.spark.createDataFrame([], schema)
+            return None if schema is None else small_table(self.spark, [], schema)
 
     def _last_committed(self) -> int:
         done = self._read(self._path("commits"), "batch_id bigint")
@@ -99,7 +100,7 @@ class StreamIndexer:
     def _state(self, name: str, schema: str, before: int) -> DataFrame:
         """State table version of the last committed batch before `before` (empty if none)."""
         if self.last < 0:
-            return self.spark.createDataFrame([], schema)
+            return small_table(self.spark, [], schema)
         return self._read(self._path(name, min(self.last, before - 1)), schema)
 
     def _write_version(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
@@ -168,7 +169,7 @@ class StreamIndexer:
         new_events = self._read(self._path("events", batch_id))
         new_events = (
             new_events if new_events is not None and "table_name" in new_events.columns
-            else self.spark.createDataFrame([], stored.drop("batch_id").schema if stored is not None else _EMPTY_EVENTS)
+            else small_table(self.spark, [], stored.drop("batch_id").schema if stored is not None else _EMPTY_EVENTS)
         )
         t_new = EventTables(new_events, cat)
 
@@ -178,7 +179,7 @@ class StreamIndexer:
             self._advance_to(batch_id, landed, new_events, blocks)
 
         # 6. commit
-        self.spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("overwrite").parquet(
+        small_table(self.spark, [(batch_id,)], "batch_id bigint").write.mode("overwrite").parquet(
             self._path("commits", batch_id)
         )
         self.last = batch_id
@@ -234,7 +235,7 @@ class StreamIndexer:
     def _all_events(self, through: int) -> DataFrame:
         df = self._read(self._path("events"))
         if df is None:
-            return self.spark.createDataFrame([], _EMPTY_EVENTS)
+            return small_table(self.spark, [], _EMPTY_EVENTS)
         return df.where(F.col("batch_id") <= through).drop("batch_id")
 
     def _refresh(self, batch_id: int, chains: DataFrame) -> None:
@@ -283,7 +284,7 @@ class StreamIndexer:
         adv = adv.withColumns({"moved": F.col("moved") | F.col("dirty"), "dirty": F.lit(False)})
         rows = adv.select(*self._advance(self.last + 1).columns).collect()  # one row per chain
         if any(r.moved for r in rows):
-            adv = self.spark.createDataFrame(rows, ADVANCE)
+            adv = small_table(self.spark, rows, ADVANCE)
             self._refresh(self.last, adv.where("moved"))
             self._write_version(adv, "advance_drained", self.last)
 
