@@ -18,6 +18,7 @@ from chainfold.operators.logs import canonical_headers, flag_canonical
 from chainfold.sources.catalogue import Catalogue
 from chainfold.sources.feed import Feed
 from chainfold.sources.store import EventTables, write_events
+from chainfold.sources.values import small_table
 
 #: Backfill windows whose events are written at the same time.
 WINDOWS_AT_ONCE = 8
@@ -38,8 +39,8 @@ def filter_finalized(events: DataFrame, heads: DataFrame) -> DataFrame:
 def table_summary(spark: SparkSession, events: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Row count and block range per (chain of the manifest, typed table), zeros included."""
     # one row per (manifest chain, table): configuration only, tens of rows
-    spine = F.broadcast(spark.createDataFrame(
-        [(c, spec.name) for c in catalogue.chains() for spec in catalogue.table_specs()],
+    spine = F.broadcast(small_table(
+        spark, [(c, spec.name) for c in catalogue.chains() for spec in catalogue.table_specs()],
         "chain_id bigint, table_name string",
     ))
     counts = events.groupBy("chain_id", "table_name").agg(
