@@ -4,10 +4,9 @@ coverage, status and quality reports."""
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
 from functools import reduce
 from itertools import islice
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
@@ -20,8 +19,8 @@ from chainfold.sources.feed import Feed
 from chainfold.sources.store import EventTables, write_events
 from chainfold.sources.values import small_table
 
-#: Backfill windows whose events are written at the same time.
-WINDOWS_AT_ONCE = 8
+#: Backfill windows whose events one job writes.
+WINDOWS_AT_ONCE = 32
 SUMMARY_SCHEMA = "chain_id bigint, table_name string, row_count bigint, min_block bigint, max_block bigint"
 
 
@@ -61,7 +60,7 @@ def write_typed_tables(spark: SparkSession, tables: EventTables, out: str, non_e
         if spec.name in non_empty:
             df.write.mode("overwrite").partitionBy("chain_id").parquet(path)
         else:
-            spark.createDataFrame([], spec.schema).coalesce(1).write.mode("overwrite").parquet(path)
+            small_table(spark, [], spec.schema).coalesce(1).write.mode("overwrite").parquet(path)
 
 
 def ingest_event_tables(spark: SparkSession, feed: Feed, out: str) -> DataFrame:
@@ -122,8 +121,8 @@ def read_hot_and_sealed(spark: SparkSession, tiers: str, catalogue: Catalogue, t
 # ---------------------------------------------------------------------------- windowed backfill
 def _windows(spark, feed: Feed, catalogue: Catalogue, window: int) -> DataFrame:
     """Per chain: first block (least fixed start_block) and last block of the headers."""
-    starts = spark.createDataFrame(
-        [(c, s) for c, _, _, _, s in catalogue.fixed if s is not None], "chain_id bigint, start_block bigint"
+    starts = small_table(
+        spark, [(c, s) for c, _, _, _, s in catalogue.fixed if s is not None], "chain_id bigint, start_block bigint"
     ).groupBy("chain_id").agg(F.min("start_block").alias("first_block"))
     last = feed.blocks.groupBy("chain_id").agg(F.max("block_number").alias("last_block"))
     return starts.join(last, "chain_id")
@@ -135,40 +134,46 @@ def backfill_by_block_windows(
     """Cold catch-up in consecutive block windows per chain, committing each window.
 
     The vault registry is found first, with one narrow scan of the factories' logs, and kept
-    under a new version; a vault's creation block says from where on its logs count. Every
-    window with logs is then one job over its own block range, which the scan filters by,
-    and adds a row to `progress` once its events are written. A restart goes on with the
-    first window without such a row; what a stopped job left of a window is overwritten.
+    under a new version; a vault's creation block says from where on its logs count. The rows
+    of watched contracts are then laid out by window, so that a window reads its own rows only.
+    One job classifies, decodes and writes the next few windows; each of them then adds a row
+    to `progress`. A restart goes on with the first window without such a row; what a stopped
+    job left of a window is overwritten.
     """
     cat = Catalogue.load(feed.contracts, feed.signatures)
-    versions = f"{out}/registry/{uuid.uuid4().hex}"
-    IndexRun(feed, cat, spark).registry().write.parquet(versions)
-    registry = spark.read.parquet(versions)
-    bounds = _windows(spark, feed, cat, window)
+    run = IndexRun(feed, cat, spark)
+    version = uuid.uuid4().hex
+    run.registry().write.parquet(f"{out}/registry/{version}")
+    registry = spark.read.parquet(f"{out}/registry/{version}")
+    bounds = F.broadcast(_windows(spark, feed, cat, window))  # a row per chain
     done = _read_or_none(spark, f"{out}/progress", "chain_id bigint, window_id bigint")
     number = F.floor((F.col("block_number") - F.col("first_block")) / window).cast("bigint")
-    inside = F.col("block_number").between(F.col("first_block"), F.col("last_block"))
-    todo = (
-        feed.logs.select("chain_id", "block_number").join(F.broadcast(bounds), "chain_id").where(inside)  # a row per chain
-        .select("chain_id", number.alias("window_id"), "first_block", "last_block").distinct()
-        .join(done, ["chain_id", "window_id"], "left_anti").orderBy("chain_id", "window_id")
-    )
 
-    def write(w) -> tuple[int, int]:
-        first = w.first_block + w.window_id * window
-        here = (F.col("chain_id") == w.chain_id) & F.col("block_number").between(first, min(first + window - 1, w.last_block))
-        run = IndexRun(replace(feed, logs=feed.logs.where(here), blocks=feed.blocks.where(here)), cat, spark)
-        run.events(run.classified(registry)).write.mode("overwrite").parquet(
-            f"{out}/events/chain={w.chain_id}/window={w.window_id}"
-        )
-        return w.chain_id, w.window_id
-
-    # a few windows are written at a time; they are committed in order
-    with ThreadPoolExecutor(WINDOWS_AT_ONCE) as pool:
-        for chain_id, window_id in pool.map(write, islice(todo.toLocalIterator(), stop_after_commits)):
-            spark.range(1).select(F.lit(chain_id).alias("chain_id"), F.lit(window_id).alias("window_id")).coalesce(1).write.mode(
-                "append"
-            ).parquet(f"{out}/progress")
+    def by_window(rows: DataFrame) -> DataFrame:
+        inside = F.col("block_number").between(F.col("first_block"), F.col("last_block"))
+        numbered = rows.join(bounds, "chain_id").where(inside).withColumns({"chain": F.col("chain_id"), "window": number})
+        return numbered.drop("first_block", "last_block")
+
+    rows = run.watched(registry)
+    todo = by_window(rows.select(*[c for c in rows.columns if not c.startswith("raw_")])).join(
+        F.broadcast(done.select(F.col("chain_id").alias("chain"), F.col("window_id").alias("window"))),
+        ["chain", "window"], "left_anti",
+    )
+    todo.repartitionByRange("chain", "window", "block_number", "log_index").sortWithinPartitions("chain", "window").write.partitionBy(
+        "chain", "window"
+    ).parquet(f"{out}/windows/{version}")
+    laid_out = spark.read.schema(todo.schema).parquet(f"{out}/windows/{version}")
+    windows = islice(laid_out.select("chain", "window").distinct().orderBy("chain", "window").toLocalIterator(), stop_after_commits)
+    while together := list(islice(windows, WINDOWS_AT_ONCE)):
+        here = reduce(or_, [(F.col("chain") == w.chain) & (F.col("window") == w.window) for w in together])
+        events = run.events(run.classified(watched=laid_out.where(here).drop("chain", "window")))
+        by_window(events).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "chain", "window"
+        ).parquet(f"{out}/events")
+        for w in together:
+            small_table(spark, [(w.chain, w.window)], "chain_id bigint, window_id bigint").write.mode("append").parquet(
+                f"{out}/progress"
+            )
     written = _read_or_none(spark, f"{out}/events", "chain_id bigint, table_name string, block_number bigint")
     return table_summary(spark, written, cat)
 
@@ -178,7 +183,7 @@ def _read_or_none(spark: SparkSession, path: str, empty_schema: str | None):
     try:
         return spark.read.parquet(path)
     except AnalysisException:
-        return None if empty_schema is None else spark.createDataFrame([], empty_schema)
+        return None if empty_schema is None else small_table(spark, [], empty_schema)
 
 
 # ---------------------------------------------------------------------------- feed reports
