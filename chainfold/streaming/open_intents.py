@@ -22,6 +22,7 @@ from chainfold.plans.views import RECEIVER_ABI, ROUTER, VAULT
 from chainfold.sources.catalogue import Catalogue
 from chainfold.sources.feed import Feed
 from chainfold.sources.store import last_version, make_folder, remove_folder
+from chainfold.sources.values import small_table
 from chainfold.streaming.indexer import EVENT_SCHEMA, StreamIndexer, file_stream, log_stream
 
 SETTLING = ("LpReimbursed", "RecipientPaidByFallback", "HeldForVault")
@@ -83,7 +84,7 @@ class OpenIntents:
         kept = before.join(changed.select(F.col("intentId").alias("id")), "id", "left_anti").select(*before.columns)
         path = f"{self.out}/versions/{batch_id}"
         kept.unionByName(still_open(changed)).write.mode("overwrite").parquet(path)
-        self.spark.createDataFrame([(batch_id,)], "version bigint").write.mode("append").parquet(f"{self.out}/commits")
+        small_table(self.spark, [(batch_id,)], "version bigint").write.mode("append").parquet(f"{self.out}/commits")
         changed.unpersist()
         self.written.append(path)
         while len(self.written) > 2:  # readers of the last table may still be at work
@@ -93,7 +94,7 @@ class OpenIntents:
         """The open intents as of the last batch (or the last one below `before`)."""
         version = last_version(self.spark, f"{self.out}/commits", before)
         if version is None:
-            return self.spark.createDataFrame([], OPEN_INTENTS)
+            return small_table(self.spark, [], OPEN_INTENTS)
         return self.spark.read.schema(OPEN_INTENTS).parquet(f"{self.out}/versions/{version}")
 
 
@@ -104,9 +105,12 @@ class OpenIntentsFollower:
     with the same `out`, both go on where they were stopped.
     """
 
-    def __init__(self, spark: SparkSession, feed: Feed, landing: str, out: str, headers: Callable[[], DataFrame] | None = None):
+    def __init__(
+        self, spark: SparkSession, feed: Feed, landing: str, out: str,
+        headers: Callable[[], DataFrame] | None = None, files_per_batch: int = 1,
+    ):
         out = out.rstrip("/")
-        self.logs = log_stream(spark, landing, feed.logs.schema)
+        self.logs = log_stream(spark, landing, feed.logs.schema, files_per_batch)
         self.indexer = StreamIndexer(spark, feed, f"{out}/index", headers=headers, keep_totals=False)
         self.queue = OpenIntents(spark, self.indexer.catalogue, f"{out}/index/events", f"{out}/open-intents")
         self.checkpoint = f"{out}/index/_checkpoint"
